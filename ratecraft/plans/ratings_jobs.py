@@ -24,15 +24,19 @@ SEED = 123
 TRAIN_FRACTION = 0.8
 HEAD_ROWS = 100
 
-HASH_SPLIT_SQL_PREFIX = """
-WITH labeled AS (
+def split_sql_ctes(source: str) -> str:
+    """SQL common table expressions for the hash split of ``source`` and its training means:
+    ``labeled``, ``train``, ``test``, ``mu``, ``um`` (user means), ``im`` (movie means) and
+    ``warm`` (warm test rows with the bias-baseline ``prediction``)."""
+    return f"""
+labeled AS (
   SELECT userId, movieId, rating,
          CAST('0x' || substr(md5(concat_ws(':', 123, userId, movieId)), 1, 8) AS BIGINT) < 3435973836 AS is_train
-  FROM movie_ratings
+  FROM {source}
 ),
 train AS (SELECT userId, movieId, rating FROM labeled WHERE is_train),
 test AS (SELECT userId, movieId, rating FROM labeled WHERE NOT is_train),
-mu AS (SELECT avg(rating) AS mu FROM train),
+mu AS (SELECT avg(rating) AS mu, count(*) AS n_train FROM train),
 um AS (SELECT userId, avg(rating) AS user_mean, count(*) AS n_train FROM train GROUP BY userId),
 im AS (SELECT movieId, avg(rating) AS item_mean, count(*) AS n_train FROM train GROUP BY movieId),
 warm AS (
@@ -43,6 +47,9 @@ warm AS (
 """
 
 
+HASH_SPLIT_SQL_PREFIX = "WITH " + split_sql_ctes("movie_ratings")
+
+
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_movie_ratings(spark, data_dir)
 
