@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 from ratecraft.functions.timeparts import utc_month_start_of_seconds
 from ratecraft.schema import ITEM, RATING, TS, USER
 
-ONE = F.lit(1)
 
 
 def rating_histogram(ratings: DataFrame) -> DataFrame:
     """``rating, n_rows, share``: how often each rating value occurs."""
-    total = ratings.select(F.count(ONE)).scalar()
-    return ratings.groupBy(RATING).agg(F.count(ONE).alias("n_rows")).select(
+    total = ratings.select(F.count(F.lit(1))).scalar()
+    return ratings.groupBy(RATING).agg(F.count(F.lit(1)).alias("n_rows")).select(
         RATING, "n_rows", (F.col("n_rows") / total).alias("share")
     )
 
@@ -28,15 +27,15 @@ def rating_histogram(ratings: DataFrame) -> DataFrame:
 def ratings_profile(ratings: DataFrame) -> DataFrame:
     """One row: sizes, distinct users, movies, pairs and whole rows, repeats, missing
     times, rating and time ranges, and the largest share of rows held by one movie."""
-    top_movie_rows = ratings.groupBy(ITEM).agg(F.count(ONE).alias("n")).select(F.max("n")).scalar()
+    top_movie_rows = ratings.groupBy(ITEM).agg(F.count(F.lit(1)).alias("n")).select(F.max("n")).scalar()
     stats = ratings.agg(
-        F.count(ONE).alias("n_rows"),
+        F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct(USER).alias("n_users"),
         F.countDistinct(ITEM).alias("n_movies"),
         F.countDistinct(F.struct(USER, ITEM)).alias("n_pairs"),
         # A struct is never null, so rows with a null ts are counted and equal each other.
         F.countDistinct(F.struct(USER, ITEM, RATING, TS)).alias("n_distinct_rows"),
-        F.count(F.when(F.col(TS).isNull(), ONE)).alias("n_null_ts"),
+        F.count(F.when(F.col(TS).isNull(), F.lit(1))).alias("n_null_ts"),
         F.min(RATING).alias("min_rating"),
         F.max(RATING).alias("max_rating"),
         F.avg(RATING).alias("mean_rating"),
@@ -64,7 +63,7 @@ def duplicate_pairs(ratings: DataFrame) -> DataFrame:
     min_rating, max_rating`` and ``exact_repeats`` (all rows identical, null ts equal to
     null ts)."""
     grouped = ratings.groupBy(USER, ITEM).agg(
-        F.count(ONE).alias("n_rows"),
+        F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct(RATING).alias("n_distinct_ratings"),
         F.min(RATING).alias("min_rating"),
         F.max(RATING).alias("max_rating"),
@@ -88,7 +87,7 @@ def duplicate_pairs(ratings: DataFrame) -> DataFrame:
 def user_activity(ratings: DataFrame) -> DataFrame:
     """Per user: ``n_ratings, n_movies`` (distinct), ``mean_rating``, ``first_ts, last_ts``."""
     return ratings.groupBy(USER).agg(
-        F.count(ONE).alias("n_ratings"),
+        F.count(F.lit(1)).alias("n_ratings"),
         F.countDistinct(ITEM).alias("n_movies"),
         F.avg(RATING).alias("mean_rating"),
         F.min(TS).alias("first_ts"),
@@ -99,9 +98,9 @@ def user_activity(ratings: DataFrame) -> DataFrame:
 def movie_popularity(ratings: DataFrame) -> DataFrame:
     """Per movie: ``n_ratings, n_users`` (distinct), ``mean_rating`` and ``share`` of all
     rows."""
-    total = ratings.select(F.count(ONE)).scalar()
+    total = ratings.select(F.count(F.lit(1))).scalar()
     return ratings.groupBy(ITEM).agg(
-        F.count(ONE).alias("n_ratings"), F.countDistinct(USER).alias("n_users"), F.avg(RATING).alias("mean_rating")
+        F.count(F.lit(1)).alias("n_ratings"), F.countDistinct(USER).alias("n_users"), F.avg(RATING).alias("mean_rating")
     ).select(ITEM, "n_ratings", "n_users", "mean_rating", (F.col("n_ratings") / total).alias("share"))
 
 
@@ -110,7 +109,7 @@ def monthly_rating_trend(ratings: DataFrame) -> DataFrame:
     rows with a null ``ts`` form one row with a null ``month_start``."""
     month = utc_month_start_of_seconds(F.col(TS)).alias("month_start")
     return ratings.groupBy(month).agg(
-        F.count(ONE).alias("n_ratings"), F.countDistinct(USER).alias("n_users"), F.avg(RATING).alias("mean_rating")
+        F.count(F.lit(1)).alias("n_ratings"), F.countDistinct(USER).alias("n_users"), F.avg(RATING).alias("mean_rating")
     )
 
 
@@ -125,7 +124,7 @@ def top_movies_by_mean(ratings: DataFrame, k: int = 10, min_ratings: int = 50) -
     order = [F.col("mean_rating").desc(), F.col("n_ratings").desc(), F.col(ITEM).asc()]
     best = (
         ratings.groupBy(ITEM)
-        .agg(F.count(ONE).alias("n_ratings"), F.avg(RATING).alias("mean_rating"))
+        .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg(RATING).alias("mean_rating"))
         .where(F.col("n_ratings") >= min_ratings)
         .orderBy(*order)
         .limit(k)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ratecraft.schema import ITEM, RATING, USER
 
-ONE = F.lit(1)
 
 # Relative standard deviation of the HyperLogLog++ distinct counts.
 DISTINCT_RSD = 0.01
@@ -25,7 +24,7 @@ def approx_distinct_counts(ratings: DataFrame, rsd: float = DISTINCT_RSD) -> Dat
     """One row: exact ``n_rows`` and HyperLogLog++ estimates of the distinct users,
     movies and (user, movie) pairs."""
     return ratings.agg(
-        F.count(ONE).alias("n_rows"),
+        F.count(F.lit(1)).alias("n_rows"),
         F.approx_count_distinct(USER, rsd).alias("approx_users"),
         F.approx_count_distinct(ITEM, rsd).alias("approx_movies"),
         F.approx_count_distinct(F.struct(USER, ITEM), rsd).alias("approx_pairs"),
@@ -37,9 +36,9 @@ def approx_user_activity_quantiles(
 ) -> DataFrame:
     """One row: ``n_users`` and the approximate 50th, 90th and 99th percentiles of the
     number of ratings per user (each an observed count)."""
-    per_user = ratings.groupBy(USER).agg(F.count(ONE).alias("c"))
+    per_user = ratings.groupBy(USER).agg(F.count(F.lit(1)).alias("c"))
     q = F.percentile_approx("c", [0.5, 0.9, 0.99], accuracy)
-    return per_user.agg(F.count(ONE).alias("n_users"), q.alias("q")).select(
+    return per_user.agg(F.count(F.lit(1)).alias("n_users"), q.alias("q")).select(
         "n_users", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
     )
 
@@ -50,7 +49,7 @@ def heavy_movies(ratings: DataFrame, min_share: float = 0.01) -> DataFrame:
     One scan: per-movie counts are combined on each partition, so what is shuffled is
     one partial count per movie and partition, and the counts are exact.
     """
-    counts = ratings.groupBy(ITEM).agg(F.count(ONE).alias("approx_count"))
+    counts = ratings.groupBy(ITEM).agg(F.count(F.lit(1)).alias("approx_count"))
     total = counts.select(F.sum("approx_count")).scalar()
     return counts.where(F.col("approx_count") >= F.lit(min_share) * total)
 
@@ -59,7 +58,7 @@ def sampled_mean(ratings: DataFrame, fraction: float = 0.01, seed: int = 123) ->
     """One row: ``n_sampled`` and ``mean_estimate`` from a seeded Bernoulli sample in
     which each row enters independently with probability ``fraction``."""
     return ratings.sample(withReplacement=False, fraction=fraction, seed=seed).agg(
-        F.count(ONE).alias("n_sampled"), F.avg(RATING).alias("mean_estimate")
+        F.count(F.lit(1)).alias("n_sampled"), F.avg(RATING).alias("mean_estimate")
     )
 
 
@@ -68,5 +67,5 @@ def approx_movie_medians(ratings: DataFrame, accuracy: int = QUANTILE_ACCURACY)
     rating). The quantile summary is merged from per-partition buffers, so a blockbuster
     never has to be gathered in one task."""
     return ratings.groupBy(ITEM).agg(
-        F.count(ONE).alias("n_ratings"), F.percentile_approx(RATING, 0.5, accuracy).alias("median_rating")
+        F.count(F.lit(1)).alias("n_ratings"), F.percentile_approx(RATING, 0.5, accuracy).alias("median_rating")
     )

@@ -17,7 +17,6 @@ from ratecraft.functions.parsing import parsed_columns
 from ratecraft.functions.timeparts import utc_month_start_of_seconds
 from ratecraft.schema import ITEM, RATING, USER
 
-ONE = F.lit(1)
 NOT_A_NUMBER = "not_a_number"
 OUT_OF_RANGE = "out_of_range"
 OFF_GRID = "off_grid"
@@ -44,8 +43,8 @@ def upload_verdicts(lines: DataFrame) -> DataFrame:
     bad = F.col("reason").isNotNull()
     return parsed.groupBy("upload_id").agg(
         F.max("uploaded_at").alias("uploaded_at"),
-        F.count(ONE).alias("n_lines"),
-        F.count(F.when(bad, ONE)).alias("n_bad"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count(F.when(bad, F.lit(1))).alias("n_bad"),
         F.min(F.when(bad, F.col("line_no"))).alias("first_bad_line"),
     ).withColumn("accepted", F.col("n_bad") == 0)
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ratecraft.functions.timeparts import epoch_seconds_floor, utc_day_start
 from ratecraft.schema import ITEM, RATING, TS, USER
 
-ONE = F.lit(1)
 LATE_AFTER_SECONDS = 24 * 3600
 TABLE = "table"
 STREAM = "stream"
@@ -22,14 +21,14 @@ STREAM = "stream"
 def dedupe_rows(ratings: DataFrame) -> DataFrame:
     """One row per distinct ``(userId, movieId, rating, ts)`` with ``n_copies``; grouping
     treats a null ``ts`` as equal to another null ``ts``."""
-    return ratings.groupBy(USER, ITEM, RATING, TS).agg(F.count(ONE).alias("n_copies"))
+    return ratings.groupBy(USER, ITEM, RATING, TS).agg(F.count(F.lit(1)).alias("n_copies"))
 
 
 def latest_per_pair(ratings: DataFrame) -> DataFrame:
     """Current rating of every (user, movie): the row with the greatest ``ts`` (a null
     ``ts`` is older than any time), ties to the greater rating; ``n_versions`` rows."""
     newest = F.max(F.struct(F.col(TS).isNotNull().alias("has_ts"), F.col(TS), F.col(RATING)))
-    return ratings.groupBy(USER, ITEM).agg(newest.alias("w"), F.count(ONE).alias("n_versions")).select(
+    return ratings.groupBy(USER, ITEM).agg(newest.alias("w"), F.count(F.lit(1)).alias("n_versions")).select(
         USER, ITEM, F.col("w")[RATING].alias(RATING), F.col("w")[TS].alias(TS), "n_versions"
     )
 
@@ -99,8 +98,8 @@ def daily_movie_stats(events: DataFrame, include_late: bool) -> DataFrame:
     if not include_late:
         distinct = distinct.where(~F.col("_late"))
     return distinct.groupBy(ITEM, utc_day_start(F.col("event_time")).alias("day_start")).agg(
-        F.count(ONE).alias("n_events"),
-        F.count(F.when(F.col("_late"), ONE)).alias("n_late"),
+        F.count(F.lit(1)).alias("n_events"),
+        F.count(F.when(F.col("_late"), F.lit(1))).alias("n_late"),
         F.avg(RATING).alias("mean_rating"),
     )
 
