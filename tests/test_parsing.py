@@ -8,7 +8,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from ratecraft.operators import uploads
-from ratecraft.sources.ratings_text import parse_rating_lines
+from ratecraft.sources.ratings_text import ingest_rating_lines, parse_rating_lines
+from ratecraft.streaming.changelog import path_exists
+from ratecraft.workspace import fresh_path
 
 GOOD_LINES = [
     ("1::2::3::9", (1, 2, 3.0)),
@@ -53,13 +55,28 @@ def test_output_schema_is_declared(spark):
 def test_any_malformed_line_fails_the_job(spark, bad):
     lines = _lines(spark, ["1::2::3", bad, "4::5::6"])
     with pytest.raises(PySparkException):
-        parse_rating_lines(lines).count()
+        ingest_rating_lines(lines, fresh_path(spark, "test_ingest"))
 
 
-def test_row_count_validates_every_line(spark):
+def test_storing_validates_every_line_and_commits_nothing(spark):
     lines = _lines(spark, ["1::2::3"] * 5 + ["oops"])
+    path = fresh_path(spark, "test_ingest")
     with pytest.raises(PySparkException):
-        parse_rating_lines(lines).select().count()
+        ingest_rating_lines(lines, path)
+    assert not path_exists(spark, f"{path}/_SUCCESS")
+
+
+def test_any_column_validates_the_line(spark):
+    lines = _lines(spark, ["1::2::3", "1::2::x"])
+    for column in ["userId", "movieId", "rating"]:
+        with pytest.raises(PySparkException):
+            parse_rating_lines(lines).select(column).collect()
+
+
+def test_stored_ingest_keeps_every_line(spark):
+    values = [v for v, _ in GOOD_LINES] * 2
+    stored = ingest_rating_lines(_lines(spark, values), fresh_path(spark, "test_ingest"))
+    assert stored.count() == len(values)
 
 
 # Made-up upload lines for the test, one per failure reason.
