@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from support import data_dir
 from ratecraft.plans import ratings_jobs, table_jobs, text_jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from ratecraft.functions.splitting import split_bucket, train_threshold
 from ratecraft.operators import baseline, coldstart, evaluation, split
 from ratecraft.operators.means import MeanModel

@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from ratecraft.operators import sketches, uploads, versions
 from ratecraft.sources.tables import read_movie_ratings, read_rating_events, read_upload_lines
 from ratecraft.workspace import fresh_path
