@@ -82,8 +82,10 @@ def factor_table(model: ALSModel, train: DataFrame) -> DataFrame:
 
 def score(model: ALSModel, pairs: DataFrame, output: str = "prediction") -> DataFrame:
     """Warm rows of ``pairs`` with the dot product of their user and movie vectors (float,
-    unclipped); rows with an unseen user or movie are dropped."""
-    return model.setPredictionCol(output).transform(pairs)
+    unclipped); rows with an unseen user or movie are dropped. Id columns keep the input's
+    64-bit type (Spark ML narrows them to 32 bits, which it has already checked they fit)."""
+    scored = model.setPredictionCol(output).transform(pairs)
+    return scored.withColumns({USER: F.col(USER).cast("bigint"), ITEM: F.col(ITEM).cast("bigint")})
 
 
 def recommend(model: ALSModel, k: int = 10) -> DataFrame:
