@@ -112,3 +112,19 @@ def changed_windows(corrected: DataFrame, published: DataFrame) -> DataFrame:
         published.select(*keys, F.col("n_events").alias("_n"), F.col("mean_rating").alias("_m")), keys, "left"
     ).where(~(F.col("_n").eqNullSafe(F.col("n_events")) & F.col("_m").eqNullSafe(F.col("mean_rating"))))
     return same.select(*corrected.columns)
+
+
+def client_profile(events: DataFrame) -> DataFrame:
+    """Per ``client``: ``n_copies`` delivered, ``n_events`` distinct, ``n_redelivered``
+    (events with several copies), ``n_late`` and ``mean_rating`` over distinct events.
+    Two keyed aggregations: per event, then per client."""
+    first = F.min(F.struct("arrival_time", "event_time", "client", RATING)).alias("e")
+    per_event = events.groupBy("event_id").agg(first, F.count(F.lit(1)).alias("n_copies"))
+    late = is_late(F.col("e")["event_time"], F.col("e")["arrival_time"])
+    return per_event.groupBy(F.col("e")["client"].alias("client")).agg(
+        F.sum("n_copies").alias("n_copies"),
+        F.count(F.lit(1)).alias("n_events"),
+        F.count_if(F.col("n_copies") > 1).alias("n_redelivered"),
+        F.count_if(late).alias("n_late"),
+        F.avg(F.col("e")[RATING]).alias("mean_rating"),
+    )

@@ -221,8 +221,7 @@ def cold_start_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = coldstart.cold_status(test, model.user_means, model.item_means).groupBy("status").agg(
         F.count(F.lit(1)).alias("n_rows")
     )
-    labels = spark.createDataFrame([(s,) for s in coldstart.STATUSES], "status string")
-    return labels.join(F.broadcast(counts), "status", "left").select(
+    return labels(spark, "status", coldstart.STATUSES).join(F.broadcast(counts), "status", "left").select(
         "status", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows")
     )
 
@@ -378,33 +377,76 @@ FROM sides LEFT JOIN stats ON sides.split = stats.split
 """
 
 
+def labels(spark: SparkSession, name: str, values: list[str]) -> DataFrame:
+    """A fixed one-column table of labels, built in the JVM."""
+    return spark.range(1).select(F.explode(F.array(*[F.lit(v) for v in values])).alias(name))
+
+
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct users and movies and mean rating of each side of the hash split, and
-    the test users and movies unseen in training."""
-    labeled = split.label_hash_split(_ratings(spark, data_dir), SEED, TRAIN_FRACTION)
-    stats = labeled.groupBy("split").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.countDistinct(USER).alias("n_users"),
-        F.countDistinct(ITEM).alias("n_movies"),
-        F.avg(RATING).alias("mean_rating"),
-    )
-    train = labeled.where(F.col("split") == split.TRAIN)
-    test = labeled.where(F.col("split") == split.TEST)
-
-    def unseen(key: str) -> F.Column:
-        return test.select(key).distinct().join(train.select(key).distinct(), key, "left_anti").select(
-            F.count(F.lit(1))
-        ).scalar()
+    the test users and movies unseen in training.
 
-    sides = spark.createDataFrame([(split.TRAIN,), (split.TEST,)], "split string")
+    Three single-pass aggregations: rows by side, then per user and per movie whether it
+    occurs on each side (combined on each partition before the shuffle), each reduced to
+    counts.
+    """
+    labeled = split.label_hash_split(_ratings(spark, data_dir), SEED, TRAIN_FRACTION)
+    in_train = F.col("split") == split.TRAIN
+    rows = labeled.groupBy("split").agg(F.count(F.lit(1)).alias("n_rows"), F.avg(RATING).alias("mean_rating"))
+
+    def presence(key: str) -> DataFrame:
+        per_id = labeled.groupBy(key).agg(F.max(in_train).alias("tr"), F.max(~in_train).alias("te"))
+        return per_id.agg(
+            F.count_if(F.col("tr")).alias("train"),
+            F.count_if(F.col("te")).alias("test"),
+            F.count_if(F.col("te") & ~F.col("tr")).alias("new"),
+        )
+
+    users, movies = presence(USER), presence(ITEM)
     is_test = F.col("split") == split.TEST
     zero = F.lit(0).cast("bigint")
-    return sides.join(F.broadcast(stats), "split", "left").select(
+
+    def side_count(table: DataFrame) -> F.Column:
+        return F.when(is_test, table.select("test").scalar()).otherwise(table.select("train").scalar())
+
+    sides = labels(spark, "split", [split.TRAIN, split.TEST])
+    return sides.join(F.broadcast(rows), "split", "left").select(
         "split",
         F.coalesce("n_rows", zero).alias("n_rows"),
-        F.coalesce("n_users", zero).alias("n_users"),
-        F.coalesce("n_movies", zero).alias("n_movies"),
+        F.coalesce(side_count(users), zero).alias("n_users"),
+        F.coalesce(side_count(movies), zero).alias("n_movies"),
         "mean_rating",
-        F.when(is_test, unseen(USER)).otherwise(zero).alias("new_users"),
-        F.when(is_test, unseen(ITEM)).otherwise(zero).alias("new_movies"),
+        F.when(is_test, F.coalesce(users.select("new").scalar(), zero)).otherwise(zero).alias("new_users"),
+        F.when(is_test, F.coalesce(movies.select("new").scalar(), zero)).otherwise(zero).alias("new_movies"),
+    )
+
+
+MEAN_PREDICTOR_RMSE_SQL = HASH_SPLIT_SQL_PREFIX + """
+SELECT 'global_mean' AS model, sqrt(avg((rating - mu) * (rating - mu))) AS rmse, count(*) AS n_scored FROM warm
+UNION ALL
+SELECT 'user_mean', sqrt(avg((rating - user_mean) * (rating - user_mean))), count(*) FROM warm
+UNION ALL
+SELECT 'item_mean', sqrt(avg((rating - item_mean) * (rating - item_mean))), count(*) FROM warm
+UNION ALL
+SELECT 'bias_baseline', sqrt(avg((rating - prediction) * (rating - prediction))), count(*) FROM warm
+"""
+
+
+def mean_predictor_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE on the same warm test ratings of the four mean-based predictors: the global
+    mean, the user mean, the movie mean and user mean + movie mean - global mean, to show
+    how much each effect explains. One aggregation scores all four."""
+    _, test, model = _fitted(spark, data_dir)
+    warm = model.attach(test)
+    predictors = {
+        "global_mean": model.mu_col,
+        "user_mean": F.col("user_mean"),
+        "item_mean": F.col("item_mean"),
+        "bias_baseline": model.baseline(),
+    }
+    sq = {name: F.avg((F.col(RATING) - p) * (F.col(RATING) - p)) for name, p in predictors.items()}
+    totals = warm.agg(F.count(F.lit(1)).alias("n"), *[v.alias(k) for k, v in sq.items()])
+    rows = F.array(
+        *[F.struct(F.lit(k).alias("model"), F.sqrt(F.col(k)).alias("rmse"), F.col("n").alias("n_scored")) for k in sq]
     )
+    return totals.select(F.inline(rows))

@@ -297,3 +297,23 @@ def upload_rating_scale_check(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = uploads.scale_violations(uploads.accepted_ratings(read_upload_lines(spark, data_dir)))
     return save_table(flagged, fresh_path(spark, "upload_scale_flags"))
 
+
+
+EVENT_CLIENT_PROFILE_SQL = """
+WITH events AS (
+  SELECT event_id, first(client ORDER BY arrival_time) AS client, count(*) AS n_copies,
+         first(rating ORDER BY arrival_time) AS rating,
+         epoch_us(min(arrival_time)) - epoch_us(first(event_time ORDER BY arrival_time)) > 86400000000 AS late
+  FROM rating_events GROUP BY event_id
+)
+SELECT client, sum(n_copies) AS n_copies, count(*) AS n_events, count(*) FILTER (WHERE n_copies > 1) AS n_redelivered,
+       count(*) FILTER (WHERE late) AS n_late, avg(rating) AS mean_rating
+FROM events GROUP BY client
+"""
+
+
+def event_client_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client of the event stream (null when unknown): delivered copies, distinct
+    events, events delivered more than once, late events and mean rating, to see which
+    client redelivers or delays events."""
+    return versions.client_profile(read_rating_events(spark, data_dir))
