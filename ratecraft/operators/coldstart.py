@@ -26,7 +26,8 @@ def training_ids(train: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def keep_warm(test: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
     """Test rows whose user is in ``users`` and movie is in ``items`` (two semi-joins)."""
-    return test.join(users.select(USER), USER, "left_semi").join(items.select(ITEM), ITEM, "left_semi")
+    warm = test.join(users.select(USER), USER, "left_semi").join(items.select(ITEM), ITEM, "left_semi")
+    return warm.select(*test.columns)
 
 
 def cold_status(test: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
@@ -43,4 +44,4 @@ def cold_status(test: DataFrame, users: DataFrame, items: DataFrame) -> DataFram
         .when(user_seen, F.lit(COLD_MOVIE))
         .otherwise(F.lit(COLD_BOTH))
     )
-    return joined.withColumn("status", status).drop("_user_seen", "_item_seen")
+    return joined.select(*test.columns, status.alias("status"))

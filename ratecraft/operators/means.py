@@ -110,7 +110,8 @@ class MeanModel:
         """
         users = self.user_means.select(USER, "user_mean")
         items = self.item_means.select(ITEM, "item_mean")
-        return df.join(users, USER, how).join(items, ITEM, how)
+        joined = df.join(users, USER, how).join(items, ITEM, how)
+        return joined.select(*df.columns, "user_mean", "item_mean")
 
     def residuals(self, train: DataFrame, rating: str = RATING) -> DataFrame:
         """Training rows decomposed: ``userId, movieId, rating, user_mean, item_mean,

@@ -48,3 +48,11 @@ def test_scan_reads_only_needed_columns(spark):
 def test_means_combine_before_shuffle(spark):
     plan = _plan(ratings_jobs.item_means(spark, data_dir("sf0.001")))
     assert "partial_avg" in plan and "partial_count" in plan
+
+
+def test_interaction_head_is_a_top_k(spark):
+    from ratecraft.operators import ordering, split
+    from ratecraft.sources.tables import read_movie_ratings
+
+    train, _ = split.hash_split(read_movie_ratings(spark, data_dir("sf0.001")))
+    assert "TakeOrderedAndProject" in _plan(ordering.ordered_head(train, 17))

@@ -151,3 +151,28 @@ def test_kfold_matches_refitting_each_fold(spark):
         slow = evaluation.rmse(baseline.bias_predictions(held, model)).first()
         assert fast[fold][0] == slow.n_scored
         assert math.isclose(fast[fold][1], slow.rmse, rel_tol=1e-9)
+
+
+def test_rmse_agrees_with_regression_evaluator(spark, matrix):
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    train, test, model = matrix
+    warm = baseline.bias_predictions(test, model)
+    ours = evaluation.rmse(warm).first().rmse
+    theirs = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction").evaluate(warm)
+    assert math.isclose(ours, theirs, rel_tol=1e-12)
+
+
+def test_cold_start_matches_brute_force(spark):
+    ratings = read_movie_ratings(spark, data_dir("sf0.001"))
+    train, test = split.hash_split(ratings)
+    # Remove every tenth user and movie from training so that some test rows turn cold.
+    cold_train = train.where((F.col("userId") % 10 != 0) & (F.col("movieId") % 10 != 0))
+    users, items = coldstart.training_ids(cold_train)
+    kept = sorted(tuple(r) for r in coldstart.keep_warm(test, users, items).collect())
+    seen_u = {r.userId for r in cold_train.collect()}
+    seen_i = {r.movieId for r in cold_train.collect()}
+    expected = sorted(tuple(r) for r in test.collect() if r.userId in seen_u and r.movieId in seen_i)
+    assert kept == expected and 0 < len(kept) < test.count()
+    status = coldstart.cold_status(test, users, items).groupBy("status").count().collect()
+    assert sum(r["count"] for r in status) == test.count()
