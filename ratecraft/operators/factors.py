@@ -5,8 +5,10 @@ solves each movie vector, then each user vector, from
 ``(Q'Q + reg_param * n * I) p = Q'r`` where ``n`` is that id's number of training rows
 (repeats included). Spark ML shards users and movies into blocks and exchanges factor
 blocks between them, so neither the rating matrix nor a factor table ever has to fit on
-one machine. The seed fixes the random start; the block counts are fixed parameters
-(not derived from the cluster) because they change the result slightly.
+one machine. The seed fixes the random start. Block counts change the result slightly,
+so they never depend on the cluster: by default they follow the number of training rows
+(at least 10 blocks, one more per ``RATINGS_PER_BLOCK`` rows), which keeps small fits
+identical and lets a fit over billions of ratings spread over thousands of tasks.
 
 Ids must fit in 32 bits, ratings must be non-null, and training data must not be empty;
 Spark ML raises otherwise. Ids are never hashed down to fit, since collisions would merge
@@ -24,24 +26,43 @@ from pyspark.sql import functions as F
 from ratecraft.schema import ITEM, RATING, USER
 
 
+MIN_BLOCKS = 10
+RATINGS_PER_BLOCK = 10_000_000
+
+
 @dataclass(frozen=True)
 class FactorSettings:
-    """ALS settings; the defaults are the ones every factor job uses."""
+    """ALS settings; the defaults are the ones every factor job uses. ``None`` block
+    counts are derived from the number of training rows (``blocks_for``)."""
 
     rank: int = 70
     max_iter: int = 5
     reg_param: float = 0.01
     seed: int = 123
-    user_blocks: int = 10
-    item_blocks: int = 10
-
-    def with_(self, **changes) -> "FactorSettings":
-        return replace(self, **changes)
+    user_blocks: int | None = None
+    item_blocks: int | None = None
 
 
 DEFAULT_SETTINGS = FactorSettings()
 
 
+def blocks_for(n_ratings: int) -> int:
+    """Blocks for ``n_ratings`` training rows: 10, plus one per 10 million rows beyond."""
+    return max(MIN_BLOCKS, -(-n_ratings // RATINGS_PER_BLOCK))
+
+
+def sized(settings: FactorSettings, train: DataFrame) -> FactorSettings:
+    """``settings`` with missing block counts filled in from the training row count."""
+    if settings.user_blocks is not None and settings.item_blocks is not None:
+        return settings
+    blocks = blocks_for(train.count())
+    return replace(
+        settings,
+        user_blocks=settings.user_blocks or blocks,
+        item_blocks=settings.item_blocks or blocks,
+    )
+
+
 def estimator(settings: FactorSettings = DEFAULT_SETTINGS, rating: str = RATING) -> ALS:
     """A Spark ML ``ALS`` configured with ``settings``; cold ids predict nothing."""
     return ALS(
@@ -49,8 +70,8 @@ def estimator(settings: FactorSettings = DEFAULT_SETTINGS, rating: str = RATING)
         maxIter=settings.max_iter,
         regParam=settings.reg_param,
         seed=settings.seed,
-        numUserBlocks=settings.user_blocks,
-        numItemBlocks=settings.item_blocks,
+        numUserBlocks=settings.user_blocks or MIN_BLOCKS,
+        numItemBlocks=settings.item_blocks or MIN_BLOCKS,
         implicitPrefs=False,
         nonnegative=False,
         userCol=USER,
@@ -65,7 +86,8 @@ def fit_factors(train: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS, r
 
     ``rating`` may name a residual column to fit signed residuals instead of ratings.
     """
-    return estimator(settings, rating).fit(train.select(USER, ITEM, rating))
+    pairs = train.select(USER, ITEM, rating)
+    return estimator(sized(settings, pairs), rating).fit(pairs)
 
 
 def factor_table(model: ALSModel, train: DataFrame) -> DataFrame:

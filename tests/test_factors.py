@@ -98,3 +98,10 @@ def test_recommendations_match_brute_force(fitted):
 def test_cold_rows_are_not_scored(spark, fitted):
     pairs = spark.createDataFrame([(0, 0, 3.0), (10_000, 0, 3.0), (0, 10_000, 3.0)], "userId long, movieId long, rating double")
     assert [(r.userId, r.movieId) for r in factors.score(fitted, pairs).collect()] == [(0, 0)]
+
+
+def test_block_counts_follow_training_rows():
+    assert factors.blocks_for(0) == 10
+    assert factors.blocks_for(100_000_000) == 10
+    assert factors.blocks_for(100_000_001) == 11
+    assert factors.blocks_for(50_000_000_000) == 5000
