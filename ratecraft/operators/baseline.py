@@ -9,6 +9,7 @@ from ratecraft.functions.splitting import DEFAULT_SEED, fold_of
 from ratecraft.operators.evaluation import rmse_by
 from ratecraft.operators.means import MeanModel
 from ratecraft.schema import ITEM, RATING, USER
+from ratecraft.workspace import fresh_path, save_table
 
 BOTH = "both"
 USER_ONLY = "user"
@@ -64,12 +65,14 @@ def kfold_bias_rmse(ratings: DataFrame, seed: int = DEFAULT_SEED, folds: int = 5
 
     A row's fold is its hash bucket modulo ``folds``; for fold ``f`` the other folds are
     training. Instead of refitting ``folds`` times, one pass builds per-user and per-movie
-    sums and counts for every fold, and each row's training means come from subtracting
-    its own fold. The data is scanned and shuffled once whatever the number of folds.
+    sums and counts for every fold, and each row's training means come from leaving out
+    its own fold. The per-id tables are stored, so the planner sees their size: the movie
+    table (a bounded catalogue) is broadcast and only the user join shuffles the rows.
     """
+    spark = ratings.sparkSession
     rows = ratings.select(USER, ITEM, RATING, fold_of(seed, folds).alias("fold"))
-    users = _per_fold(rows, USER, folds, "u")
-    items = _per_fold(rows, ITEM, folds, "i")
+    users = save_table(_per_fold(rows, USER, folds, "u"), fresh_path(spark, "fold_user_sums"))
+    items = save_table(_per_fold(rows, ITEM, folds, "i"), fresh_path(spark, "fold_movie_sums"))
     totals = rows.groupBy("fold").agg(F.sum(RATING).alias("s"), F.count(F.lit(1)).alias("n"))
     fold_list = rows.sparkSession.range(folds).select(F.col("id").cast("int").alias("fold"))
     # ``folds`` rows: the training mean of each fold from the other folds' totals.
