@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from ratecraft.schema import ITEM, RATING, USER
 
 
-# Relative standard deviation of the HyperLogLog++ distinct counts.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the HyperLogLog++ distinct counts: 8192 registers, so a
+# 5% error is about four standard deviations. Finer settings enlarge every aggregation
+# buffer and slow the scan several times over.
+DISTINCT_RSD = 0.015
 # Quantile accuracy: rank error at most 1/QUANTILE_ACCURACY of the group size.
 QUANTILE_ACCURACY = 10000
 
