@@ -44,19 +44,25 @@ def fallback_predictions(test: DataFrame, model: MeanModel) -> DataFrame:
 
 
 def _per_fold(rows: DataFrame, key: str, folds: int, prefix: str) -> DataFrame:
-    """``key`` with arrays of the rating sum and count in each fold (one row per id)."""
+    """One row per id: its rating sum and count in each fold (``{prefix}_s{f}``,
+    ``{prefix}_n{f}``), zero where it has no row."""
     pivoted = rows.groupBy(key).pivot("fold", list(range(folds))).agg(
         F.sum(RATING).alias("s"), F.count(F.lit(1)).alias("n")
     )
-    sums = F.array(*[F.coalesce(F.col(f"{f}_s"), F.lit(0.0)) for f in range(folds)])
-    counts = F.array(*[F.coalesce(F.col(f"{f}_n"), F.lit(0)).cast("bigint") for f in range(folds)])
-    return pivoted.select(key, sums.alias(f"{prefix}_s"), counts.alias(f"{prefix}_n"))
+    return pivoted.select(
+        key,
+        *[F.coalesce(F.col(f"{f}_s"), F.lit(0.0)).alias(f"{prefix}_s{f}") for f in range(folds)],
+        *[F.coalesce(F.col(f"{f}_n"), F.lit(0)).cast("bigint").alias(f"{prefix}_n{f}") for f in range(folds)],
+    )
 
 
-def _sum_other_folds(array_col: str, zero: F.Column) -> F.Column:
-    """Sum of an array's elements except the one at this row's fold."""
-    masked = F.transform(F.col(array_col), lambda x, idx: F.when(idx == F.col("fold"), zero).otherwise(x))
-    return F.aggregate(masked, zero, lambda acc, x: acc + x)
+def _other_folds(prefix: str, folds: int) -> F.Column:
+    """Sum of the per-fold columns ``prefix0..`` except the one of this row's fold."""
+    total = sum((F.col(f"{prefix}{f}") for f in range(1, folds)), F.col(f"{prefix}0"))
+    own = F.when(F.col("fold") == 0, F.col(f"{prefix}0"))
+    for f in range(1, folds):
+        own = own.when(F.col("fold") == f, F.col(f"{prefix}{f}"))
+    return total - own
 
 
 def kfold_bias_rmse(ratings: DataFrame, seed: int = DEFAULT_SEED, folds: int = 5) -> DataFrame:
@@ -66,12 +72,13 @@ def kfold_bias_rmse(ratings: DataFrame, seed: int = DEFAULT_SEED, folds: int = 5
     A row's fold is its hash bucket modulo ``folds``; for fold ``f`` the other folds are
     training. Instead of refitting ``folds`` times, one pass builds per-user and per-movie
     sums and counts for every fold, and each row's training means come from leaving out
-    its own fold. The per-id tables are stored, so the planner sees their size: the movie
-    table (a bounded catalogue) is broadcast and only the user join shuffles the rows.
+    its own fold. The per-movie table is stored, so the planner sees its size and
+    broadcasts it when small (a bounded catalogue); the per-user table stays an aggregate
+    already partitioned by ``userId``, the key the rows are shuffled on to meet it.
     """
     spark = ratings.sparkSession
     rows = ratings.select(USER, ITEM, RATING, fold_of(seed, folds).alias("fold"))
-    users = save_table(_per_fold(rows, USER, folds, "u"), fresh_path(spark, "fold_user_sums"))
+    users = _per_fold(rows, USER, folds, "u")
     items = save_table(_per_fold(rows, ITEM, folds, "i"), fresh_path(spark, "fold_movie_sums"))
     totals = rows.groupBy("fold").agg(F.sum(RATING).alias("s"), F.count(F.lit(1)).alias("n"))
     fold_list = rows.sparkSession.range(folds).select(F.col("id").cast("int").alias("fold"))
@@ -93,10 +100,10 @@ def kfold_bias_rmse(ratings: DataFrame, seed: int = DEFAULT_SEED, folds: int = 5
             "fold",
             RATING,
             "mu",
-            _sum_other_folds("u_s", F.lit(0.0)).alias("us"),
-            _sum_other_folds("u_n", F.lit(0).cast("bigint")).alias("un"),
-            _sum_other_folds("i_s", F.lit(0.0)).alias("is"),
-            _sum_other_folds("i_n", F.lit(0).cast("bigint")).alias("in"),
+            _other_folds("u_s", folds).alias("us"),
+            _other_folds("u_n", folds).alias("un"),
+            _other_folds("i_s", folds).alias("is"),
+            _other_folds("i_n", folds).alias("in"),
         )
     )
     warm = (F.col("un") > 0) & (F.col("in") > 0)
