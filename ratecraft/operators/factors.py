@@ -23,7 +23,8 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.schema import ITEM, RATING, USER
+from ratecraft.operators.means import MeanModel
+from ratecraft.schema import ITEM, RATING, TRIPLE, USER
 
 
 MIN_BLOCKS = 10
@@ -130,3 +131,21 @@ def recommend(model: ALSModel, k: int = 10) -> DataFrame:
         F.col("rec")[ITEM].cast("bigint").alias(ITEM),
         F.col("rec")["score"].alias("score"),
     )
+
+
+def biased_predictions(
+    train: DataFrame, test: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Warm test rows scored by ALS fitted on training interaction residuals, with the
+    training means added back: ``userId, movieId, rating, user_mean, item_mean,
+    prediction`` (the residual, float) and ``predicted_rating``."""
+    means = MeanModel.fit(train)
+    model = fit_factors(means.residuals(train), settings, rating="user_item_interaction")
+    scored = score(model, test)
+    return means.attach(scored).select(
+        *TRIPLE,
+        "user_mean",
+        "item_mean",
+        "prediction",
+        means.restore(F.col("prediction").cast("double")).alias("predicted_rating"),
+    )

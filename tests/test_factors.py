@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ratecraft.operators import evaluation, factors, split
 from ratecraft.operators.means import MeanModel
-from ratecraft.plans.factor_jobs import biased_factor_predictions
 
 SETTINGS = factors.FactorSettings()
 
@@ -35,7 +34,7 @@ def fitted(planted):
 def test_both_factor_models_learn_planted_structure(planted, fitted):
     train, test = planted
     als = evaluation.rmse(factors.score(fitted, test)).first()
-    biased = evaluation.rmse(biased_factor_predictions(train, test, SETTINGS), prediction="predicted_rating").first()
+    biased = evaluation.rmse(factors.biased_predictions(train, test, SETTINGS), prediction="predicted_rating").first()
     mean = evaluation.rmse(test.withColumn("prediction", MeanModel.fit(train).mu_col)).first()
     assert als.rmse < 0.1 and biased.rmse < 0.1 and mean.rmse > 0.5
     assert als.n_scored == biased.n_scored == test.count()
