@@ -28,6 +28,9 @@ from ratecraft.schema import ITEM, RATING, TRIPLE, USER
 
 
 MIN_BLOCKS = 10
+# Sweeps between checkpoints of the factor blocks (to spark.checkpoint.dir), so a lost
+# executor costs at most this many sweeps of recomputation.
+CHECKPOINT_EVERY = 2
 RATINGS_PER_BLOCK = 10_000_000
 
 
@@ -79,6 +82,7 @@ def estimator(settings: FactorSettings = DEFAULT_SETTINGS, rating: str = RATING)
         itemCol=ITEM,
         ratingCol=rating,
         coldStartStrategy="drop",
+        checkpointInterval=CHECKPOINT_EVERY,
     )
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.parsing import parsed_columns
 from ratecraft.functions.timeparts import utc_month_start_of_seconds
-from ratecraft.schema import ITEM, RATING, USER
+from ratecraft.operators.versions import latest_per_pair
+from ratecraft.schema import ITEM, RATING, TS, USER
 
 NOT_A_NUMBER = "not_a_number"
 OUT_OF_RANGE = "out_of_range"
@@ -76,6 +77,28 @@ def scale_violations(accepted: DataFrame) -> DataFrame:
     return accepted.select("upload_id", "line_no", RATING, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def already_rated(accepted: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Accepted upload rows whose (user, movie) pair already has a rating in ``ratings``,
+    beside the pair's current rating there: ``upload_id, line_no, userId, movieId, rating,
+    table_rating, table_ts, n_table_versions, same_rating``.
+
+    Only table rows of uploaded pairs are versioned: a semi-join keeps them, and the
+    latest-version aggregation then runs on the partitioning of that join, so the whole
+    table is shuffled once by pair and never aggregated in full.
+    """
+    pairs = accepted.select(USER, ITEM).distinct()
+    touched = ratings.select(USER, ITEM, RATING, TS).join(pairs, [USER, ITEM], "left_semi")
+    current = latest_per_pair(touched).select(
+        USER, ITEM, F.col(RATING).alias("table_rating"), F.col(TS).alias("table_ts"),
+        F.col("n_versions").alias("n_table_versions"),
+    )
+    joined = accepted.join(current, [USER, ITEM])
+    return joined.select(
+        "upload_id", "line_no", USER, ITEM, RATING, "table_rating", "table_ts", "n_table_versions",
+        (F.col(RATING) == F.col("table_rating")).alias("same_rating"),
+    )
+
+
 def append_accepted(accepted: DataFrame, table_path: str, max_batches: int | None = None) -> int:
     """Append accepted upload rows to the ratings table at ``table_path``, oldest files
     first, each file exactly once.

@@ -1,8 +1,10 @@
 """Collapsing repeated rows and keeping the current version of each rating.
 
 Every operator here is one keyed aggregation. Picking the winner of a group is a ``max``
-over a struct whose fields are the tie-break order, which Spark evaluates with partial
-aggregation: no sort, window or per-group collection.
+over a struct whose fields are the tie-break order, aggregated partially before the
+shuffle: no window and no per-group collection. A struct buffer is not hash-aggregatable,
+so Spark aggregates these by sorting within each task, which spills to disk when a task's
+rows exceed its memory.
 """
 
 from __future__ import annotations

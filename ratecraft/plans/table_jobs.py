@@ -298,6 +298,25 @@ def upload_rating_scale_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(flagged, fresh_path(spark, "upload_scale_flags"))
 
 
+UPLOAD_REPEATED_PAIRS_SQL = UPLOAD_SQL_PREFIX + """,
+current AS (
+  SELECT userId, movieId, arg_max(rating, (ts IS NOT NULL, coalesce(ts, 0), rating)) AS table_rating,
+         max(ts) AS table_ts, count(*) AS n_table_versions
+  FROM movie_ratings GROUP BY userId, movieId
+)
+SELECT a.upload_id, a.line_no, a.userId, a.movieId, a.rating, c.table_rating, c.table_ts, c.n_table_versions,
+       a.rating = c.table_rating AS same_rating
+FROM accepted a JOIN current c ON a.userId = c.userId AND a.movieId = c.movieId
+"""
+
+
+def upload_repeated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted uploaded ratings of pairs the ratings table already holds, with the pair's
+    current table rating, so a reviewer sees which uploads re-rate a pair (and whether they
+    change it) before they are appended."""
+    accepted = uploads.accepted_ratings(read_upload_lines(spark, data_dir))
+    return uploads.already_rated(accepted, _ratings(spark, data_dir))
+
 
 EVENT_CLIENT_PROFILE_SQL = """
 WITH events AS (

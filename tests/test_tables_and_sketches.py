@@ -115,3 +115,35 @@ def test_upload_append_resumes_without_repeats(spark):
     assert stored.groupBy("upload_id", "line_no").count().where("count > 1").count() == 0
     verdicts = uploads.upload_verdicts(lines)
     assert verdicts.where("accepted").agg(F.sum("n_lines")).first()[0] == stored.count()
+
+
+def test_already_rated_uses_the_current_table_rating(spark):
+    ratings = spark.createDataFrame(
+        [
+            (1, 10, 3.0, 100),
+            (1, 10, 4.0, 200),  # re-rated later: the current rating
+            (1, 10, 4.0, 200),  # exact repeat
+            (2, 20, 5.0, None),
+            (2, 20, 1.0, 50),  # a known time beats an unknown one
+            (3, 30, 2.0, None),
+            (4, 40, 2.0, 10),
+        ],
+        "userId bigint, movieId bigint, rating double, ts bigint",
+    )
+    accepted = spark.createDataFrame(
+        [
+            (7, 1, 1, 10, 4.0),
+            (7, 2, 1, 10, 2.5),  # the same pair twice in one upload
+            (8, 1, 2, 20, 1.0),
+            (8, 2, 3, 30, float("nan")),
+            (8, 3, 5, 50, 3.0),  # a pair the table lacks
+        ],
+        "upload_id bigint, line_no bigint, userId bigint, movieId bigint, rating double",
+    )
+    got = uploads.already_rated(accepted, ratings)
+    rows = {(r.upload_id, r.line_no): r for r in got.collect()}
+    assert sorted(rows) == [(7, 1), (7, 2), (8, 1), (8, 2)]
+    assert (rows[7, 1].table_rating, rows[7, 1].table_ts, rows[7, 1].n_table_versions) == (4.0, 200, 3)
+    assert rows[7, 1].same_rating and not rows[7, 2].same_rating
+    assert (rows[8, 1].table_rating, rows[8, 1].table_ts, rows[8, 1].same_rating) == (1.0, 50, True)
+    assert rows[8, 2].table_ts is None and rows[8, 2].same_rating is False
