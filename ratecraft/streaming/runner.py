@@ -12,8 +12,10 @@ otherwise the query keeps running and the caller owns the returned handle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -49,19 +51,24 @@ def run_append(stream: DataFrame, table: str, checkpoint: str, available_now: bo
 
 
 def closed_with_open(
-    spark: SparkSession, table: str, schema: StructType, open_days: DataFrame, day: str = "day_start"
+    spark: SparkSession,
+    table: str,
+    schema: StructType,
+    open_days: Callable[[Column], DataFrame],
+    day: str = "day_start",
 ) -> DataFrame:
     """Day windows as of now: every window the stream has closed and written (once, to
     ``table``), plus provisional rows for the days after the last closed one.
 
     The watermark closes a day only once no on-time event for it can still arrive, so at
-    any moment the newest days are still open; ``open_days`` computes them from the input
-    and only its rows after the last closed day are used.
+    any moment the newest days are still open. ``open_days(last)`` computes the days after
+    ``last`` (the newest closed day, null when none is closed) from the input; it should
+    filter its input on ``last`` before aggregating, so it reads only the open days' rows.
     """
     try:
         closed = spark.read.schema(schema).parquet(table)
     except AnalysisException:
         closed = spark.createDataFrame([], schema)
     last = closed.select(F.max(day)).scalar()
-    provisional = open_days.where(last.isNull() | (F.col(day) > last))
+    provisional = open_days(last).where(last.isNull() | (F.col(day) > last))
     return closed.unionByName(provisional.select(*schema.fieldNames()))
