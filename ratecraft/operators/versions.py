@@ -37,18 +37,12 @@ def latest_per_pair(ratings: DataFrame) -> DataFrame:
 
 def distinct_events(events: DataFrame) -> DataFrame:
     """One row per ``event_id``: the payload and the earliest ``arrival_time`` among its
-    redelivered copies."""
-    first = F.min(
-        F.struct("arrival_time", USER, ITEM, RATING, "event_time", "client")
-    )
+    redelivered copies, in the column order of ``events``. The payload is every other
+    column, so selecting fewer columns first keeps the scan to those columns."""
+    payload = [c for c in events.columns if c not in ("event_id", "arrival_time")]
+    first = F.min(F.struct("arrival_time", *payload))
     return events.groupBy("event_id").agg(first.alias("e")).select(
-        "event_id",
-        F.col("e")[USER].alias(USER),
-        F.col("e")[ITEM].alias(ITEM),
-        F.col("e")[RATING].alias(RATING),
-        F.col("e")["event_time"].alias("event_time"),
-        F.col("e")["arrival_time"].alias("arrival_time"),
-        F.col("e")["client"].alias("client"),
+        *[F.col(c) if c == "event_id" else F.col("e")[c].alias(c) for c in events.columns]
     )
 
 
@@ -96,7 +90,8 @@ def merge_events(current: DataFrame, events: DataFrame) -> DataFrame:
 def daily_movie_stats(events: DataFrame, include_late: bool) -> DataFrame:
     """Per movie and UTC day of ``event_time``: ``n_events``, ``n_late`` and
     ``mean_rating`` over distinct events (late ones only when ``include_late``)."""
-    distinct = distinct_events(events).withColumn("_late", is_late())
+    needed = events.select("event_id", ITEM, RATING, "event_time", "arrival_time")
+    distinct = distinct_events(needed).withColumn("_late", is_late())
     if not include_late:
         distinct = distinct.where(~F.col("_late"))
     return distinct.groupBy(ITEM, utc_day_start(F.col("event_time")).alias("day_start")).agg(
