@@ -1,140 +1,430 @@
-"""Matrix-factorisation (ALS) models of ratings, on Spark ML's distributed block ALS.
+"""Matrix-factorisation (ALS) models of ratings.
 
 The model is explicit-feedback ALS with weighted-lambda regularisation: every sweep first
 solves each movie vector, then each user vector, from
-``(Q'Q + reg_param * n * I) p = Q'r`` where ``n`` is that id's number of training rows
-(repeats included). Spark ML shards users and movies into blocks and exchanges factor
-blocks between them, so neither the rating matrix nor a factor table ever has to fit on
-one machine. The seed fixes the random start. Block counts change the result slightly,
-so they never depend on the cluster: by default they follow the number of training rows
-(at least 10 blocks, one more per ``RATINGS_PER_BLOCK`` rows), which keeps small fits
-identical and lets a fit over billions of ratings spread over thousands of tasks.
-
-Ids must fit in 32 bits, ratings must be non-null, and training data must not be empty;
-Spark ML raises otherwise. Ids are never hashed down to fit, since collisions would merge
-users.
+``(Q'Q + reg_param * n * I) p = Q'r`` where ``Q`` stacks the other side's vectors of the
+id's ``n`` training rows (repeats included) and ``r`` holds their ratings. The seed fixes
+the random start.
+
+A fit first counts the training rows of every user and movie (map-side combined
+aggregations). When no id has more than ``shard_rows`` rows, Spark ML's block ALS runs:
+it shards users and movies into blocks that grow in number with the data (``blocks_for``)
+and exchanges factor blocks between them, and each block task's work is bounded by its
+block. An id above that bound would pin its block's task to all of its rows in every
+sweep, so then the fit runs as sharded sweeps of Spark joins, shuffles and aggregations
+instead, which give every id the same exact solution:
+
+* The training rows are written once to the shared folder, each with a stored random draw.
+  An id with more than ``shard_rows`` training rows is split into
+  ``ceil(n / shard_rows)`` shards by that draw; every other id is one shard. So a movie
+  holding a third of all ratings is worked on by thousands of tasks, never one.
+* A half-sweep joins the rows with the other side's vectors on (id, shard); the vector of
+  a split id is repeated once per shard, so the join spreads evenly. The joined rows are
+  clustered by (solved id, shard) and one ``mapInPandas`` pass per partition adds up each
+  group's ``Q'Q``, ``Q'r`` and ``n`` in numpy, carrying a group across Arrow batches, and
+  solves all whole ids of a batch at once. Split ids emit their partial sums instead; a
+  native aggregation adds them cell by cell (combined map-side) before they are solved.
+* User vectors start as seeded Gaussian unit vectors computed from the id, so the start
+  never depends on partitioning or task order.
+* Each half-sweep's vectors are written to the shared folder and read back, which cuts the
+  lineage: a lost executor costs at most the half-sweep in flight. (Spark ML's path
+  checkpoints its factor blocks every ``CHECKPOINT_EVERY`` sweeps.)
+
+Either way the model is two tables of ``id, features``, scored and ranked by the same
+joins and passes below. Ratings and ids must be non-null (the fit fails otherwise); Spark
+ML's path also needs ids below 2^31 and raises otherwise.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import math
+from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecraft.operators.means import MeanModel
 from ratecraft.schema import ITEM, RATING, TRIPLE, USER
+from ratecraft.workspace import fresh_path, save_table
 
-
+# Most training rows whose normal equations one task accumulates for a single id.
+SHARD_ROWS = 200_000
+# Spark ML blocks: at least 10, one more per this many training rows.
 MIN_BLOCKS = 10
-# Sweeps between checkpoints of the factor blocks (to spark.checkpoint.dir), so a lost
-# executor costs at most this many sweeps of recomputation.
-CHECKPOINT_EVERY = 2
 RATINGS_PER_BLOCK = 10_000_000
+# Spark ML sweeps between checkpoints of its factor blocks (to spark.checkpoint.dir), so a
+# lost executor costs at most this many sweeps of recomputation.
+CHECKPOINT_EVERY = 2
+# The table of split ids is broadcast up to this many ids (16 bytes each), else shuffled.
+BROADCAST_SPLIT_IDS = 2_000_000
+# Movie vectors scored against all users per pass when recommending.
+ITEM_CHUNK = 20_000
+
+_SOLVED = "id long, features array<float>, shard int, n long, gram array<double>, rhs array<double>"
 
 
 @dataclass(frozen=True)
 class FactorSettings:
-    """ALS settings; the defaults are the ones every factor job uses. ``None`` block
-    counts are derived from the number of training rows (``blocks_for``)."""
+    """ALS settings; the defaults are the ones every factor job uses."""
 
     rank: int = 70
     max_iter: int = 5
     reg_param: float = 0.01
     seed: int = 123
-    user_blocks: int | None = None
-    item_blocks: int | None = None
+    shard_rows: int = SHARD_ROWS
 
 
 DEFAULT_SETTINGS = FactorSettings()
 
 
+@dataclass(frozen=True)
+class Observations:
+    """Stored training rows ``u, i, r`` with each row's shard on both sides
+    (``u_shard``, ``i_shard``), and the split ids of each side (``id, shards``)."""
+
+    rows: DataFrame
+    split_users: DataFrame
+    split_items: DataFrame
+    has_split_users: bool
+    has_split_items: bool
+
+
+@dataclass(frozen=True)
+class FactorModel:
+    """Fitted vectors: ``user_factors`` and ``item_factors``, each ``id, features``."""
+
+    user_factors: DataFrame
+    item_factors: DataFrame
+    rank: int
+
+
 def blocks_for(n_ratings: int) -> int:
-    """Blocks for ``n_ratings`` training rows: 10, plus one per 10 million rows beyond."""
+    """Spark ML blocks for ``n_ratings`` training rows: 10, plus one per 10 million rows
+    beyond. They follow the data, never the cluster, since block counts change the fit."""
     return max(MIN_BLOCKS, -(-n_ratings // RATINGS_PER_BLOCK))
 
 
-def sized(settings: FactorSettings, train: DataFrame) -> FactorSettings:
-    """``settings`` with missing block counts filled in from the training row count."""
-    if settings.user_blocks is not None and settings.item_blocks is not None:
-        return settings
-    blocks = blocks_for(train.count())
-    return replace(
-        settings,
-        user_blocks=settings.user_blocks or blocks,
-        item_blocks=settings.item_blocks or blocks,
+def _split_ids(pairs: DataFrame, key: str, shard_rows: int) -> tuple[DataFrame, bool]:
+    counts = pairs.groupBy(F.col(key).alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    split = counts.where(F.col("n") > shard_rows).select(
+        "id", F.ceil(F.col("n") / F.lit(shard_rows)).cast("int").alias("shards")
+    )
+    stored = save_table(split, fresh_path(pairs.sparkSession, "factor-split-ids"))
+    size = stored.count()
+    return (F.broadcast(stored) if size <= BROADCAST_SPLIT_IDS else stored), size > 0
+
+
+def prepare(train: DataFrame, rating: str = RATING, settings: FactorSettings = DEFAULT_SETTINGS) -> Observations:
+    """Training rows ``u, i, r`` and the ids with more than ``settings.shard_rows`` rows;
+    ``rating`` may name a residual column. When some id is split, the rows are stored with
+    their shards (from a stored random draw per row, so they never change on recompute)."""
+    spark = train.sparkSession
+    bad = F.col(USER).isNull() | F.col(ITEM).isNull() | F.col(rating).isNull()
+    pairs = train.select(
+        F.col(USER).cast("bigint").alias("u"),
+        F.col(ITEM).cast("bigint").alias("i"),
+        F.when(bad, F.raise_error(F.lit("factor model input has a null id or rating")))
+        .otherwise(F.col(rating).cast("double"))
+        .alias("r"),
     )
+    split_users, any_users = _split_ids(pairs, "u", settings.shard_rows)
+    split_items, any_items = _split_ids(pairs, "i", settings.shard_rows)
+    if not (any_users or any_items):
+        rows = pairs.select("u", "i", "r", F.lit(0).alias("u_shard"), F.lit(0).alias("i_shard"))
+        return Observations(rows, split_users, split_items, False, False)
+    rows = pairs.withColumn("draw", F.rand(settings.seed))
+    for key, split, present in (("u", split_users, any_users), ("i", split_items, any_items)):
+        if present:
+            shards = split.select(F.col("id").alias(key), F.col("shards").alias("_shards"))
+            rows = rows.join(shards, key, "left").withColumn(
+                f"{key}_shard", F.floor(F.col("draw") * F.coalesce("_shards", F.lit(1))).cast("int")
+            ).drop("_shards")
+        else:
+            rows = rows.withColumn(f"{key}_shard", F.lit(0))
+    stored = save_table(rows.select("u", "i", "r", "u_shard", "i_shard"), fresh_path(spark, "factor-rows"))
+    return Observations(stored, split_users, split_items, any_users, any_items)
 
 
-def estimator(settings: FactorSettings = DEFAULT_SETTINGS, rating: str = RATING) -> ALS:
-    """A Spark ML ``ALS`` configured with ``settings``; cold ids predict nothing."""
-    return ALS(
+def _fit_blocks(rows: DataFrame, settings: FactorSettings) -> FactorModel:
+    """Spark ML's block ALS, for rows where no id has more than ``shard_rows`` ratings."""
+    blocks = blocks_for(rows.count())
+    als = ALS(
         rank=settings.rank,
         maxIter=settings.max_iter,
         regParam=settings.reg_param,
         seed=settings.seed,
-        numUserBlocks=settings.user_blocks or MIN_BLOCKS,
-        numItemBlocks=settings.item_blocks or MIN_BLOCKS,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         implicitPrefs=False,
         nonnegative=False,
-        userCol=USER,
-        itemCol=ITEM,
-        ratingCol=rating,
-        coldStartStrategy="drop",
+        userCol="u",
+        itemCol="i",
+        ratingCol="r",
         checkpointInterval=CHECKPOINT_EVERY,
     )
+    model = als.fit(rows.select("u", "i", "r"))
+    vectors = [f.select(F.col("id").cast("bigint").alias("id"), "features") for f in (model.userFactors, model.itemFactors)]
+    return FactorModel(vectors[0], vectors[1], settings.rank)
+
+
+def start_vectors(ids: DataFrame, rank: int, seed: int) -> DataFrame:
+    """Unit vectors of seeded Gaussian draws, a pure function of ``(seed, id)``."""
+    scale = float(1 << 52)
+
+    def uniform(j: int):
+        return (F.pmod(F.xxhash64(F.lit(seed), F.col("id"), F.lit(j)), F.lit(1 << 52)) + 0.5) / scale
+
+    draws = F.array(
+        *[F.sqrt(-2.0 * F.log(uniform(2 * j))) * F.cos(2.0 * math.pi * uniform(2 * j + 1)) for j in range(rank)]
+    )
+    raw = ids.select("id", draws.alias("raw"))
+    norm = F.sqrt(F.aggregate("raw", F.lit(0.0), lambda acc, x: acc + x * x))
+    return raw.select("id", F.transform("raw", lambda x: (x / norm).cast("float")).alias("features"))
+
+
+def _solve(grams: np.ndarray, rhs: np.ndarray, counts: np.ndarray, reg: float) -> np.ndarray:
+    rank = grams.shape[-1]
+    lhs = grams + (reg * counts)[:, None, None] * np.eye(rank)[None, :, :]
+    return np.linalg.solve(lhs, rhs[:, :, None])[:, :, 0].astype(np.float32)
 
 
-def fit_factors(train: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS, rating: str = RATING) -> ALSModel:
+def _emit(groups: list, reg: float) -> pd.DataFrame:
+    whole = [g for g in groups if not g[2]]
+    parts = [g for g in groups if g[2]]
+    frames = []
+    if whole:
+        solved = _solve(
+            np.stack([g[4] for g in whole]), np.stack([g[5] for g in whole]), np.array([g[3] for g in whole]), reg
+        )
+        frames.append(
+            pd.DataFrame(
+                {
+                    "id": [g[0] for g in whole],
+                    "features": list(solved),
+                    "shard": [g[1] for g in whole],
+                    "n": [g[3] for g in whole],
+                    "gram": None,
+                    "rhs": None,
+                }
+            )
+        )
+    if parts:
+        frames.append(
+            pd.DataFrame(
+                {
+                    "id": [g[0] for g in parts],
+                    "features": None,
+                    "shard": [g[1] for g in parts],
+                    "n": [g[3] for g in parts],
+                    "gram": [g[4].ravel() for g in parts],
+                    "rhs": [g[5] for g in parts],
+                }
+            )
+        )
+    return pd.concat(frames, ignore_index=True)
+
+
+def _normal_equations(reg: float):
+    """Per-partition pass over rows clustered by ``(id, shard)``: the sums of each group,
+    solved for whole ids and kept as partial sums for split ones."""
+
+    def run(batches):
+        carry = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            ids = pdf["id"].to_numpy()
+            shards = pdf["shard"].to_numpy()
+            split = pdf["split"].to_numpy()
+            q = np.stack(pdf["features"].to_numpy()).astype(np.float64)
+            r = pdf["r"].to_numpy(dtype=np.float64)
+            starts = np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]) | (shards[1:] != shards[:-1])])
+            ends = np.r_[starts[1:], len(ids)]
+            groups = [
+                [ids[s], shards[s], bool(split[s]), e - s, q[s:e].T @ q[s:e], q[s:e].T @ r[s:e]]
+                for s, e in zip(starts, ends)
+            ]
+            if carry is not None:
+                first = groups[0]
+                if first[0] == carry[0] and first[1] == carry[1]:
+                    first[3] += carry[3]
+                    first[4] += carry[4]
+                    first[5] += carry[5]
+                else:
+                    groups.insert(0, carry)
+            carry = groups.pop()
+            if groups:
+                yield _emit(groups, reg)
+        if carry is not None:
+            yield _emit([carry], reg)
+
+    return run
+
+
+def _solve_packed(rank: int, reg: float):
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            cells = np.stack([np.array([c["v"] for c in row]) for row in pdf["cells"]])
+            grams = cells[:, : rank * rank].reshape(-1, rank, rank)
+            rhs = cells[:, rank * rank :]
+            solved = _solve(grams, rhs, pdf["n"].to_numpy(dtype=np.float64), reg)
+            yield pd.DataFrame({"id": pdf["id"], "features": list(solved)})
+
+    return run
+
+
+def _merge_split(partials: DataFrame, rank: int, reg: float) -> DataFrame:
+    """Solve split ids from their shards' partial sums, added cell by cell."""
+    cells = partials.select("id", F.posexplode(F.concat("gram", "rhs")).alias("cell", "v"))
+    sums = cells.groupBy("id", "cell").agg(F.sum("v").alias("v"))
+    counts = partials.groupBy("id").agg(F.sum("n").alias("n"))
+    packed = sums.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("cell", "v"))).alias("cells"))
+    return packed.join(counts, "id").mapInPandas(_solve_packed(rank, reg), "id long, features array<float>")
+
+
+def _half_sweep(obs: Observations, vectors: DataFrame, solve_items: bool, settings: FactorSettings) -> DataFrame:
+    src, dst = ("u", "i") if solve_items else ("i", "u")
+    src_split = obs.split_users if solve_items else obs.split_items
+    dst_has_split = obs.has_split_items if solve_items else obs.has_split_users
+    repeated = vectors.join(src_split, "id", "left").select(
+        F.col("id").alias(src),
+        F.explode(F.sequence(F.lit(0), F.coalesce("shards", F.lit(1)) - 1)).alias(f"{src}_shard"),
+        "features",
+    )
+    joined = obs.rows.join(repeated, [src, f"{src}_shard"]).select(
+        F.col(dst).alias("id"), F.col(f"{dst}_shard").alias("shard"), "r", "features"
+    )
+    if dst_has_split:
+        dst_split = (obs.split_items if solve_items else obs.split_users).select(
+            "id", F.lit(True).alias("split")
+        )
+        joined = joined.join(dst_split, "id", "left").withColumn("split", F.coalesce("split", F.lit(False)))
+    else:
+        joined = joined.withColumn("split", F.lit(False))
+    solved = (
+        joined.repartition("id", "shard")
+        .sortWithinPartitions("id", "shard")
+        .mapInPandas(_normal_equations(settings.reg_param), _SOLVED)
+    )
+    spark = obs.rows.sparkSession
+    side = "movie" if solve_items else "user"
+    if not dst_has_split:
+        return save_table(solved.select("id", "features"), fresh_path(spark, f"factor-{side}-vectors"))
+    stored = save_table(solved, fresh_path(spark, f"factor-{side}-sums"))
+    whole = stored.where(F.col("gram").isNull()).select("id", "features")
+    merged = _merge_split(stored.where(F.col("gram").isNotNull()), settings.rank, settings.reg_param)
+    return save_table(whole.unionByName(merged), fresh_path(spark, f"factor-{side}-vectors"))
+
+
+def fit_prepared(obs: Observations, settings: FactorSettings = DEFAULT_SETTINGS) -> FactorModel:
+    """Fit on prepared observations (shared by fits with other ranks or regularisation):
+    Spark ML's block ALS when no id is split, else the sharded sweeps."""
+    if not (obs.has_split_users or obs.has_split_items):
+        return _fit_blocks(obs.rows, settings)
+    spark = obs.rows.sparkSession
+    users = save_table(
+        start_vectors(obs.rows.select(F.col("u").alias("id")).distinct(), settings.rank, settings.seed),
+        fresh_path(spark, "factor-user-vectors"),
+    )
+    items = None
+    for _ in range(settings.max_iter):
+        items = _half_sweep(obs, users, True, settings)
+        users = _half_sweep(obs, items, False, settings)
+    if items is None:
+        raise ValueError("the factor model needs at least one sweep")
+    return FactorModel(users, items, settings.rank)
+
+
+def fit_factors(train: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS, rating: str = RATING) -> FactorModel:
     """Fit the factor model on training rows (each row one observation; repeats count).
 
     ``rating`` may name a residual column to fit signed residuals instead of ratings.
     """
-    pairs = train.select(USER, ITEM, rating)
-    return estimator(sized(settings, pairs), rating).fit(pairs)
+    return fit_prepared(prepare(train, rating, settings), settings)
 
 
-def factor_table(model: ALSModel, train: DataFrame) -> DataFrame:
+def factor_table(model: FactorModel, train: DataFrame) -> DataFrame:
     """Every fitted vector: ``side`` ('user' or 'movie'), ``id``, ``n_train`` (its
     training row count) and ``features`` (float array)."""
     user_counts = train.groupBy(F.col(USER).alias("id")).agg(F.count(F.lit(1)).alias("n_train"))
     item_counts = train.groupBy(F.col(ITEM).alias("id")).agg(F.count(F.lit(1)).alias("n_train"))
-    users = model.userFactors.select(F.col("id").cast("bigint").alias("id"), "features").join(user_counts, "id")
-    items = model.itemFactors.select(F.col("id").cast("bigint").alias("id"), "features").join(item_counts, "id")
+    users = model.user_factors.join(user_counts, "id")
+    items = model.item_factors.join(item_counts, "id")
     return users.select(F.lit("user").alias("side"), "id", "n_train", "features").unionByName(
         items.select(F.lit("movie").alias("side"), "id", "n_train", "features")
     )
 
 
-def score(model: ALSModel, pairs: DataFrame, output: str = "prediction") -> DataFrame:
+def dot(left: str, right: str):
+    """Dot product of two float vectors, as float."""
+    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b.cast("double"))
+    return F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x).cast("float")
+
+
+def score(model: FactorModel, pairs: DataFrame, output: str = "prediction") -> DataFrame:
     """Warm rows of ``pairs`` with the dot product of their user and movie vectors (float,
-    unclipped); rows with an unseen user or movie are dropped. Id columns keep the input's
-    64-bit type (Spark ML narrows them to 32 bits, which it has already checked they fit)."""
-    scored = model.setPredictionCol(output).transform(pairs)
-    return scored.withColumns({USER: F.col(USER).cast("bigint"), ITEM: F.col(ITEM).cast("bigint")})
+    unclipped), in the input's column order; rows with an unseen user or movie are
+    dropped. The vector tables are one row per id, so the joins are many-to-one; a hot
+    movie's rows are split by adaptive skew-join handling or the vectors are broadcast
+    when Spark sees they are small."""
+    users = model.user_factors.select(F.col("id").alias(USER), F.col("features").alias("_user_vec"))
+    items = model.item_factors.select(F.col("id").alias(ITEM), F.col("features").alias("_item_vec"))
+    scored = pairs.join(users, USER).join(items, ITEM)
+    return scored.select(*pairs.columns, dot("_user_vec", "_item_vec").alias(output))
+
+
+def _chunk_top_k(ids: np.ndarray, vectors: np.ndarray, k: int):
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            users = np.stack(pdf["features"].to_numpy()).astype(np.float32)
+            scores = users @ vectors.T
+            keep = min(k, scores.shape[1])
+            kth = np.partition(scores, scores.shape[1] - keep, axis=1)[:, scores.shape[1] - keep]
+            rows, cols = np.nonzero(scores >= kth[:, None])
+            yield pd.DataFrame(
+                {USER: pdf["id"].to_numpy()[rows], ITEM: ids[cols], "score": scores[rows, cols].astype(np.float32)}
+            )
 
+    return run
 
-def recommend(model: ALSModel, k: int = 10) -> DataFrame:
+
+def recommend(model: FactorModel, k: int = 10) -> DataFrame:
     """For every user with a vector, the ``k`` movies of highest score: ``userId, rank,
     movieId, score``. Equal scores order by the smaller movie id.
 
-    Spark ML scores user blocks against movie blocks with matrix products and keeps a
-    bounded top-k per user, so the full user x movie score matrix is never stored.
+    The movie vectors are split into chunks of about ``ITEM_CHUNK`` movies; each chunk is
+    shipped to the tasks, which score their users against it with one matrix product per
+    Arrow batch and keep each user's top ``k`` (with ties at the cut). A user's candidates
+    are then at most ``k`` per chunk, ranked by a window; the full user x movie score
+    matrix is never stored.
     """
-    recs = model.recommendForAllUsers(k)
-    ordered = F.sort_array(
-        F.transform(
-            F.col("recommendations"),
-            lambda r: F.struct((-r["rating"]).alias("neg_score"), r[ITEM].alias(ITEM), r["rating"].alias("score")),
+    spark = model.user_factors.sparkSession
+    n_items = model.item_factors.count()
+    chunks = max(1, -(-n_items // ITEM_CHUNK))
+    tagged = model.item_factors.withColumn("_chunk", F.pmod(F.xxhash64("id"), F.lit(chunks)))
+    candidates = None
+    for chunk in range(chunks):
+        part = tagged.where(F.col("_chunk") == chunk).select("id", "features").toPandas()
+        if part.empty:
+            continue
+        ids = part["id"].to_numpy()
+        vectors = np.stack(part["features"].to_numpy()).astype(np.float32)
+        found = model.user_factors.mapInPandas(
+            _chunk_top_k(ids, vectors, k), f"{USER} long, {ITEM} long, score float"
         )
-    )
-    return recs.select(F.col(USER).cast("bigint").alias(USER), F.posexplode(ordered).alias("pos", "rec")).select(
-        USER,
-        (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("rec")[ITEM].cast("bigint").alias(ITEM),
-        F.col("rec")["score"].alias("score"),
-    )
+        candidates = found if candidates is None else candidates.unionByName(found)
+    if candidates is None:
+        return spark.createDataFrame([], f"{USER} long, rank int, {ITEM} long, score float")
+    order = Window.partitionBy(USER).orderBy(F.col("score").desc(), F.col(ITEM).asc())
+    ranked = candidates.withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("rank") <= k).select(USER, "rank", ITEM, "score")
 
 
 def biased_predictions(

@@ -80,8 +80,8 @@ def test_stream_scores_are_dot_products_of_one_fit(spark, sides):
     train, _ = sides
     scored = stream_jobs.stream_als_scoring(spark, data_dir(FOLDER)).collect()
     model = factors.fit_factors(train)
-    users = {r.id: np.array(r.features) for r in model.userFactors.collect()}
-    items = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
+    users = {r.id: np.array(r.features) for r in model.user_factors.collect()}
+    items = {r.id: np.array(r.features) for r in model.item_factors.collect()}
     con = duck(data_dir(FOLDER))
     warm = con.execute(
         ratings_jobs.HASH_SPLIT_SQL_PREFIX + "SELECT count(DISTINCT event_id) FROM rating_events "

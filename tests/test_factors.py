@@ -59,8 +59,8 @@ def test_user_vectors_solve_their_normal_equations(planted, fitted):
 
 def test_predictions_are_dot_products(planted, fitted):
     _, test = planted
-    users = {r.id: np.array(r.features) for r in fitted.userFactors.collect()}
-    items = {r.id: np.array(r.features) for r in fitted.itemFactors.collect()}
+    users = {r.id: np.array(r.features) for r in fitted.user_factors.collect()}
+    items = {r.id: np.array(r.features) for r in fitted.item_factors.collect()}
     for r in factors.score(fitted, test).limit(200).collect():
         expected = float(users[r.userId] @ items[r.movieId])
         assert abs(r.prediction - expected) <= 1e-5 * max(abs(expected), 1.0)
@@ -76,8 +76,8 @@ def test_factor_table_counts_training_rows(planted, fitted):
 
 def test_recommendations_match_brute_force(fitted):
     recs = factors.recommend(fitted, 10).collect()
-    users = {r.id: np.array(r.features) for r in fitted.userFactors.collect()}
-    items = {r.id: np.array(r.features) for r in fitted.itemFactors.collect()}
+    users = {r.id: np.array(r.features) for r in fitted.user_factors.collect()}
+    items = {r.id: np.array(r.features) for r in fitted.item_factors.collect()}
     ids = sorted(items)
     by_user: dict[int, list] = {}
     for r in recs:
@@ -104,3 +104,68 @@ def test_block_counts_follow_training_rows():
     assert factors.blocks_for(100_000_000) == 10
     assert factors.blocks_for(100_000_001) == 11
     assert factors.blocks_for(50_000_000_000) == 5000
+
+
+# Small shards, so the planted ids are split and the sharded sweeps run.
+SHARDED = factors.FactorSettings(shard_rows=25)
+
+
+@pytest.fixture(scope="module")
+def hot(spark):
+    """Planted ratings plus movie 999, rated ten times by every user: a quarter of all rows."""
+    rows = [
+        (u, i, (12 + 2 * (u % 3 - 1) + 2 * (i % 3 - 1) + (u % 5 - 2) * (i % 5 - 2)) / 4.0)
+        for u in range(120)
+        for i in range(30)
+    ]
+    rows += [(u, 999, 1.0 + (u % 9) / 2.0) for u in range(120) for _ in range(10)]
+    return spark.createDataFrame(rows, "userId long, movieId long, rating double").cache()
+
+
+def test_hot_movie_is_split_over_shards(hot):
+    settings = factors.FactorSettings(shard_rows=100)
+    obs = factors.prepare(hot, settings=settings)
+    assert obs.has_split_items and not obs.has_split_users
+    shards = {r.i: r.n for r in obs.rows.groupBy("i").agg(F.countDistinct("i_shard").alias("n")).collect()}
+    assert shards[999] == 12 and all(n == 2 for i, n in shards.items() if i != 999)
+    assert obs.rows.count() == hot.count()
+
+
+def test_sharded_sweep_solves_movies_from_the_start_vectors(spark, hot):
+    settings = factors.FactorSettings(rank=8, max_iter=1, shard_rows=100)
+    model = factors.fit_factors(hot, settings)
+    start = factors.start_vectors(hot.select(F.col("userId").alias("id")).distinct(), 8, settings.seed)
+    users = {r.id: np.array(r.features, dtype=np.float64) for r in start.collect()}
+    assert all(abs(np.linalg.norm(v) - 1.0) < 1e-6 for v in users.values())
+    items = {r.id: np.array(r.features, dtype=np.float64) for r in model.item_factors.collect()}
+    by_item: dict[int, list] = {}
+    for r in hot.collect():
+        by_item.setdefault(r.movieId, []).append((r.userId, r.rating))
+    assert set(items) == set(by_item)
+    for item, seen in by_item.items():
+        q = np.stack([users[u] for u, _ in seen])
+        r = np.array([x for _, x in seen])
+        expected = np.linalg.solve(q.T @ q + settings.reg_param * len(r) * np.eye(8), q.T @ r)
+        assert np.allclose(items[item], expected, rtol=1e-4, atol=1e-5)
+
+
+def test_sharded_fit_learns_and_solves_user_equations(planted):
+    train, test = planted
+    model = factors.fit_factors(train, SHARDED)
+    assert evaluation.rmse(factors.score(model, test)).first().rmse < 0.1
+    items = {r.id: np.array(r.features, dtype=np.float64) for r in model.item_factors.collect()}
+    users = {r.id: np.array(r.features, dtype=np.float64) for r in model.user_factors.collect()}
+    by_user: dict[int, list] = {}
+    for r in train.collect():
+        by_user.setdefault(r.userId, []).append((r.movieId, r.rating))
+    for user, seen in by_user.items():
+        q = np.stack([items[m] for m, _ in seen])
+        r = np.array([x for _, x in seen])
+        lhs = (q.T @ q + SHARDED.reg_param * len(r) * np.eye(SHARDED.rank)) @ users[user]
+        assert np.linalg.norm(lhs - q.T @ r) <= 1e-4 * max(np.linalg.norm(q.T @ r), 1.0)
+
+
+def test_null_ratings_fail_the_fit(spark):
+    rows = spark.createDataFrame([(1, 1, 3.0), (1, 2, None)], "userId long, movieId long, rating double")
+    with pytest.raises(Exception, match="null id or rating"):
+        factors.fit_factors(rows, factors.FactorSettings(rank=2, max_iter=1))
