@@ -18,11 +18,13 @@ instead, which give every id the same exact solution:
   An id with more than ``shard_rows`` training rows is split into
   ``ceil(n / shard_rows)`` shards by that draw; every other id is one shard. So a movie
   holding a third of all ratings is worked on by thousands of tasks, never one.
-* A half-sweep joins the rows with the other side's vectors on (id, shard); the vector of
-  a split id is repeated once per shard, so the join spreads evenly. The joined rows are
-  clustered by (solved id, shard) and one ``mapInPandas`` pass per partition adds up each
-  group's ``Q'Q``, ``Q'r`` and ``n`` in numpy, carrying a group across Arrow batches, and
-  solves all whole ids of a batch at once. Split ids emit their partial sums instead; a
+* A half-sweep brings each row the other side's vector: by broadcast when that side's
+  vectors are under ``BROADCAST_VECTOR_BYTES`` (checked from their count), after the
+  narrow rows are clustered by (solved id, shard); else by a shuffle join on (id, shard)
+  in which the vector of a split id is repeated once per shard, so the join spreads
+  evenly, with the joined rows clustered afterwards. Then one ``mapInPandas`` pass per
+  partition adds up each group's ``Q'Q``, ``Q'r`` and ``n`` in numpy, carrying a group
+  across Arrow batches, and solves all whole ids of a batch at once. Split ids emit their partial sums instead; a
   native aggregation adds them cell by cell (combined map-side) before they are solved.
 * User vectors start as seeded Gaussian unit vectors computed from the id, so the start
   never depends on partitioning or task order.
@@ -60,6 +62,8 @@ RATINGS_PER_BLOCK = 10_000_000
 CHECKPOINT_EVERY = 2
 # The table of split ids is broadcast up to this many ids (16 bytes each), else shuffled.
 BROADCAST_SPLIT_IDS = 2_000_000
+# A side's vectors are broadcast to the half-sweep solving the other side up to this size.
+BROADCAST_VECTOR_BYTES = 256 * 1024 * 1024
 # Movie vectors scored against all users per pass when recommending.
 ITEM_CHUNK = 20_000
 
@@ -82,8 +86,9 @@ DEFAULT_SETTINGS = FactorSettings()
 
 @dataclass(frozen=True)
 class Observations:
-    """Stored training rows ``u, i, r`` with each row's shard on both sides
-    (``u_shard``, ``i_shard``), and the split ids of each side (``id, shards``)."""
+    """Training rows ``u, i, r`` with each row's shard on both sides (``u_shard``,
+    ``i_shard``) and whether its id is split (``u_split``, ``i_split``, stored only when
+    some id is), and the split ids of each side (``id, shards``)."""
 
     rows: DataFrame
     split_users: DataFrame
@@ -139,12 +144,16 @@ def prepare(train: DataFrame, rating: str = RATING, settings: FactorSettings = D
     for key, split, present in (("u", split_users, any_users), ("i", split_items, any_items)):
         if present:
             shards = split.select(F.col("id").alias(key), F.col("shards").alias("_shards"))
-            rows = rows.join(shards, key, "left").withColumn(
-                f"{key}_shard", F.floor(F.col("draw") * F.coalesce("_shards", F.lit(1))).cast("int")
+            rows = rows.join(shards, key, "left").withColumns(
+                {
+                    f"{key}_shard": F.floor(F.col("draw") * F.coalesce("_shards", F.lit(1))).cast("int"),
+                    f"{key}_split": F.col("_shards").isNotNull(),
+                }
             ).drop("_shards")
         else:
-            rows = rows.withColumn(f"{key}_shard", F.lit(0))
-    stored = save_table(rows.select("u", "i", "r", "u_shard", "i_shard"), fresh_path(spark, "factor-rows"))
+            rows = rows.withColumns({f"{key}_shard": F.lit(0), f"{key}_split": F.lit(False)})
+    columns = ["u", "i", "r", "u_shard", "i_shard", "u_split", "i_split"]
+    stored = save_table(rows.select(*columns), fresh_path(spark, "factor-rows"))
     return Observations(stored, split_users, split_items, any_users, any_items)
 
 
@@ -287,33 +296,39 @@ def _merge_split(partials: DataFrame, rank: int, reg: float) -> DataFrame:
     return packed.join(counts, "id").mapInPandas(_solve_packed(rank, reg), "id long, features array<float>")
 
 
-def _half_sweep(obs: Observations, vectors: DataFrame, solve_items: bool, settings: FactorSettings) -> DataFrame:
+def _half_sweep(
+    obs: Observations, vectors: DataFrame, solve_items: bool, settings: FactorSettings, broadcast_vectors: bool
+) -> DataFrame:
+    """Solve one side from the other side's ``vectors``.
+
+    With ``broadcast_vectors`` (a size-checked table) the narrow rows are clustered by
+    (solved id, shard) first and the vectors joined by broadcast, which keeps the
+    clustering, so only the rows are shuffled. Otherwise rows and vectors meet in a
+    shuffle join on (id, shard), each split id's vector repeated once per shard, and the
+    joined rows are clustered afterwards."""
     src, dst = ("u", "i") if solve_items else ("i", "u")
-    src_split = obs.split_users if solve_items else obs.split_items
-    dst_has_split = obs.has_split_items if solve_items else obs.has_split_users
-    repeated = vectors.join(src_split, "id", "left").select(
-        F.col("id").alias(src),
-        F.explode(F.sequence(F.lit(0), F.coalesce("shards", F.lit(1)) - 1)).alias(f"{src}_shard"),
-        "features",
+    rows = obs.rows.select(
+        F.col(dst).alias("id"), F.col(f"{dst}_shard").alias("shard"), F.col(f"{dst}_split").alias("split"),
+        src, f"{src}_shard", "r",
     )
-    joined = obs.rows.join(repeated, [src, f"{src}_shard"]).select(
-        F.col(dst).alias("id"), F.col(f"{dst}_shard").alias("shard"), "r", "features"
-    )
-    if dst_has_split:
-        dst_split = (obs.split_items if solve_items else obs.split_users).select(
-            "id", F.lit(True).alias("split")
-        )
-        joined = joined.join(dst_split, "id", "left").withColumn("split", F.coalesce("split", F.lit(False)))
+    if broadcast_vectors:
+        clustered = rows.repartition("id", "shard").join(F.broadcast(vectors.withColumnRenamed("id", src)), src)
     else:
-        joined = joined.withColumn("split", F.lit(False))
+        src_split = obs.split_users if solve_items else obs.split_items
+        repeated = vectors.join(src_split, "id", "left").select(
+            F.col("id").alias(src),
+            F.explode(F.sequence(F.lit(0), F.coalesce("shards", F.lit(1)) - 1)).alias(f"{src}_shard"),
+            "features",
+        )
+        clustered = rows.join(repeated, [src, f"{src}_shard"]).repartition("id", "shard")
     solved = (
-        joined.repartition("id", "shard")
+        clustered.select("id", "shard", "split", "r", "features")
         .sortWithinPartitions("id", "shard")
         .mapInPandas(_normal_equations(settings.reg_param), _SOLVED)
     )
     spark = obs.rows.sparkSession
     side = "movie" if solve_items else "user"
-    if not dst_has_split:
+    if not (obs.has_split_items if solve_items else obs.has_split_users):
         return save_table(solved.select("id", "features"), fresh_path(spark, f"factor-{side}-vectors"))
     stored = save_table(solved, fresh_path(spark, f"factor-{side}-sums"))
     whole = stored.where(F.col("gram").isNull()).select("id", "features")
@@ -331,10 +346,15 @@ def fit_prepared(obs: Observations, settings: FactorSettings = DEFAULT_SETTINGS)
         start_vectors(obs.rows.select(F.col("u").alias("id")).distinct(), settings.rank, settings.seed),
         fresh_path(spark, "factor-user-vectors"),
     )
-    items = None
+    vector_bytes = 16 + 4 * settings.rank
+    users_fit = users.count() * vector_bytes <= BROADCAST_VECTOR_BYTES
+    items, items_fit = None, False
     for _ in range(settings.max_iter):
-        items = _half_sweep(obs, users, True, settings)
-        users = _half_sweep(obs, items, False, settings)
+        first = items is None
+        items = _half_sweep(obs, users, True, settings, users_fit)
+        if first:
+            items_fit = items.count() * vector_bytes <= BROADCAST_VECTOR_BYTES
+        users = _half_sweep(obs, items, False, settings, items_fit)
     if items is None:
         raise ValueError("the factor model needs at least one sweep")
     return FactorModel(users, items, settings.rank)

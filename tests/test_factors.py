@@ -131,7 +131,9 @@ def test_hot_movie_is_split_over_shards(hot):
     assert obs.rows.count() == hot.count()
 
 
-def test_sharded_sweep_solves_movies_from_the_start_vectors(spark, hot):
+@pytest.mark.parametrize("broadcast_bytes", [factors.BROADCAST_VECTOR_BYTES, 0])
+def test_sharded_sweep_solves_movies_from_the_start_vectors(spark, hot, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(factors, "BROADCAST_VECTOR_BYTES", broadcast_bytes)
     settings = factors.FactorSettings(rank=8, max_iter=1, shard_rows=100)
     model = factors.fit_factors(hot, settings)
     start = factors.start_vectors(hot.select(F.col("userId").alias("id")).distinct(), 8, settings.seed)
