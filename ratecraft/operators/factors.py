@@ -64,8 +64,10 @@ CHECKPOINT_EVERY = 2
 BROADCAST_SPLIT_IDS = 2_000_000
 # A side's vectors are broadcast to the half-sweep solving the other side up to this size.
 BROADCAST_VECTOR_BYTES = 256 * 1024 * 1024
-# Movie vectors scored against all users per pass when recommending.
+# Movie vectors scored against all users per pass when recommending, and the most
+# user-by-movie scores a task holds at once.
 ITEM_CHUNK = 20_000
+SCORES_PER_SLICE = 4_000_000
 
 _SOLVED = "id long, features array<float>, shard int, n long, gram array<double>, rhs array<double>"
 
@@ -399,18 +401,27 @@ def score(model: FactorModel, pairs: DataFrame, output: str = "prediction") -> D
 
 
 def _chunk_top_k(ids: np.ndarray, vectors: np.ndarray, k: int):
+    """Each user's top ``k`` movies of one chunk, with every tie at the cut. Users are
+    scored in slices of at most ``SCORES_PER_SLICE`` scores, so a task's memory stays
+    bounded whatever the batch and chunk sizes. Products are summed in double and the
+    sum rounded to float, as in ``dot``, so a score does not depend on the slicing."""
+    step = max(1, SCORES_PER_SLICE // max(1, len(ids)))
+    keep = min(k, len(ids))
+
     def run(batches):
         for pdf in batches:
             if pdf.empty:
                 continue
-            users = np.stack(pdf["features"].to_numpy()).astype(np.float32)
-            scores = users @ vectors.T
-            keep = min(k, scores.shape[1])
-            kth = np.partition(scores, scores.shape[1] - keep, axis=1)[:, scores.shape[1] - keep]
-            rows, cols = np.nonzero(scores >= kth[:, None])
-            yield pd.DataFrame(
-                {USER: pdf["id"].to_numpy()[rows], ITEM: ids[cols], "score": scores[rows, cols].astype(np.float32)}
-            )
+            user_ids = pdf["id"].to_numpy()
+            users = np.stack(pdf["features"].to_numpy()).astype(np.float64)
+            for lo in range(0, len(users), step):
+                scores = (users[lo : lo + step] @ vectors.T).astype(np.float32)
+                cut = scores.shape[1] - keep
+                kth = np.partition(scores, cut, axis=1)[:, cut]
+                rows, cols = np.nonzero(scores >= kth[:, None])
+                yield pd.DataFrame(
+                    {USER: user_ids[lo + rows], ITEM: ids[cols], "score": scores[rows, cols]}
+                )
 
     return run
 
@@ -435,7 +446,7 @@ def recommend(model: FactorModel, k: int = 10) -> DataFrame:
         if part.empty:
             continue
         ids = part["id"].to_numpy()
-        vectors = np.stack(part["features"].to_numpy()).astype(np.float32)
+        vectors = np.stack(part["features"].to_numpy()).astype(np.float64)
         found = model.user_factors.mapInPandas(
             _chunk_top_k(ids, vectors, k), f"{USER} long, {ITEM} long, score float"
         )

@@ -171,3 +171,19 @@ def test_null_ratings_fail_the_fit(spark):
     rows = spark.createDataFrame([(1, 1, 3.0), (1, 2, None)], "userId long, movieId long, rating double")
     with pytest.raises(Exception, match="null id or rating"):
         factors.fit_factors(rows, factors.FactorSettings(rank=2, max_iter=1))
+
+
+def test_recommendations_do_not_depend_on_slice_or_chunk_size(fitted, monkeypatch):
+    whole = {(r.userId, r.rank, r.movieId, r.score) for r in factors.recommend(fitted, 10).collect()}
+    monkeypatch.setattr(factors, "SCORES_PER_SLICE", 200)
+    monkeypatch.setattr(factors, "ITEM_CHUNK", 25)
+    sliced = {(r.userId, r.rank, r.movieId, r.score) for r in factors.recommend(fitted, 10).collect()}
+    assert sliced == whole
+
+
+def test_recommended_scores_equal_pair_scores(fitted):
+    recs = factors.recommend(fitted, 5)
+    scored = factors.score(fitted, recs.select("userId", "movieId"), output="again")
+    joined = recs.join(scored, ["userId", "movieId"]).collect()
+    assert len(joined) == recs.count()
+    assert all(r.score == r.again for r in joined)
