@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.llm import benchmark_leaks, kd_search, main_text, personal_data, quality, source_mixing
+from ratecraft.llm import benchmark_leaks, kd_search, main_text, near_duplicates, personal_data, quality, source_mixing
 from ratecraft.sources.tables import read_table
 
 #: Documents whose quality score is below this are rejected.
@@ -77,3 +77,9 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     counts = [count(kind) for kind in personal_data.FIXED]
     return found.select("doc_id", *counts, F.sha2(listed(fixed), 256).alias("base_sha256"), listed(spans).alias("spans"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document, named by its smallest document id."""
+    documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    return near_duplicates.near_duplicate_classes(documents).select("doc_id", "class_id")
