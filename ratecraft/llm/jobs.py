@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.llm import benchmark_leaks, kd_search, main_text, near_duplicates, personal_data, quality, source_mixing
+from ratecraft.llm import benchmark_leaks, kd_search, main_text, near_duplicates, personal_data, quality, repeated_passages, source_mixing
 from ratecraft.sources.tables import read_table
 
 #: Documents whose quality score is below this are rejected.
@@ -17,11 +17,15 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % 5 == 0
 
 
+def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality labels that the classifier may learn from."""
+    return read_table(spark, data_dir, "labels", ["doc_id", "quality"]).where(~held_out())
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, from a classifier fitted on the training labels."""
     documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
-    labels = read_table(spark, data_dir, "labels", ["doc_id", "quality"]).where(~held_out())
-    weights = quality.fit_quality(documents, labels)
+    weights = quality.fit_quality(documents, quality_labels(spark, data_dir))
     scored = quality.score_quality(documents, weights, "score")
     return scored.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= QUALITY_CUT).cast("int").alias("predicted")
@@ -36,14 +40,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Benchmark items found in documents, one row per document and item."""
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items, their last sentence taken as the answer."""
     question, answer = benchmark_leaks.question_and_answer(F.col("text"))
-    items = read_table(spark, data_dir, "benchmark", ["item_id", "text"]).select(
+    return read_table(spark, data_dir, "benchmark", ["item_id", "text"]).select(
         "item_id", question.alias("question"), answer.alias("answer")
     )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents, one row per document and item."""
     documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
-    return benchmark_leaks.find_leaks(documents, items).select("doc_id", F.inline("leaks"))
+    return benchmark_leaks.find_leaks(documents, benchmark_items(spark, data_dir)).select("doc_id", F.inline("leaks"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +91,10 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document, named by its smallest document id."""
     documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     return near_duplicates.near_duplicate_classes(documents).select("doc_id", "class_id")
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the 400-byte passages that occur elsewhere."""
+    documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    left = repeated_passages.remove_repeated_passages(documents)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
