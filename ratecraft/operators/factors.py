@@ -6,22 +6,17 @@ solves each movie vector, then each user vector, from
 id's ``n`` training rows (repeats included) and ``r`` holds their ratings. The seed fixes
 the random start.
 
-A fit first counts the training rows of every user and movie (map-side combined
-aggregations). When no id has more than ``shard_rows`` rows, Spark ML's block ALS runs:
-it shards users and movies into blocks that grow in number with the data (``blocks_for``)
-and exchanges factor blocks between them, and each block task's work is bounded by its
-block. An id above that bound would pin its block's task to all of its rows in every
-sweep, so then the fit runs as sharded sweeps of Spark joins, shuffles and aggregations
-instead, which give every id the same exact solution:
+Every fit runs the same sweeps of Spark joins, shuffles and aggregations, whatever the size
+of the data:
 
 * The training rows are written once to the shared folder, each with a stored random draw.
   An id with more than ``shard_rows`` training rows is split into
   ``ceil(n / shard_rows)`` shards by that draw; every other id is one shard. So a movie
   holding a third of all ratings is worked on by thousands of tasks, never one.
-* A half-sweep brings each row the other side's vector: by broadcast when that side's
-  vectors are under ``BROADCAST_VECTOR_BYTES`` (checked from their count), after the
-  narrow rows are clustered by (solved id, shard); else by a shuffle join on (id, shard)
-  in which the vector of a split id is repeated once per shard, so the join spreads
+* A half-sweep brings each row the other side's vector: looked up in a broadcast matrix when
+  that side's vectors are under ``BROADCAST_VECTOR_BYTES`` (checked from their count), so
+  only the narrow rows are clustered by (solved id, shard); else by a shuffle join on (id,
+  shard) in which the vector of a split id is repeated once per shard, so the join spreads
   evenly, with the joined rows clustered afterwards. Then one ``mapInPandas`` pass per
   partition adds up each group's ``Q'Q``, ``Q'r`` and ``n`` in numpy, carrying a group
   across Arrow batches, and solves all whole ids of a batch at once. Split ids emit their partial sums instead; a
@@ -29,12 +24,10 @@ instead, which give every id the same exact solution:
 * User vectors start as seeded Gaussian unit vectors computed from the id, so the start
   never depends on partitioning or task order.
 * Each half-sweep's vectors are written to the shared folder and read back, which cuts the
-  lineage: a lost executor costs at most the half-sweep in flight. (Spark ML's path
-  checkpoints its factor blocks every ``CHECKPOINT_EVERY`` sweeps.)
+  lineage: a lost executor costs at most the half-sweep in flight.
 
-Either way the model is two tables of ``id, features``, scored and ranked by the same
-joins and passes below. Ratings and ids must be non-null (the fit fails otherwise); Spark
-ML's path also needs ids below 2^31 and raises otherwise.
+The model is two tables of ``id, features``. Ratings and ids must be non-null (the fit fails
+otherwise); ids may be any 64-bit integers.
 """
 
 from __future__ import annotations
@@ -44,7 +37,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,16 +46,10 @@ from ratecraft.workspace import fresh_path, save_table
 
 # Most training rows whose normal equations one task accumulates for a single id.
 SHARD_ROWS = 200_000
-# Spark ML blocks: at least 10, one more per this many training rows.
-MIN_BLOCKS = 10
-RATINGS_PER_BLOCK = 10_000_000
-# Spark ML sweeps between checkpoints of its factor blocks (to spark.checkpoint.dir), so a
-# lost executor costs at most this many sweeps of recomputation.
-CHECKPOINT_EVERY = 2
 # The table of split ids is broadcast up to this many ids (16 bytes each), else shuffled.
 BROADCAST_SPLIT_IDS = 2_000_000
 # A side's vectors are broadcast to the half-sweep solving the other side up to this size.
-BROADCAST_VECTOR_BYTES = 256 * 1024 * 1024
+BROADCAST_VECTOR_BYTES = 128 * 1024 * 1024
 # Movie vectors scored against all users per pass when recommending, and the most
 # user-by-movie scores a task holds at once.
 ITEM_CHUNK = 20_000
@@ -89,8 +75,7 @@ DEFAULT_SETTINGS = FactorSettings()
 @dataclass(frozen=True)
 class Observations:
     """Training rows ``u, i, r`` with each row's shard on both sides (``u_shard``,
-    ``i_shard``) and whether its id is split (``u_split``, ``i_split``, stored only when
-    some id is), and the split ids of each side (``id, shards``)."""
+    ``i_shard``) and whether its id is split (``u_split``, ``i_split``), and the split ids of each side (``id, shards``)."""
 
     rows: DataFrame
     split_users: DataFrame
@@ -108,12 +93,6 @@ class FactorModel:
     rank: int
 
 
-def blocks_for(n_ratings: int) -> int:
-    """Spark ML blocks for ``n_ratings`` training rows: 10, plus one per 10 million rows
-    beyond. They follow the data, never the cluster, since block counts change the fit."""
-    return max(MIN_BLOCKS, -(-n_ratings // RATINGS_PER_BLOCK))
-
-
 def _split_ids(pairs: DataFrame, key: str, shard_rows: int) -> tuple[DataFrame, bool]:
     counts = pairs.groupBy(F.col(key).alias("id")).agg(F.count(F.lit(1)).alias("n"))
     split = counts.where(F.col("n") > shard_rows).select(
@@ -126,9 +105,12 @@ def _split_ids(pairs: DataFrame, key: str, shard_rows: int) -> tuple[DataFrame,
 
 def prepare(train: DataFrame, rating: str = RATING, settings: FactorSettings = DEFAULT_SETTINGS) -> Observations:
     """Training rows ``u, i, r`` and the ids with more than ``settings.shard_rows`` rows;
-    ``rating`` may name a residual column. When some id is split, the rows are stored with
-    their shards (from a stored random draw per row, so they never change on recompute)."""
+    ``rating`` may name a residual column. The rows are stored once, with their shards (from a stored random draw per row, so they never change on recompute)."""
     spark = train.sparkSession
+
+    def stored(df: DataFrame) -> DataFrame:
+        return save_table(df, fresh_path(spark, "factor-rows"))
+
     bad = F.col(USER).isNull() | F.col(ITEM).isNull() | F.col(rating).isNull()
     pairs = train.select(
         F.col(USER).cast("bigint").alias("u"),
@@ -137,12 +119,10 @@ def prepare(train: DataFrame, rating: str = RATING, settings: FactorSettings = D
         .otherwise(F.col(rating).cast("double"))
         .alias("r"),
     )
+    pairs = stored(pairs.withColumn("draw", F.rand(settings.seed)))
     split_users, any_users = _split_ids(pairs, "u", settings.shard_rows)
     split_items, any_items = _split_ids(pairs, "i", settings.shard_rows)
-    if not (any_users or any_items):
-        rows = pairs.select("u", "i", "r", F.lit(0).alias("u_shard"), F.lit(0).alias("i_shard"))
-        return Observations(rows, split_users, split_items, False, False)
-    rows = pairs.withColumn("draw", F.rand(settings.seed))
+    rows = pairs
     for key, split, present in (("u", split_users, any_users), ("i", split_items, any_items)):
         if present:
             shards = split.select(F.col("id").alias(key), F.col("shards").alias("_shards"))
@@ -155,30 +135,8 @@ def prepare(train: DataFrame, rating: str = RATING, settings: FactorSettings = D
         else:
             rows = rows.withColumns({f"{key}_shard": F.lit(0), f"{key}_split": F.lit(False)})
     columns = ["u", "i", "r", "u_shard", "i_shard", "u_split", "i_split"]
-    stored = save_table(rows.select(*columns), fresh_path(spark, "factor-rows"))
-    return Observations(stored, split_users, split_items, any_users, any_items)
-
-
-def _fit_blocks(rows: DataFrame, settings: FactorSettings) -> FactorModel:
-    """Spark ML's block ALS, for rows where no id has more than ``shard_rows`` ratings."""
-    blocks = blocks_for(rows.count())
-    als = ALS(
-        rank=settings.rank,
-        maxIter=settings.max_iter,
-        regParam=settings.reg_param,
-        seed=settings.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        implicitPrefs=False,
-        nonnegative=False,
-        userCol="u",
-        itemCol="i",
-        ratingCol="r",
-        checkpointInterval=CHECKPOINT_EVERY,
-    )
-    model = als.fit(rows.select("u", "i", "r"))
-    vectors = [f.select(F.col("id").cast("bigint").alias("id"), "features") for f in (model.userFactors, model.itemFactors)]
-    return FactorModel(vectors[0], vectors[1], settings.rank)
+    rows = stored(rows.select(*columns)) if any_users or any_items else rows.select(*columns)
+    return Observations(rows, split_users, split_items, any_users, any_items)
 
 
 def start_vectors(ids: DataFrame, rank: int, seed: int) -> DataFrame:
@@ -238,9 +196,19 @@ def _emit(groups: list, reg: float) -> pd.DataFrame:
     return pd.concat(frames, ignore_index=True)
 
 
-def _normal_equations(reg: float):
+def _matrix(vectors: DataFrame, rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted ids and their vectors, for a table whose size was checked."""
+    table = vectors.select("id", "features").toArrow()
+    ids = table["id"].to_numpy()
+    order = np.argsort(ids)
+    features = table["features"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, rank)
+    return ids[order], features[order]
+
+
+def _normal_equations(reg: float, known=None):
     """Per-partition pass over rows clustered by ``(id, shard)``: the sums of each group,
-    solved for whole ids and kept as partial sums for split ones."""
+    solved for whole ids and kept as partial sums for split ones. The other side's vectors
+    are in the rows' ``features``, or looked up by ``other`` in the broadcast ``known``."""
 
     def run(batches):
         carry = None
@@ -250,7 +218,11 @@ def _normal_equations(reg: float):
             ids = pdf["id"].to_numpy()
             shards = pdf["shard"].to_numpy()
             split = pdf["split"].to_numpy()
-            q = np.stack(pdf["features"].to_numpy()).astype(np.float64)
+            if known is None:
+                q = np.stack(pdf["features"].to_numpy()).astype(np.float64)
+            else:
+                known_ids, vectors = known.value
+                q = vectors[np.searchsorted(known_ids, pdf["other"].to_numpy())].astype(np.float64)
             r = pdf["r"].to_numpy(dtype=np.float64)
             starts = np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]) | (shards[1:] != shards[:-1])])
             ends = np.r_[starts[1:], len(ids)]
@@ -303,9 +275,8 @@ def _half_sweep(
 ) -> DataFrame:
     """Solve one side from the other side's ``vectors``.
 
-    With ``broadcast_vectors`` (a size-checked table) the narrow rows are clustered by
-    (solved id, shard) first and the vectors joined by broadcast, which keeps the
-    clustering, so only the rows are shuffled. Otherwise rows and vectors meet in a
+    With ``broadcast_vectors`` (a size-checked table) only the narrow rows are clustered by
+    (solved id, shard), and each task looks the vectors up. Otherwise rows and vectors meet in a
     shuffle join on (id, shard), each split id's vector repeated once per shard, and the
     joined rows are clustered afterwards."""
     src, dst = ("u", "i") if solve_items else ("i", "u")
@@ -313,8 +284,11 @@ def _half_sweep(
         F.col(dst).alias("id"), F.col(f"{dst}_shard").alias("shard"), F.col(f"{dst}_split").alias("split"),
         src, f"{src}_shard", "r",
     )
+    spark = obs.rows.sparkSession
+    known = None
     if broadcast_vectors:
-        clustered = rows.repartition("id", "shard").join(F.broadcast(vectors.withColumnRenamed("id", src)), src)
+        known = spark.sparkContext.broadcast(_matrix(vectors, settings.rank))
+        clustered = rows.repartition("id", "shard").withColumnRenamed(src, "other")
     else:
         src_split = obs.split_users if solve_items else obs.split_items
         repeated = vectors.join(src_split, "id", "left").select(
@@ -324,11 +298,10 @@ def _half_sweep(
         )
         clustered = rows.join(repeated, [src, f"{src}_shard"]).repartition("id", "shard")
     solved = (
-        clustered.select("id", "shard", "split", "r", "features")
+        clustered.select("id", "shard", "split", "r", "features" if known is None else "other")
         .sortWithinPartitions("id", "shard")
-        .mapInPandas(_normal_equations(settings.reg_param), _SOLVED)
+        .mapInPandas(_normal_equations(settings.reg_param, known), _SOLVED)
     )
-    spark = obs.rows.sparkSession
     side = "movie" if solve_items else "user"
     if not (obs.has_split_items if solve_items else obs.has_split_users):
         return save_table(solved.select("id", "features"), fresh_path(spark, f"factor-{side}-vectors"))
@@ -339,10 +312,7 @@ def _half_sweep(
 
 
 def fit_prepared(obs: Observations, settings: FactorSettings = DEFAULT_SETTINGS) -> FactorModel:
-    """Fit on prepared observations (shared by fits with other ranks or regularisation):
-    Spark ML's block ALS when no id is split, else the sharded sweeps."""
-    if not (obs.has_split_users or obs.has_split_items):
-        return _fit_blocks(obs.rows, settings)
+    """Fit on prepared observations (shared by fits with other ranks or regularisation)."""
     spark = obs.rows.sparkSession
     users = save_table(
         start_vectors(obs.rows.select(F.col("u").alias("id")).distinct(), settings.rank, settings.seed),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratecraft.functions.splitting import row_draw
 from ratecraft.schema import ITEM, RATING, USER
 
 
@@ -58,8 +59,9 @@ def heavy_movies(ratings: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 def sampled_mean(ratings: DataFrame, fraction: float = 0.01, seed: int = 123) -> DataFrame:
     """One row: ``n_sampled`` and ``mean_estimate`` from a seeded Bernoulli sample in
-    which each row enters independently with probability ``fraction``."""
-    return ratings.sample(withReplacement=False, fraction=fraction, seed=seed).agg(
+    which each row enters independently with probability ``fraction``. ``ratings`` must be
+    read from files; the same stored table and seed give the same sample."""
+    return ratings.where(row_draw(seed) < F.lit(fraction)).agg(
         F.count(F.lit(1)).alias("n_sampled"), F.avg(RATING).alias("mean_estimate")
     )
 

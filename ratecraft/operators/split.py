@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.functions.splitting import DEFAULT_SEED, DEFAULT_TRAIN_FRACTION, is_train
+from ratecraft.functions.splitting import DEFAULT_SEED, DEFAULT_TRAIN_FRACTION, is_train, row_draw
 
 TRAIN = "train"
 TEST = "test"
@@ -34,9 +34,8 @@ def hash_split(
 def label_random_split(ratings: DataFrame, seed: int = DEFAULT_SEED, train_fraction: float = DEFAULT_TRAIN_FRACTION) -> DataFrame:
     """Add ``split`` by an independent seeded draw per row ('train' with ``train_fraction``).
 
-    Unlike ``DataFrame.randomSplit`` this needs no per-partition sort and evaluates the
-    input once. ``rand(seed)`` is seeded per partition, so the labels repeat exactly when
-    the same stored input is read with the same seed.
+    ``ratings`` must be read from files: a row's draw depends on the seed and its place in
+    them, so the same stored table and seed give the same labels on any cluster.
     """
-    label = F.when(F.rand(seed) < F.lit(train_fraction), F.lit(TRAIN)).otherwise(F.lit(TEST))
+    label = F.when(row_draw(seed) < F.lit(train_fraction), F.lit(TRAIN)).otherwise(F.lit(TEST))
     return ratings.withColumn("split", label)

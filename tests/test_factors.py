@@ -99,14 +99,21 @@ def test_cold_rows_are_not_scored(spark, fitted):
     assert [(r.userId, r.movieId) for r in factors.score(fitted, pairs).collect()] == [(0, 0)]
 
 
-def test_block_counts_follow_training_rows():
-    assert factors.blocks_for(0) == 10
-    assert factors.blocks_for(100_000_000) == 10
-    assert factors.blocks_for(100_000_001) == 11
-    assert factors.blocks_for(50_000_000_000) == 5000
-
-
-# Small shards, so the planted ids are split and the sharded sweeps run.
+def test_ids_beyond_32_bits_fit_like_small_ones(spark):
+    """The fit treats ids as names: shifting them changes only the random start."""
+    rows = [(u, i, float((u * i) % 5 + 1)) for u in range(12) for i in range(8)]
+    shift = 3_000_000_000
+    large = spark.createDataFrame([(u + shift, i + shift, r) for u, i, r in rows], "userId long, movieId long, rating double")
+    settings = factors.FactorSettings(rank=3, max_iter=2)
+    model = factors.fit_factors(large, settings)
+    assert {r.id for r in model.user_factors.collect()} == {u + shift for u in range(12)}
+    split = factors.fit_factors(large, factors.FactorSettings(rank=3, max_iter=2, shard_rows=5))
+    vectors = {r.id: r.features for r in model.item_factors.collect()}
+    for row in split.item_factors.collect():
+        assert row.features == pytest.approx(vectors[row.id], rel=1e-3, abs=1e-3)
+
+
+# Small shards, so the planted ids are split over several groups.
 SHARDED = factors.FactorSettings(shard_rows=25)
 
 

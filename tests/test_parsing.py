@@ -90,6 +90,10 @@ UPLOAD_CASES = [
     ("1::2a::3", "bad_movie_id"),
     ("1::2::", "bad_rating"),
     ("1::2::four", "bad_rating"),
+    ("1\r::2::3", "bad_user_id"),
+    ("1::2\n::3", "bad_movie_id"),
+    ("1::2::3\r", "bad_rating"),
+    ("1::2::nan\n", "bad_rating"),
     ("1::2::3.7", None),
     ("1::2::" + "9" * 20, None),
     ("00001::+2::  7  ::123::" + "x" * 500, None),

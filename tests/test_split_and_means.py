@@ -12,6 +12,7 @@ from support import data_dir
 from ratecraft.functions.splitting import split_bucket, train_threshold
 from ratecraft.operators import baseline, coldstart, evaluation, split
 from ratecraft.operators.means import MeanModel
+from ratecraft.workspace import fresh_path
 from ratecraft.sources.tables import read_movie_ratings
 
 # Hand-checkable training matrix: (user, movie, rating, user_mean, item_mean, residual);
@@ -67,6 +68,17 @@ def test_hash_split_sides_are_disjoint_and_complete(spark):
     assert train.unionAll(test).exceptAll(ratings).count() == 0
 
 
+def test_random_draws_do_not_depend_on_partitions(spark):
+    path = fresh_path(spark, "test_draws")
+    spark.range(4000).selectExpr("id AS userId", "id AS movieId", "3.0D AS rating").repartition(4).write.parquet(path)
+    labels = []
+    for size in ("1k", "128m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        labels.append(sorted(map(tuple, split.label_random_split(spark.read.parquet(path), 123).collect())))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert labels[0] == labels[1]
+
+
 def test_random_split_is_repeatable_and_near_share(spark):
     ratings = read_movie_ratings(spark, data_dir("sf0.01"))
     first = split.label_random_split(ratings, 123).collect()
