@@ -34,7 +34,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, by source weight."""
-    mixed = source_mixing.mix_sources(read_table(spark, data_dir, "documents", ["doc_id", "text", "source"]))
+    documents = read_table(spark, data_dir, "documents", ["doc_id", "text", "source"])
+    mixed = source_mixing.mix_sources(documents, keep=["doc_id"])
     return mixed.select(
         "document.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )

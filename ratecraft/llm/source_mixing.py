@@ -52,10 +52,12 @@ def mix_sources(
     share: float = 1.5,
     most: float = 2.0,
     seed: int = 17,
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """Decide how often the mix repeats each document.
 
-    Returns the rows of ``documents`` with their columns in the struct ``document``, and
+    Returns the rows of ``documents`` with their columns (or those named in ``keep``, so that
+    texts need not be shuffled) in the struct ``document``, and
     ``size`` (words), ``source_size``, ``target`` (words wanted from the source) and
     ``copies`` (0 up to ``most``, rounded up).
 
@@ -72,7 +74,7 @@ def mix_sources(
     """
     text_hash = F.xxhash64("text")
     rows = documents.select(
-        F.struct("*").alias("document"),
+        F.struct(*(keep or ["*"])).alias("document"),
         F.col("source").alias("source"),
         F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("source_key"),
         word_count(F.col("text")).alias("size"),
