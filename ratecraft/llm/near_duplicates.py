@@ -99,24 +99,30 @@ class WeightedSampler:
 
     def __init__(self, samples: int, seed: int):
         rng = np.random.default_rng(seed)
-        r, c, beta = rng.gamma(2, 1, 1 << self.TABLE_BITS), rng.gamma(2, 1, 1 << self.TABLE_BITS), rng.random(1 << self.TABLE_BITS)
-        self.r, self.inverse, self.beta, self.log_c = (x.astype(np.float32) for x in (r, 1 / r, beta, np.log(c)))
-        self.factors = rng.integers(0, 1 << 62, samples, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        size = 1 << self.TABLE_BITS
+        r, c, beta = rng.gamma(2, 1, size), rng.gamma(2, 1, size), rng.random(size)
+        # ln a = ln c - r * (t - beta + 1); 64 more keeps it positive for any count of words.
+        self.r, self.inverse, self.beta, self.rest = (
+            x.astype(np.float32) for x in (r, 1 / r, beta, np.log(c) + r * (beta - 1) + 64)
+        )
+        self.factors = rng.integers(0, 1 << 31, samples, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
     def samples(self, shingle: np.ndarray, weight: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """One 32-bit sample for each set (row) and factor (column). ``starts`` has the place
         where each set begins; no set is empty."""
         log_weight, low = np.log(weight).astype(np.float32), shingle.astype(np.uint32)
         out = np.empty((len(starts), len(self.factors)), np.uint32)
+        order = np.empty((len(low), 2), np.uint32)  # low half: owner; high half: ln a
         for k, factor in enumerate(self.factors):
-            at = ((shingle * factor) >> np.uint64(64 - self.TABLE_BITS)).astype(np.int32)
-            beta = self.beta[at]
-            t = np.floor(log_weight * self.inverse[at] + beta)
-            log_a = self.log_c[at] - self.r[at] * (t - beta + np.float32(1))
+            at = ((low * factor) >> np.uint32(32 - self.TABLE_BITS)).astype(np.intp)
+            t = log_weight * self.inverse[at]
+            t += self.beta[at]
+            np.floor(t, out=t)
+            np.bitwise_xor(low, t.view(np.uint32), out=order[:, 0])
+            t *= self.r[at]
             # Positive floats order like their bits, so one minimum finds the value and its owner.
-            order = np.maximum(log_a + np.float32(512), np.float32(0)).view(np.uint32).astype(np.uint64) << np.uint64(32)
-            owner = low ^ (t.astype(np.int32).astype(np.uint32) * np.uint32(0x9E3779B1))
-            out[:, k] = np.minimum.reduceat(order | owner, starts).astype(np.uint32)
+            order[:, 1] = np.subtract(self.rest[at], t, out=t).view(np.uint32)
+            out[:, k] = np.minimum.reduceat(order.view("<u8").ravel(), starts).astype(np.uint32)
         return out
 
 
@@ -128,7 +134,7 @@ def band_hashes(documents: DataFrame, weights: np.ndarray, settings: NearDuplica
         sampler, idf = WeightedSampler(settings.bands * settings.rows, settings.seed), shared.value
         for batch in batches:
             keys, texts = batch["node"].tolist(), batch["text"].tolist()
-            for a, z in text_slices(texts):
+            for a, z in text_slices(texts, 1 << 17):
                 sets = list(shingles(texts[a:z], settings.shingle_words))
                 shingle, count = np.concatenate([s for s, _ in sets]), np.concatenate([c for _, c in sets])
                 starts = np.cumsum([0] + [len(s) for s, _ in sets[:-1]])
@@ -176,7 +182,8 @@ def candidate_pairs(signed: DataFrame, settings: NearDuplicateSettings) -> DataF
 def verified_pairs(documents: DataFrame, pairs: DataFrame, weights: np.ndarray, settings: NearDuplicateSettings) -> DataFrame:
     """The pairs whose whole texts have the weighted Jaccard similarity asked for."""
     shared = documents.sparkSession.sparkContext.broadcast(weights)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    # The wanted texts grow with the documents, so they are never broadcast.
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().hint("merge")
     texts = documents.select(text_key().alias("node"), "text").join(wanted, "node").groupBy("node").agg(F.first("text").alias("text"))
     texts = save_table(texts, fresh_path(documents.sparkSession, "near_duplicates"))
 
