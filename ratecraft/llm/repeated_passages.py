@@ -13,7 +13,7 @@ from hashlib import md5
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.llm.suffix_grouping import suffix_array
@@ -24,22 +24,22 @@ LENGTH = 400
 GRAM = 32
 #: Stretches scanned at a time; keeps the arrays of a step in the processor's cache.
 STEP = 1 << 15
+#: Bytes of the digests that identify texts and regions.
+KEY_BYTES = 12
 #: Bytes that one symbol of the suffix array stands for, and symbols that lie whole in any
 #: stretch wherever it starts.
 BLOCK = 8
 WHOLE = LENGTH // BLOCK - 1
 #: Symbols sorted at a time, if no group is larger.
-BATCH = 20_000
+BATCH = 10_000
 #: Anchors with more different surroundings are split by longer common content.
-HOT = 400
+HOT = 4_000
 PIECE = 46
 
 _POWER = np.cumprod(np.r_[np.uint64(1), np.full(STEP + LENGTH, 0x9E3779B97F4A7C15, np.uint64)])
 _INVERSE = np.cumprod(np.r_[np.uint64(1), np.full(STEP + LENGTH, pow(0x9E3779B97F4A7C15, -1, 1 << 64), np.uint64)])
 _PLACE = np.uint64((1 << 17) - 1)
 
-REGION = "struct<anchor:long,content:binary,start:long,length:int,offset:int>"
-
 
 def regions(raw: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
     """Runs of stretches with the same anchor: the anchor's hash, the first stretch, the
@@ -62,6 +62,12 @@ def regions(raw: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
             yield int(grams[anchor[a]].view(np.int64)), base + a, z - a + LENGTH - 1, int(anchor[a]) - a
 
 
+def text_key() -> Column:
+    """Identifies a text; empty for a null one. It is never null, so joins need no extra
+    filter that would compute the digest again."""
+    return F.coalesce(F.substring(F.unhex(F.md5("text")), 1, KEY_BYTES), F.lit(b""))
+
+
 def _bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
@@ -70,20 +76,22 @@ def describe_texts(documents: DataFrame) -> DataFrame:
     """``(node, texts, regions)`` for each distinct text that is long enough."""
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
+            columns: dict[str, list] = {name: [] for name in ("anchor", "content", "start", "length", "offset")}
             for text in batch["text"]:
                 data = _bytes(text)
-                found.append(
-                    [
-                        {"anchor": f, "content": md5(data[s : s + n]).digest(), "start": s, "length": n, "offset": o}
-                        for f, s, n, o in regions(np.frombuffer(data, np.uint8))
-                    ]
-                )
-            yield pd.DataFrame({"node": batch["node"], "regions": found})
+                anchor, start, length, offset = np.array(list(regions(np.frombuffer(data, np.uint8)))).T
+                columns["anchor"].append(anchor)
+                columns["content"].append([md5(data[s : s + n]).digest()[:KEY_BYTES] for s, n in zip(start.tolist(), length.tolist())])
+                columns["start"].append(start)
+                columns["length"].append(length.astype(np.int32))
+                columns["offset"].append(offset.astype(np.int32))
+            yield pd.DataFrame({"node": batch["node"], **columns})
 
-    texts = documents.select(F.unhex(F.md5("text")).alias("node"), "text").where(F.octet_length("text") >= LENGTH)
-    described = texts.mapInPandas(describe, f"node binary, regions array<{REGION}>")
-    return described.groupBy("node").agg(F.count("*").alias("texts"), F.first("regions").alias("regions"))
+    texts = documents.select(text_key().alias("node"), "text").where(F.octet_length("text") >= LENGTH)
+    shape = "anchor array<long>, content array<binary>, start array<long>, length array<int>, offset array<int>"
+    described = texts.mapInPandas(describe, f"node binary, {shape}")
+    zipped = F.arrays_zip("anchor", "content", "start", "length", "offset")
+    return described.groupBy("node").agg(F.count("*").alias("texts"), F.first(zipped).alias("regions"))
 
 
 def cut_regions(documents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -111,7 +119,7 @@ def cut_regions(documents: DataFrame, wanted: DataFrame) -> DataFrame:
                         rows.append((key, node, start + a, (offset - a) % BLOCK, r["single"], data[start + a : start + z + LENGTH]))
             yield pd.DataFrame(rows, columns=["anchor", "node", "start", "offset", "single", "body"])
 
-    texts = documents.select(F.unhex(F.md5("text")).alias("node"), "text")
+    texts = documents.select(text_key().alias("node"), "text")
     joined = texts.join(wanted, "node").groupBy("node").agg(F.first("text").alias("text"), F.first("wanted").alias("wanted"))
     return joined.mapInPandas(cut, "anchor long, node binary, start long, offset int, single boolean, body binary")
 
@@ -260,5 +268,5 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["kept_bytes", "n_bytes", "n_removed", "n_spans"])
 
     ranges = repeated_ranges(documents).select(F.col("node").alias("_node"), F.col("ranges").alias("_ranges"))
-    joined = documents.select(*columns).withColumn("_key", F.unhex(F.md5("text"))).join(ranges, F.col("_key") == F.col("_node"), "left")
+    joined = documents.select(*columns).withColumn("_key", text_key()).join(ranges, F.col("_key") == F.col("_node"), "left")
     return joined.withColumn("_result", remove("text", "_ranges")).select(*columns, "_result.*")
