@@ -119,7 +119,7 @@ def cut_regions(documents: DataFrame, wanted: DataFrame) -> DataFrame:
                         rows.append((key, node, start + a, (offset - a) % BLOCK, r["single"], data[start + a : start + z + LENGTH]))
             yield pd.DataFrame(rows, columns=["anchor", "node", "start", "offset", "single", "body"])
 
-    texts = documents.select(text_key().alias("node"), "text")
+    texts = documents.select(text_key().alias("node"), "text").where(F.octet_length("text") >= LENGTH)
     joined = texts.join(wanted, "node").groupBy("node").agg(F.first("text").alias("text"), F.first("wanted").alias("wanted"))
     return joined.mapInPandas(cut, "anchor long, node binary, start long, offset int, single boolean, body binary")
 
@@ -221,7 +221,9 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
     parts = texts.select("node", "texts", F.inline("regions"))
     place = F.struct("node", "start", "length", "offset")
     contents = stored(parts.groupBy("anchor", "content").agg(F.sum("texts").alias("times"), F.min(place).alias("place")))
-    anchors = contents.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1")
+    # Regions that occur more than once are removed whole; only the others need a search.
+    anchors = contents.groupBy("anchor").agg(F.count("*").alias("contents"), F.min("times").alias("fewest"))
+    anchors = anchors.where("contents > 1 AND fewest = 1")
     wanted = (
         contents.join(anchors, "anchor")
         .select("place.*", "anchor", (F.col("times") == 1).alias("single"), (F.col("contents") > HOT).alias("hot"))
