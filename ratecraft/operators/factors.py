@@ -288,7 +288,10 @@ def _half_sweep(
     known = None
     if broadcast_vectors:
         known = spark.sparkContext.broadcast(_matrix(vectors, settings.rank))
-        clustered = rows.repartition("id", "shard").withColumnRenamed(src, "other")
+        # The rows are small but their equations are not: a stated number keeps adaptive
+        # execution from gathering them in a few tasks.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        clustered = rows.repartition(tasks, "id", "shard").withColumnRenamed(src, "other")
     else:
         src_split = obs.split_users if solve_items else obs.split_items
         repeated = vectors.join(src_split, "id", "left").select(
