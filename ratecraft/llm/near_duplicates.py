@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecraft.llm.words import hash_words, mix, ngrams, text_slices
@@ -26,15 +26,17 @@ FREQUENCY_BITS = 16
 @dataclass(frozen=True)
 class NearDuplicateSettings:
     """``bands`` x ``rows`` samples per text. Texts of similarity 0.8 share a whole band with
-    a chance of 99.98 %. In buckets of up to ``small_bucket`` texts all pairs are compared;
-    larger ones are compared with their most central text and split by further bands,
-    ``depth`` bands in all."""
+    a chance of 99.98 %. In buckets of up to ``small_bucket`` texts all pairs are compared.
+    Texts of larger ones are compared with their most central text; then those still in
+    different classes are compared with the ``central`` most central ones, and meet again in
+    finer buckets, ``depth`` bands deep."""
 
     shingle_words: int = 5
     similarity: float = 0.8
     bands: int = 16
     rows: int = 4
     small_bucket: int = 12
+    central: int = 48
     depth: int = 5
     seed: int = 11
 
@@ -148,34 +150,49 @@ def band_hashes(documents: DataFrame, weights: np.ndarray, settings: NearDuplica
     return texts.mapInPandas(sign, "node binary, bands array<long>").groupBy("node").agg(F.first("bands").alias("bands"))
 
 
-def candidate_pairs(signed: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """Pairs ``(a, b)`` of texts to compare, from the buckets of texts that share bands.
+def bucket_pairs(members: DataFrame, central: int, settings: NearDuplicateSettings) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``(a, b)`` to compare among ``members`` (``node, label, band, bucket``), and the
+    members of large buckets.
 
-    A bucket of up to ``small_bucket`` texts gives all its pairs. A larger one gives a pair of
-    each text with the bucket's most central text (the one with the fullest buckets), and its
-    texts meet again in smaller buckets of those that share the next band too. So the pairs
-    grow with the texts, never with the square of a bucket.
+    Only texts with different labels are paired, and a bucket of one label is left out. A
+    small bucket gives all such pairs; a large one pairs each text with its ``central`` most
+    central texts (those with the fullest buckets, which have the most in common with the
+    others). So the pairs grow with the texts, never with the square of a bucket.
     """
-    spark, found = signed.sparkSession, []
-    members = signed.select("node", F.posexplode("bands").alias("band", "bucket"))
-    for depth in range(1, settings.depth + 1):
-        sizes = members.groupBy("band", "bucket").count().where("count > 1")
-        members = save_table(members.join(sizes, ["band", "bucket"]), fresh_path(spark, "near_duplicates"))
-        small = members.where(F.col("count") <= settings.small_bucket)
-        nodes = F.sort_array(F.collect_list("node"))
-        few = small.groupBy("band", "bucket").agg(nodes.alias("nodes"))
-        few = few.select("nodes", F.posexplode("nodes").alias("place", "a"))
-        found.append(few.select("a", F.explode(F.slice("nodes", F.col("place") + 2, F.size("nodes"))).alias("b")))
-        members = members.where(F.col("count") > settings.small_bucket)
-        central = members.groupBy("node").agg(F.sum("count").alias("met"))
-        hubs = members.join(central, "node").groupBy("band", "bucket").agg(F.max(F.struct("met", "node"))["node"].alias("hub"))
-        star = members.join(hubs, ["band", "bucket"]).where("node != hub")
-        found.append(star.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")))
+    counted = F.count("*").alias("count")
+    sizes = members.groupBy("band", "bucket").agg(counted, F.min("label").alias("low"), F.max("label").alias("high"))
+    sizes = sizes.where("low < high").select("band", "bucket", "count")
+    members = save_table(members.join(sizes, ["band", "bucket"]), fresh_path(members.sparkSession, "near_duplicates"))
+    few = members.where(F.col("count") <= settings.small_bucket).groupBy("band", "bucket")
+    few = few.agg(F.sort_array(F.collect_list(F.struct("node", "label"))).alias("texts"))
+    few = few.select("texts", F.posexplode("texts").alias("place", "a"))
+    few = few.select("a", F.explode(F.slice("texts", F.col("place") + 2, F.size("texts"))).alias("b"))
+    large = members.where(F.col("count") > settings.small_bucket)
+    met = large.groupBy("node").agg(F.sum("count").alias("met"))
+    order = Window.partitionBy("band", "bucket").orderBy(F.desc("met"), "node")
+    hubs = large.join(met, "node").withColumn("place", F.row_number().over(order)).where(F.col("place") <= central)
+    hubs = hubs.select("band", "bucket", F.struct("node", "label").alias("hub"))
+    star = large.join(hubs, ["band", "bucket"]).where("label != hub.label")
+    ends = F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")
+    pairs = few.where("a.label != b.label").select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).union(star.select(*ends))
+    return pairs.distinct(), large.drop("count")
+
+
+def finer_pairs(signed: DataFrame, large: DataFrame, labels: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """Pairs of texts that shared a large bucket but are not yet connected (``labels``).
+
+    They are compared with more central texts, and meet again in buckets of texts that share
+    further bands too. Buckets whose texts are all connected stop there, so large groups of
+    copies cost nothing more.
+    """
+    known = labels.withColumnRenamed("label", "known")
+    members = large.join(known, "node", "left").select("node", F.coalesce("known", "label").alias("label"), "band", "bucket")
+    pairs, members = bucket_pairs(members, settings.central, settings)
+    for depth in range(1, settings.depth):
         following = F.element_at("bands", (F.pmod(F.col("band") + depth, F.lit(settings.bands)) + 1).cast("int"))
-        members = members.join(signed, "node").select("node", "band", F.xxhash64("bucket", following).alias("bucket"))
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.unionByName(more)
+        members = members.join(signed, "node").select("node", "label", "band", F.xxhash64("bucket", following).alias("bucket"))
+        more, members = bucket_pairs(members, 1, settings)
+        pairs = pairs.union(more)
     return pairs.distinct()
 
 
@@ -236,14 +253,22 @@ def near_duplicate_classes(documents: DataFrame, settings: NearDuplicateSettings
     none; a class of such rows has a null ``class_id``. All rows and columns stay; a column
     already named ``class_id`` is replaced.
     """
+    def stored(df: DataFrame) -> DataFrame:
+        return save_table(df, fresh_path(documents.sparkSession, "near_duplicates"))
+
     weights = inverse_frequencies(documents, settings.shingle_words)
-    signed = save_table(band_hashes(documents, weights, settings), fresh_path(documents.sparkSession, "near_duplicates"))
-    pairs = save_table(candidate_pairs(signed, settings), fresh_path(documents.sparkSession, "near_duplicates"))
-    labels = connected(verified_pairs(documents, pairs, weights, settings))
+    signed = stored(band_hashes(documents, weights, settings))
+    members = signed.select("node", F.col("node").alias("label"), F.posexplode("bands").alias("band", "bucket"))
+    pairs, large = bucket_pairs(members, 1, settings)
+    links = stored(verified_pairs(documents, stored(pairs), weights, settings))
+    labels = connected(links)
+    finer = stored(finer_pairs(signed, large, labels, settings))
+    if not finer.isEmpty():
+        labels = connected(links.union(verified_pairs(documents, finer, weights, settings)))
     texts = documents.select(text_key().alias("node"), "doc_id").where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     named = texts.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     first = named.groupBy("label").agg(F.min("first_id").alias("class_id"))
-    classes = save_table(named.join(first, "label").select(F.col("node").alias("_node"), F.col("class_id").alias("_class")), fresh_path(documents.sparkSession, "near_duplicates"))
+    classes = stored(named.join(first, "label").select(F.col("node").alias("_node"), F.col("class_id").alias("_class")))
     joined = documents.withColumn("_key", text_key()).join(classes, F.col("_key") == F.col("_node"), "left")
     return joined.withColumn("class_id", F.when(F.col("_key").isNull(), F.col("doc_id")).otherwise(F.col("_class"))).drop("_key", "_node", "_class")
 
