@@ -50,9 +50,10 @@ SHARD_ROWS = 200_000
 BROADCAST_SPLIT_IDS = 2_000_000
 # A side's vectors are broadcast to the half-sweep solving the other side up to this size.
 BROADCAST_VECTOR_BYTES = 128 * 1024 * 1024
-# Movie vectors scored against all users per pass when recommending, and the most
-# user-by-movie scores a task holds at once.
-ITEM_CHUNK = 20_000
+# Users and movies that meet in one task when recommending, and the most user-by-movie
+# scores the task holds at once.
+USER_BLOCK = 10_000
+ITEM_BLOCK = 20_000
 SCORES_PER_SLICE = 4_000_000
 
 _SOLVED = "id long, features array<float>, shard int, n long, gram array<double>, rhs array<double>"
@@ -151,7 +152,9 @@ def start_vectors(ids: DataFrame, rank: int, seed: int) -> DataFrame:
     )
     raw = ids.select("id", draws.alias("raw"))
     norm = F.sqrt(F.aggregate("raw", F.lit(0.0), lambda acc, x: acc + x * x))
-    return raw.select("id", F.transform("raw", lambda x: (x / norm).cast("float")).alias("features"))
+    # Named inside the lambda, the norm would be computed again for every component.
+    norms = F.array_repeat(norm, rank)
+    return raw.select("id", F.zip_with("raw", norms, lambda x, n: (x / n).cast("float")).alias("features"))
 
 
 def _solve(grams: np.ndarray, rhs: np.ndarray, counts: np.ndarray, reg: float) -> np.ndarray:
@@ -373,28 +376,27 @@ def score(model: FactorModel, pairs: DataFrame, output: str = "prediction") -> D
     return scored.select(*pairs.columns, dot("_user_vec", "_item_vec").alias(output))
 
 
-def _chunk_top_k(ids: np.ndarray, vectors: np.ndarray, k: int):
-    """Each user's top ``k`` movies of one chunk, with every tie at the cut. Users are
+def _block_top_k(k: int):
+    """Each user's top ``k`` movies of one block, with every tie at the cut. Users are
     scored in slices of at most ``SCORES_PER_SLICE`` scores, so a task's memory stays
-    bounded whatever the batch and chunk sizes. Products are summed in double and the
-    sum rounded to float, as in ``dot``, so a score does not depend on the slicing."""
-    step = max(1, SCORES_PER_SLICE // max(1, len(ids)))
-    keep = min(k, len(ids))
-
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            user_ids = pdf["id"].to_numpy()
-            users = np.stack(pdf["features"].to_numpy()).astype(np.float64)
-            for lo in range(0, len(users), step):
-                scores = (users[lo : lo + step] @ vectors.T).astype(np.float32)
-                cut = scores.shape[1] - keep
+    bounded. Products are summed in double and the sum rounded to float, as in ``dot``, so a
+    score does not depend on the slicing."""
+
+    def run(users: pd.DataFrame, movies: pd.DataFrame) -> pd.DataFrame:
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))]
+        if len(users) and len(movies):
+            user_ids, ids = users["id"].to_numpy(), movies["id"].to_numpy()
+            left = np.stack(users["features"].to_numpy()).astype(np.float64)
+            right = np.stack(movies["features"].to_numpy()).astype(np.float64).T
+            step = max(1, SCORES_PER_SLICE // len(ids))
+            cut = len(ids) - min(k, len(ids))
+            for lo in range(0, len(left), step):
+                scores = (left[lo : lo + step] @ right).astype(np.float32)
                 kth = np.partition(scores, cut, axis=1)[:, cut]
                 rows, cols = np.nonzero(scores >= kth[:, None])
-                yield pd.DataFrame(
-                    {USER: user_ids[lo + rows], ITEM: ids[cols], "score": scores[rows, cols]}
-                )
+                found.append((user_ids[lo + rows], ids[cols], scores[rows, cols]))
+        user, movie, score_ = (np.concatenate(column) for column in zip(*found))
+        return pd.DataFrame({USER: user, ITEM: movie, "score": score_})
 
     return run
 
@@ -403,29 +405,27 @@ def recommend(model: FactorModel, k: int = 10) -> DataFrame:
     """For every user with a vector, the ``k`` movies of highest score: ``userId, rank,
     movieId, score``. Equal scores order by the smaller movie id.
 
-    The movie vectors are split into chunks of about ``ITEM_CHUNK`` movies; each chunk is
-    shipped to the tasks, which score their users against it with one matrix product per
-    Arrow batch and keep each user's top ``k`` (with ties at the cut). A user's candidates
-    are then at most ``k`` per chunk, ranked by a window; the full user x movie score
-    matrix is never stored.
+    Users and movies are dealt into blocks, and each block of users meets each block of
+    movies in a task of its own, which keeps every user's top ``k`` (with ties at the cut).
+    A user's candidates are then about ``k`` per movie block, ranked by a window; the full
+    user x movie score matrix is never stored and no vector passes through the driver.
     """
-    spark = model.user_factors.sparkSession
-    n_items = model.item_factors.count()
-    chunks = max(1, -(-n_items // ITEM_CHUNK))
-    tagged = model.item_factors.withColumn("_chunk", F.pmod(F.xxhash64("id"), F.lit(chunks)))
-    candidates = None
-    for chunk in range(chunks):
-        part = tagged.where(F.col("_chunk") == chunk).select("id", "features").toPandas()
-        if part.empty:
-            continue
-        ids = part["id"].to_numpy()
-        vectors = np.stack(part["features"].to_numpy()).astype(np.float64)
-        found = model.user_factors.mapInPandas(
-            _chunk_top_k(ids, vectors, k), f"{USER} long, {ITEM} long, score float"
+    user_blocks = max(1, -(-model.user_factors.count() // USER_BLOCK))
+    item_blocks = max(1, -(-model.item_factors.count() // ITEM_BLOCK))
+
+    def dealt(vectors: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
+        return vectors.select(
+            "id", "features", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias(own),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))).alias(other),
         )
-        candidates = found if candidates is None else candidates.unionByName(found)
-    if candidates is None:
-        return spark.createDataFrame([], f"{USER} long, rank int, {ITEM} long, score float")
+
+    users = dealt(model.user_factors, "user_block", user_blocks, "item_block", item_blocks)
+    movies = dealt(model.item_factors, "item_block", item_blocks, "user_block", user_blocks)
+    candidates = (
+        users.groupBy("user_block", "item_block")
+        .cogroup(movies.groupBy("user_block", "item_block"))
+        .applyInPandas(_block_top_k(k), f"{USER} long, {ITEM} long, score float")
+    )
     order = Window.partitionBy(USER).orderBy(F.col("score").desc(), F.col(ITEM).asc())
     ranked = candidates.withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.where(F.col("rank") <= k).select(USER, "rank", ITEM, "score")

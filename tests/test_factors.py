@@ -183,7 +183,8 @@ def test_null_ratings_fail_the_fit(spark):
 def test_recommendations_do_not_depend_on_slice_or_chunk_size(fitted, monkeypatch):
     whole = {(r.userId, r.rank, r.movieId, r.score) for r in factors.recommend(fitted, 10).collect()}
     monkeypatch.setattr(factors, "SCORES_PER_SLICE", 200)
-    monkeypatch.setattr(factors, "ITEM_CHUNK", 25)
+    monkeypatch.setattr(factors, "ITEM_BLOCK", 25)
+    monkeypatch.setattr(factors, "USER_BLOCK", 40)
     sliced = {(r.userId, r.rank, r.movieId, r.score) for r in factors.recommend(fitted, 10).collect()}
     assert sliced == whole
 
