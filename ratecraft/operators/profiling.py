@@ -27,21 +27,34 @@ def rating_histogram(ratings: DataFrame) -> DataFrame:
 def ratings_profile(ratings: DataFrame) -> DataFrame:
     """One row: sizes, distinct users, movies, pairs and whole rows, repeats, missing
     times, rating and time ranges, and the largest share of rows held by one movie."""
-    top_movie_rows = ratings.groupBy(ITEM).agg(F.count(F.lit(1)).alias("n")).select(F.max("n")).scalar()
-    stats = ratings.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.countDistinct(USER).alias("n_users"),
-        F.countDistinct(ITEM).alias("n_movies"),
-        F.countDistinct(F.struct(USER, ITEM)).alias("n_pairs"),
-        # A struct is never null, so rows with a null ts are counted and equal each other.
-        F.countDistinct(F.struct(USER, ITEM, RATING, TS)).alias("n_distinct_rows"),
-        F.count(F.when(F.col(TS).isNull(), F.lit(1))).alias("n_null_ts"),
+    # The rows are shuffled once, by pair; equal rows and pairs are then counted in place, and
+    # only one row per pair goes on to be counted by movie.
+    rows = ratings.repartition(USER, ITEM).groupBy(USER, ITEM, RATING, TS).agg(F.count(F.lit(1)).alias("n"))
+    pairs = rows.groupBy(USER, ITEM).agg(
+        F.sum("n").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_distinct_rows"),
+        F.sum(F.when(F.col(TS).isNull(), F.col("n")).otherwise(0)).alias("n_null_ts"),
         F.min(RATING).alias("min_rating"),
         F.max(RATING).alias("max_rating"),
-        F.avg(RATING).alias("mean_rating"),
+        F.sum(F.col(RATING) * F.col("n")).alias("sum_rating"),
         F.min(TS).alias("min_ts"),
         F.max(TS).alias("max_ts"),
     )
+    sums = [F.sum(c).alias(c) for c in ("n_rows", "n_distinct_rows", "n_null_ts", "sum_rating")]
+    ranges = [F.min(c).alias(c) for c in ("min_rating", "min_ts")] + [F.max(c).alias(c) for c in ("max_rating", "max_ts")]
+    movies = pairs.groupBy(ITEM).agg(F.count(F.lit(1)).alias("n_pairs"), *sums, *ranges)
+    stats = movies.agg(
+        F.count(F.lit(1)).alias("n_movies"),
+        F.max("n_rows").alias("top_movie_rows"),
+        F.coalesce(F.sum("n_pairs"), F.lit(0)).alias("n_pairs"),
+        *sums,
+        *ranges,
+    )
+    n_users = ratings.select(USER).distinct().select(F.count(F.lit(1))).scalar()
+    stats = stats.withColumns(
+        {c: F.coalesce(c, F.lit(0)) for c in ("n_rows", "n_distinct_rows", "n_null_ts")}
+        | {"n_users": n_users, "mean_rating": F.try_divide("sum_rating", "n_rows")}
+    )
     return stats.select(
         "n_rows",
         "n_users",
@@ -54,7 +67,7 @@ def ratings_profile(ratings: DataFrame) -> DataFrame:
         "mean_rating",
         "min_ts",
         "max_ts",
-        (top_movie_rows / F.col("n_rows")).alias("top_movie_share"),
+        F.try_divide("top_movie_rows", "n_rows").alias("top_movie_share"),
     )
 
 

@@ -17,6 +17,7 @@ from ratecraft.functions.parsing import parsed_columns
 from ratecraft.functions.timeparts import utc_month_start_of_seconds
 from ratecraft.operators.versions import latest_per_pair
 from ratecraft.schema import ITEM, RATING, TS, USER
+from ratecraft.workspace import fresh_path, save_table
 
 NOT_A_NUMBER = "not_a_number"
 OUT_OF_RANGE = "out_of_range"
@@ -114,8 +115,10 @@ def append_accepted(accepted: DataFrame, table_path: str, max_batches: int | Non
         pending = accepted.join(landed, "upload_id", "left_anti")
     except AnalysisException:
         pending = accepted
-    batch = utc_month_start_of_seconds(F.unix_seconds(F.col("uploaded_at")))
-    pending = pending.withColumn("_batch", batch)
+    month = utc_month_start_of_seconds(F.unix_seconds(F.col("uploaded_at")))
+    pending = pending.withColumn("_batch", F.unix_seconds(month))
+    # Parsed and checked once; each batch then reads only its own month.
+    pending = save_table(pending, fresh_path(spark, "pending_uploads"), partition_by=["_batch"])
     # One value per calendar month of uploads: a short list that orders the appends.
     months = [row["_batch"] for row in pending.select("_batch").distinct().orderBy("_batch").collect()]
     written = 0

@@ -87,6 +87,13 @@ def merge_events(current: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def changed_pairs(current: DataFrame, events: DataFrame) -> DataFrame:
+    """Rows of the current-ratings table that merging ``events`` (see ``merge_events``) adds or
+    changes. Only pairs with an event are compared."""
+    touched = current.join(events.select(USER, ITEM).distinct(), [USER, ITEM], "left_semi")
+    return merge_events(touched, events).subtract(touched)
+
+
 def daily_movie_stats(events: DataFrame, include_late: bool) -> DataFrame:
     """Per movie and UTC day of ``event_time``: ``n_events``, ``n_late`` and
     ``mean_rating`` over distinct events (late ones only when ``include_late``)."""
@@ -101,6 +108,19 @@ def daily_movie_stats(events: DataFrame, include_late: bool) -> DataFrame:
     )
 
 
+def daily_movie_windows(events: DataFrame) -> DataFrame:
+    """Per movie and UTC day of ``event_time``, in one aggregation: ``n_events, n_late,
+    mean_rating`` over all distinct events, and ``on_time_mean`` over those not late."""
+    needed = events.select("event_id", ITEM, RATING, "event_time", "arrival_time")
+    distinct = distinct_events(needed).withColumn("_late", is_late())
+    return distinct.groupBy(ITEM, utc_day_start(F.col("event_time")).alias("day_start")).agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.count_if("_late").alias("n_late"),
+        F.avg(RATING).alias("mean_rating"),
+        F.avg(F.when(~F.col("_late"), F.col(RATING))).alias("on_time_mean"),
+    )
+
+
 def changed_windows(corrected: DataFrame, published: DataFrame) -> DataFrame:
     """Rows of ``corrected`` whose (movie, day) window is missing from ``published`` or
     holds different values there: the only windows a backfill has to replace."""

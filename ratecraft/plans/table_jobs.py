@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.operators import profiling, sketches, uploads, versions
-from ratecraft.schema import ITEM
+from ratecraft.schema import ITEM, USER
 from ratecraft.sources.tables import read_movie_ratings, read_rating_events, read_upload_lines
+from ratecraft.streaming.changelog import append_changes, path_exists, read_current
 from ratecraft.workspace import fresh_path, save_table
 
 SEED = 123
@@ -184,10 +185,20 @@ def merged_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.merge_events(current, read_rating_events(spark, data_dir))
 
 
-def merge_events_into_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the rating events into the ratings table, keyed by user and movie, and
-    return the stored result."""
-    return save_table(merged_current_ratings(spark, data_dir), fresh_path(spark, "merged_ratings"))
+def merge_events_into_ratings(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Upsert the rating events into the current-ratings table at ``table``, keyed by user and
+    movie, and return the table.
+
+    A table that does not exist yet (the default: a new one) starts from the ratings table.
+    Later runs write only the pairs that the events change, so a rerun with the same events
+    changes nothing.
+    """
+    table = table or fresh_path(spark, "merged_ratings")
+    current = read_current(spark, table, [USER, ITEM])
+    if current is None:
+        return append_changes(merged_current_ratings(spark, data_dir), table)
+    append_changes(versions.changed_pairs(current, read_rating_events(spark, data_dir)), table)
+    return read_current(spark, table, [USER, ITEM])
 
 
 DAILY_MOVIE_STATS_BACKFILL_SQL = """
@@ -203,20 +214,24 @@ FROM events GROUP BY 1, 2
 """
 
 
-def daily_movie_stats_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-movie daily counts and means recomputed with late events included.
+def daily_movie_stats_backfill(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Correct the published per-movie daily counts and means at ``table`` with late events.
 
-    The on-time windows are what the stream published; only windows whose values change
-    are written as replacements, and the corrected table is the published windows with
-    those replaced.
+    A table that does not exist yet (the default: a new one) is first published with the
+    on-time events, as a stream that closes its windows would. Only windows whose values
+    change are then replaced, so a rerun with the same events replaces none.
     """
-    events = read_rating_events(spark, data_dir)
-    published = versions.daily_movie_stats(events, include_late=False)
-    corrected = versions.daily_movie_stats(events, include_late=True)
-    replacements = save_table(versions.changed_windows(corrected, published), fresh_path(spark, "daily_backfill"))
-    keys = [ITEM, "day_start"]
-    kept = published.join(replacements.select(*keys), keys, "left_anti")
-    return kept.unionByName(replacements).select(ITEM, "day_start", "n_events", "n_late", "mean_rating")
+    table, keys = table or fresh_path(spark, "daily_movie_stats"), [ITEM, "day_start"]
+    windows = save_table(versions.daily_movie_windows(read_rating_events(spark, data_dir)), fresh_path(spark, "daily_windows"))
+    published = read_current(spark, table, keys)
+    if published is None:
+        on_time = (F.col("n_events") - F.col("n_late")).alias("n_events")
+        first = windows.where("n_events > n_late").select(
+            *keys, on_time, F.lit(0).cast("long").alias("n_late"), F.col("on_time_mean").alias("mean_rating")
+        )
+        published = append_changes(first, table)
+    append_changes(versions.changed_windows(windows.drop("on_time_mean"), published), table)
+    return read_current(spark, table, keys)
 
 
 UPLOAD_SQL_PREFIX = """
@@ -273,12 +288,14 @@ def upload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 UPLOAD_ACCEPTED_RATINGS_SQL = UPLOAD_SQL_PREFIX + "SELECT * FROM accepted"
 
 
-def upload_accepted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed ratings of every accepted upload, appended file by file (oldest first) to a
-    ratings table, which is returned."""
-    table = fresh_path(spark, "uploaded_ratings")
+def upload_accepted_ratings(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Typed ratings of every accepted upload, appended oldest files first to the ratings table
+    at ``table`` (default: a new one), which is returned. Files that the table holds already are
+    not appended again."""
+    table = table or fresh_path(spark, "uploaded_ratings")
     accepted = uploads.accepted_ratings(read_upload_lines(spark, data_dir))
-    if uploads.append_accepted(accepted, table) == 0:
+    uploads.append_accepted(accepted, table)
+    if not path_exists(spark, table):
         return accepted.where(F.lit(False))
     return spark.read.parquet(table).select(*uploads.ACCEPTED_COLUMNS)
 

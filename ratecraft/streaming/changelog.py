@@ -1,22 +1,25 @@
-"""Keyed tables kept current by a streaming query, stored as a changelog of micro-batches.
+"""Keyed tables kept current by appending changed rows, stored as a changelog of batches.
 
 A streaming aggregation in update mode emits, per micro-batch, only the keys whose value
-changed. ``ChangelogSink`` writes each micro-batch into its own folder ``batch_id=<n>``;
-``read_current`` reads the table as of the latest batch, one row per key, by keeping the
-row from the highest batch. Writing a batch is skipped when its folder is already
-committed, so a micro-batch replayed after a restart is never written twice, and nothing
-is ever deleted.
+changed; a scheduled upsert likewise knows which rows it changes. Each batch goes into its own
+folder ``batch_id=<n>``, and ``read_current`` reads the table as of the latest batch by keeping,
+per key, the row of the highest batch. Only wholly written batches are read, a committed
+micro-batch is never written again after a restart, and nothing is ever deleted.
+
+So that reading does not slow down as history grows, the whole current table is written as a
+snapshot every so many batches; readers start from the newest snapshot.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "batch_id"
+#: Hidden from readers that take the changelog folder as a plain Parquet table.
+SNAPSHOTS = "_snapshots"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -27,32 +30,63 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def batch_ids(spark: SparkSession, path: str, committed: bool = True) -> list[int]:
+    """Ids of the batches in ``path``, ascending: the wholly written ones, or all."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{BATCH}=*" + ("/_SUCCESS" if committed else ""))
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    folders = [status.getPath().getParent() if committed else status.getPath() for status in found or []]
+    return sorted(int(folder.getName().split("=")[1]) for folder in folders)
+
+
 @dataclass
 class ChangelogSink:
-    """``foreachBatch`` target that appends each micro-batch to a changelog folder."""
+    """``foreachBatch`` target that appends each micro-batch to a changelog folder, and every
+    ``snapshot_every`` batches stores the whole table if its ``keys`` are known."""
 
     path: str
+    keys: list[str] | None = None
+    snapshot_every: int = 50
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         target = f"{self.path}/{BATCH}={batch_id}"
-        if path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
-            return
-        batch.write.mode("append").parquet(target)
+        if not path_exists(spark, f"{target}/_SUCCESS"):
+            batch.write.mode("append").parquet(target)
+        if self.keys is not None and (batch_id + 1) % self.snapshot_every == 0:
+            snapshot = f"{self.path}/{SNAPSHOTS}/{BATCH}={batch_id}"
+            if not path_exists(spark, f"{snapshot}/_SUCCESS"):
+                read_current(spark, self.path, self.keys).write.mode("append").parquet(snapshot)
+
+
+def append_changes(changes: DataFrame, path: str) -> DataFrame:
+    """Write the rows that a scheduled job changes as one new batch, and return them as stored.
+
+    The batch becomes visible when its write has committed; what a stopped run left behind is
+    never read."""
+    ids = batch_ids(changes.sparkSession, path, committed=False)
+    target = f"{path}/{BATCH}={ids[-1] + 1 if ids else 0}"
+    changes.write.mode("errorifexists").parquet(target)
+    return changes.sparkSession.read.schema(changes.schema).parquet(target)
+
+
+def _read_batches(spark: SparkSession, path: str, ids: list[int]) -> DataFrame:
+    return spark.read.option("basePath", path).parquet(*[f"{path}/{BATCH}={i}" for i in ids])
 
 
-def read_current(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame | None:
-    """The table as of the latest micro-batch: per key, the row of the highest batch.
+def read_current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
+    """The table as of the latest batch: per key, the row of the highest batch.
 
-    With no keys the table is a single row, taken from the highest batch. Returns None
-    when no batch has been written yet.
+    With no keys the table is a single row. Returns None when no batch has been written yet.
     """
-    try:
-        log = spark.read.parquet(path)
-    except AnalysisException:
+    ids = batch_ids(spark, path)
+    if not ids:
         return None
+    snapshots = batch_ids(spark, f"{path}/{SNAPSHOTS}")
+    newer = [i for i in ids if not snapshots or i > snapshots[-1]]
+    parts = [_read_batches(spark, f"{path}/{SNAPSHOTS}", snapshots[-1:])] if snapshots else []
+    parts += [_read_batches(spark, path, newer)] if newer else []
+    log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     values = [c for c in log.columns if c not in keys and c != BATCH]
-    if keys:
-        newest = F.max(F.struct(F.col(BATCH), *[F.col(c) for c in values])).alias("_v")
-        return log.groupBy(*keys).agg(newest).select(*keys, *[F.col("_v")[c].alias(c) for c in values])
-    last = log.select(F.max(BATCH)).scalar()
-    return log.where(F.col(BATCH) == last).select(*values)
+    newest = F.max(F.struct(F.col(BATCH), *[F.col(c) for c in values])).alias("_v")
+    current = log.groupBy(*keys).agg(newest).where(F.col("_v").isNotNull())
+    return current.select(*keys, *[F.col("_v")[c].alias(c) for c in values])

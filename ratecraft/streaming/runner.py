@@ -12,17 +12,37 @@ otherwise the query keeps running and the caller owns the returned handle.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ratecraft.streaming.changelog import ChangelogSink
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def disk_backed_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, on the executors' disks, unless the
+    session names a state store itself. State that grows with the stream, such as the ids of
+    all events seen, then does not have to fit in memory."""
+    if spark.conf.get(STATE_STORE, ""):
+        yield
+        return
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE)
+
+
 def _finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
     if available_now:
         query.awaitTermination()
@@ -32,22 +52,27 @@ def _finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
     return query
 
 
-def run_keyed(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep a keyed table current from an aggregation (update output mode)."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(ChangelogSink(table)).option(
-        "checkpointLocation", checkpoint
-    )
+def _start(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return _finish(writer.start(), available_now)
+    with disk_backed_state(spark):
+        query = writer.start()
+    return _finish(query, available_now)
+
+
+def run_keyed(
+    stream: DataFrame, table: str, checkpoint: str, available_now: bool = True, keys: list[str] | None = None
+) -> StreamingQuery:
+    """Keep a keyed table current from an aggregation (update output mode). With ``keys``, the
+    whole table is stored now and then, so that reading it stays fast."""
+    writer = stream.writeStream.outputMode("update").foreachBatch(ChangelogSink(table, keys))
+    return _start(writer, stream.sparkSession, checkpoint, available_now)
 
 
 def run_append(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append every row of an append-only stream to a Parquet table, exactly once."""
-    writer = stream.writeStream.outputMode("append").format("parquet").option("path", table).option(
-        "checkpointLocation", checkpoint
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return _finish(writer.start(), available_now)
+    writer = stream.writeStream.outputMode("append").format("parquet").option("path", table)
+    return _start(writer, stream.sparkSession, checkpoint, available_now)
 
 
 def closed_with_open(
