@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.operators import baseline, coldstart, evaluation, means, ordering, split
+from ratecraft.operators import backtest, baseline, coldstart, evaluation, means, ordering, split
 from ratecraft.operators.means import MeanModel
 from ratecraft.schema import ITEM, RATING, TRIPLE, USER
 from ratecraft.sources.tables import read_movie_ratings
@@ -421,6 +421,30 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+MONTHLY_BACKTEST_SQL = """
+WITH r AS (SELECT userId, movieId, rating, date_trunc('month', to_timestamp(ts)) AS m FROM movie_ratings WHERE ts IS NOT NULL),
+months AS (SELECT DISTINCT m FROM r),
+mu AS (SELECT a.m, avg(b.rating) AS mu, count(b.rating) AS n_train FROM months a LEFT JOIN r b ON b.m < a.m GROUP BY a.m),
+um AS (SELECT a.m, b.userId, avg(b.rating) AS um FROM months a JOIN r b ON b.m < a.m GROUP BY a.m, b.userId),
+im AS (SELECT a.m, b.movieId, avg(b.rating) AS im FROM months a JOIN r b ON b.m < a.m GROUP BY a.m, b.movieId),
+scored AS (
+  SELECT r.m, n_train, rating, mu, um + im - mu AS prediction
+  FROM r JOIN mu ON r.m = mu.m LEFT JOIN um ON r.m = um.m AND r.userId = um.userId
+  LEFT JOIN im ON r.m = im.m AND r.movieId = im.movieId
+)
+SELECT m AS month_start, n_train, count(prediction) AS n_scored, count(*) - count(prediction) AS n_cold,
+       sqrt(avg((rating - prediction) * (rating - prediction))) AS rmse,
+       sqrt(avg((rating - mu) * (rating - mu)) FILTER (WHERE prediction IS NOT NULL)) AS global_mean_rmse
+FROM scored GROUP BY m, n_train
+"""
+
+
+def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's ratings predicted from the means of all earlier months, to see how the
+    mean-based predictor would have done in use and whether it decays."""
+    return backtest.monthly_backtest(read_movie_ratings(spark, data_dir, with_ts=True))
+
+
 MEAN_PREDICTOR_RMSE_SQL = HASH_SPLIT_SQL_PREFIX + """
 SELECT 'global_mean' AS model, sqrt(avg((rating - mu) * (rating - mu))) AS rmse, count(*) AS n_scored FROM warm
 UNION ALL
