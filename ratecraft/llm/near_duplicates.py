@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.llm.words import hash_words, mix, ngrams, text_slices
@@ -27,17 +27,14 @@ FREQUENCY_BITS = 16
 class NearDuplicateSettings:
     """``bands`` x ``rows`` samples per text. Texts of similarity 0.8 share a whole band with
     a chance of 99.98 %. In buckets of up to ``small_bucket`` texts all pairs are compared.
-    Texts of larger ones are compared with their most central text; then those still in
-    different classes are compared with the ``central`` most central ones, and meet again in
-    finer buckets, ``depth`` bands deep."""
+    Texts of larger ones are compared with their most central text; those still in different
+    classes then go through an exact similarity join."""
 
     shingle_words: int = 5
     similarity: float = 0.8
     bands: int = 16
     rows: int = 4
     small_bucket: int = 12
-    central: int = 48
-    depth: int = 5
     seed: int = 11
 
 
@@ -150,50 +147,78 @@ def band_hashes(documents: DataFrame, weights: np.ndarray, settings: NearDuplica
     return texts.mapInPandas(sign, "node binary, bands array<long>").groupBy("node").agg(F.first("bands").alias("bands"))
 
 
-def bucket_pairs(members: DataFrame, central: int, settings: NearDuplicateSettings) -> tuple[DataFrame, DataFrame]:
-    """Pairs ``(a, b)`` to compare among ``members`` (``node, label, band, bucket``), and the
+def bucket_pairs(members: DataFrame, settings: NearDuplicateSettings) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``(a, b)`` to compare first among ``members`` (``node, band, bucket``), and the
     members of large buckets.
 
-    Only texts with different labels are paired, and a bucket of one label is left out. A
-    small bucket gives all such pairs; a large one pairs each text with its ``central`` most
-    central texts (those with the fullest buckets, which have the most in common with the
-    others). So the pairs grow with the texts, never with the square of a bucket.
+    A small bucket gives all its pairs; a large one pairs each text with its most central
+    text (the one with the fullest buckets, which has the most in common with the others).
     """
-    counted = F.count("*").alias("count")
-    sizes = members.groupBy("band", "bucket").agg(counted, F.min("label").alias("low"), F.max("label").alias("high"))
-    sizes = sizes.where("low < high").select("band", "bucket", "count")
+    sizes = members.groupBy("band", "bucket").agg(F.count("*").alias("count")).where("count > 1")
     members = save_table(members.join(sizes, ["band", "bucket"]), fresh_path(members.sparkSession, "near_duplicates"))
     few = members.where(F.col("count") <= settings.small_bucket).groupBy("band", "bucket")
-    few = few.agg(F.sort_array(F.collect_list(F.struct("node", "label"))).alias("texts"))
-    few = few.select("texts", F.posexplode("texts").alias("place", "a"))
+    few = few.agg(F.sort_array(F.collect_list("node")).alias("texts")).select("texts", F.posexplode("texts").alias("place", "a"))
     few = few.select("a", F.explode(F.slice("texts", F.col("place") + 2, F.size("texts"))).alias("b"))
     large = members.where(F.col("count") > settings.small_bucket)
     met = large.groupBy("node").agg(F.sum("count").alias("met"))
-    order = Window.partitionBy("band", "bucket").orderBy(F.desc("met"), "node")
-    hubs = large.join(met, "node").withColumn("place", F.row_number().over(order)).where(F.col("place") <= central)
-    hubs = hubs.select("band", "bucket", F.struct("node", "label").alias("hub"))
-    star = large.join(hubs, ["band", "bucket"]).where("label != hub.label")
-    ends = F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")
-    pairs = few.where("a.label != b.label").select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).union(star.select(*ends))
-    return pairs.distinct(), large.drop("count")
+    hubs = large.join(met, "node").groupBy("band", "bucket").agg(F.max(F.struct("met", "node")).alias("most"))
+    star = large.join(hubs.select("band", "bucket", F.col("most.node").alias("hub")), ["band", "bucket"]).where("node != hub")
+    return few.union(star.select(F.least("node", "hub"), F.greatest("node", "hub"))).distinct(), large.drop("count")
 
 
-def finer_pairs(signed: DataFrame, large: DataFrame, labels: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """Pairs of texts that shared a large bucket but are not yet connected (``labels``).
+def unconnected_texts(documents: DataFrame, large: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(node, label, text)`` of the texts whose large buckets hold more than one class."""
+    members = large.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    mixed = members.groupBy("band", "bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    wanted = members.join(mixed, ["band", "bucket"]).select("node", "label").distinct().hint("merge")
+    texts = documents.select(text_key().alias("node"), "text").join(wanted, "node")
+    return texts.groupBy("node", "label").agg(F.first("text").alias("text"))
 
-    They are compared with more central texts, and meet again in buckets of texts that share
-    further bands too. Buckets whose texts are all connected stop there, so large groups of
-    copies cost nothing more.
+
+def joined_pairs(texts: DataFrame, weights: np.ndarray, settings: NearDuplicateSettings) -> DataFrame:
+    """Pairs ``(a, b)`` of ``texts`` (``node, label, text``) with different labels, among them
+    every pair that is similar enough.
+
+    All texts list their shingles in one order, rarest first. What two texts share lies
+    behind their first common shingle, so similar texts have one early in both lists: before
+    a fifth of the longer text's weight has passed, and a ninth of the shorter one's, at a
+    similarity of 0.8. Only these beginnings are joined. Texts made from one template begin
+    with what is their own and meet nowhere.
     """
-    known = labels.withColumnRenamed("label", "known")
-    members = large.join(known, "node", "left").select("node", F.coalesce("known", "label").alias("label"), "band", "bucket")
-    pairs, members = bucket_pairs(members, settings.central, settings)
-    for depth in range(1, settings.depth):
-        following = F.element_at("bands", (F.pmod(F.col("band") + depth, F.lit(settings.bands)) + 1).cast("int"))
-        members = members.join(signed, "node").select("node", "label", "band", F.xxhash64("bucket", following).alias("bucket"))
-        more, members = bucket_pairs(members, 1, settings)
-        pairs = pairs.union(more)
-    return pairs.distinct()
+    least, n = settings.similarity - 1e-6, settings.shingle_words
+    shared = texts.sparkSession.sparkContext.broadcast((weights, inverse_frequencies(texts, n)))
+
+    def begin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        idf, rarity = shared.value
+        for batch in batches:
+            rows = []
+            for found, count in shingles(batch["text"].tolist(), n):
+                order = np.lexsort((found, -rarity[_bucket(found)]))
+                weight = (count * idf[_bucket(found)]).astype(float)[order]
+                rest = np.cumsum(weight[::-1])[::-1]
+                early = rest >= least * rest[0]
+                rows.append((rest[0], found[order][early].view(np.int64), rest[early]))
+            yield batch[["node", "label"]].assign(**dict(zip(("total", "shingle", "rest"), map(list, zip(*rows)))))
+
+    lists = texts.select("node", F.xxhash64("label").alias("label"), "text").mapInPandas(
+        begin, "node binary, label long, total double, shingle array<long>, rest array<double>"
+    )
+    spark = texts.sparkSession
+    early = lists.select("node", "label", "total", F.inline(F.arrays_zip("shingle", "rest")))
+    early = save_table(early, fresh_path(spark, "near_duplicates"))
+    # Texts of a shingle's most frequent class only meet the others, never each other.
+    classes = early.groupBy("shingle", "label").agg(F.count("*").alias("count")).groupBy("shingle")
+    classes = classes.agg(F.count("*").alias("classes"), F.max(F.struct("count", "label")).alias("most")).where("classes > 1")
+    early = early.join(classes.select("shingle", F.col("most.label").alias("main")), "shingle")
+    early = save_table(early.withColumn("main", F.col("label") == F.col("main")), fresh_path(spark, "near_duplicates"))
+    short = early.where(F.col("rest") >= 2 * least / (1 + least) * F.col("total")).withColumn("way", F.col("main").cast("int"))
+    ways = F.when(F.col("main"), F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))
+    long = early.withColumn("way", F.explode(ways))
+    x, y = (t.select("shingle", "way", F.struct("total", "node", "label", "rest").alias(c)) for t, c in ((short, "x"), (long, "y")))
+    enough = F.least("x.rest", "y.rest") >= least / (1 + least) * (F.col("x.total") + F.col("y.total"))
+    ordered = F.struct("x.total", "x.node") < F.struct("y.total", "y.node")
+    pairs = x.join(y, ["shingle", "way"]).where((F.col("x.label") != F.col("y.label")) & ordered & enough)
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
 def verified_pairs(documents: DataFrame, pairs: DataFrame, weights: np.ndarray, settings: NearDuplicateSettings) -> DataFrame:
@@ -258,13 +283,12 @@ def near_duplicate_classes(documents: DataFrame, settings: NearDuplicateSettings
 
     weights = inverse_frequencies(documents, settings.shingle_words)
     signed = stored(band_hashes(documents, weights, settings))
-    members = signed.select("node", F.col("node").alias("label"), F.posexplode("bands").alias("band", "bucket"))
-    pairs, large = bucket_pairs(members, 1, settings)
+    pairs, large = bucket_pairs(signed.select("node", F.posexplode("bands").alias("band", "bucket")), settings)
     links = stored(verified_pairs(documents, stored(pairs), weights, settings))
     labels = connected(links)
-    finer = stored(finer_pairs(signed, large, labels, settings))
-    if not finer.isEmpty():
-        labels = connected(links.union(verified_pairs(documents, finer, weights, settings)))
+    apart = stored(unconnected_texts(documents, large, labels))
+    if not apart.isEmpty():
+        labels = connected(links.union(verified_pairs(apart, stored(joined_pairs(apart, weights, settings)), weights, settings)))
     texts = documents.select(text_key().alias("node"), "doc_id").where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     named = texts.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     first = named.groupBy("label").agg(F.min("first_id").alias("class_id"))

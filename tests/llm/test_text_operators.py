@@ -58,6 +58,18 @@ def test_near_duplicates_share_a_class(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 10, 20, 30, 90, 91, 92]
 
 
+def test_near_duplicates_are_found_among_many_texts_of_one_template(spark):
+    """Pages of one template are no near duplicates, but each has one among hundreds of others."""
+    rng = random.Random(8)
+    template, rows = _words(rng, 200), []
+    for i in range(800):
+        page = template[:100] + _words(rng, 11) + template[100:]
+        rows += [(2 * i, " ".join(page)), (2 * i + 1, " ".join(page[:40] + _words(rng, 21) + page[40:]))]
+    docs = spark.createDataFrame([(i, t, None, 1) for i, t in rows], DOCS)
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert got == {i: i // 2 * 2 for i, _ in rows}
+
+
 def test_leaks_are_found_inside_long_texts(spark):
     rng = random.Random(3)
     items = [(i, " ".join(_words(rng, 30)), " ".join(_words(rng, 6))) for i in range(40)]
