@@ -1,7 +1,7 @@
 """Personal data in text: fixed patterns, and more spans learned by weak supervision.
 
 E-mail addresses, IP addresses, payment cards and phone numbers with a valid form are always
-reported. Other suspicious spans (secrets, long numbers) are judged: labelling functions
+reported. Other suspicious spans (secrets, long numbers, names) are judged: labelling functions
 vote on every span, expectation-maximisation estimates how reliable each of them is, and a
 classifier trained on the resulting probabilities decides.
 """
@@ -23,7 +23,7 @@ from ratecraft.workspace import fresh_path, save_table
 
 #: Kinds with a fixed pattern, in the order in which spans are listed; then the judged ones.
 FIXED = ("email", "ip", "card", "phone")
-KINDS = (*FIXED, "secret", "number")
+KINDS = (*FIXED, "secret", "number", "name")
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -32,7 +32,8 @@ _IP = re.compile(r"([0-9]++)(?:\.([0-9]++)\.([0-9]++)\.([0-9]++))?+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SECRET = re.compile(r"""=[ ]?["']?([A-Za-z0-9+/_-]{12,}+)""")
-_LAST_WORD = re.compile(r"(\w+)\W*\Z")
+_LAST_WORD = re.compile(r"([^\W_]+)[\W_]*\Z")
+_NEXT_PART = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 #: Gazetteers: what secrets are called, top-level domains in common use, and words that
 #: announce personal data or harmless numbers.
@@ -41,8 +42,33 @@ DOMAINS = frozenset("com org net edu gov info io co de fr es it uk us eu ca au j
 PERSONAL_WORDS = frozenset(
     "mail email contact call phone tel fax mobile card visa account iban passport ssn ip host address from login user".split()
 )
+#: What people choose as a plain word; other secrets are generated.
+CHOSEN_SECRETS = frozenset("password passwd pwd".split())
+GIVEN_NAMES = frozenset(
+    "Aaron Adam Ahmed Alan Albert Alexander Alice Ali Amanda Amy Ana Andrea Andrew Angela Anita Ann Anna Anne Anthony Antonio "
+    "Barbara Benjamin Brandon Brenda Brian Carl Carlos Carol Caroline Catherine Charles Charlotte Chen Christian Christina "
+    "Christine Christopher Claire Daniel David Deborah Dennis Diana Donald Donna Dorothy Edward Elena Elizabeth Emily Emma Eric "
+    "Fatima Francisco Frank Gary George Giovanni Gregory Hannah Hans Heather Helen Henry Ibrahim Ivan Jack Jacob James Jane Janet "
+    "Jason Jean Jeffrey Jennifer Jessica Joan John Jonathan Jorge Jose José Joseph Joshua Juan Judith Julia Julie Justin Karen "
+    "Katherine Kathleen Keith Kenneth Kevin Kimberly Larry Laura Lauren Linda Lisa Louis Lucas Luis Manuel Margaret Maria María Marie "
+    "Martha Martin Mary Matthew Megan Melissa Michael Michelle Miguel Mohamed Mohammed Muhammad Nancy Nathan Nicholas Nicole "
+    "Olga Olivia Pamela Patricia Patrick Paul Pedro Peter Philip Pierre Rachel Rebecca Richard Robert Roger Ronald Ryan Samantha "
+    "Samuel Sandra Sara Sarah Scott Sergei Sharon Sofia Sophie Stephanie Stephen Steven Susan Teresa Theresa Thomas Timothy Tyler "
+    "Victoria Vincent Virginia Walter William Yusuf Zachary".split()
+)
+#: A name that ends in one of these is a place or an institution.
+PLACE_WORDS = frozenset("Street Road Avenue Square Park Bridge Airport University College School Hospital Church Island River County Prize Award".split())
 HARMLESS_WORDS = frozenset("version isbn issn doi page pages figure table section order item part release build".split())
 
+#: A value after what secrets are called, also as the last part of api_key or accessToken.
+_NAMED_SECRET = re.compile(
+    r"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))(?i:" + "|".join(sorted(SECRET_NAMES)) + r""")["']?(?:\s?[:=]\s?|\s)"""
+    r"""(?:"([^"\n]{4,}+)"|'([^'\n]{4,}+)'|([^\s"',;&<>]{3,}[^\s"',;&<>.:!?)\]}]))"""
+)
+_ASSIGNED = re.compile(r"""[:=]\s?["']?\Z""")
+_CAPITALISED = re.compile(r"\b[^\W\d_]++(?= [^\W\d_a-z])")
+_SURNAMES = re.compile(r"(?: [A-Z]\.)?(?: [^\W\d_a-z][^\W\d_]*+(?:['’-][^\W\d_]++)*+){1,2}")
+
 
 class Span(NamedTuple):
     kind: str
@@ -85,6 +111,10 @@ def fixed_spans(text: str) -> list[Span]:
 def judged_spans(text: str, fixed: list[Span]) -> list[Span]:
     """Suspicious spans that overlap none of the ``fixed`` ones."""
     found = [Span("secret", *m.span(1)) for m in _SECRET.finditer(text)]
+    found += [Span("secret", *m.span(m.lastindex)) for m in _NAMED_SECRET.finditer(text)]
+    for m in _CAPITALISED.finditer(text):
+        if m[0] in GIVEN_NAMES and (rest := _SURNAMES.match(text, m.end())):
+            found.append(Span("name", m.start(), rest.end()))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 9 and 9 <= sum(c.isdigit() for c in m[0]):
             found.append(Span("number", *m.span()))
@@ -100,15 +130,18 @@ def judged_spans(text: str, fixed: list[Span]) -> list[Span]:
 def described(text: str, span: Span) -> Span:
     """The span with the votes of all labelling functions and its classifier features."""
     said, before = text[span.start : span.end], text[max(0, span.start - 40) : span.start]
-    word = m[1].lower() if (m := _LAST_WORD.search(before)) else ""
+    word = _NEXT_PART.split(m[1])[-1].lower() if (m := _LAST_WORD.search(before)) else ""
     digits, distinct = sum(c.isdigit() for c in said), len(set(said))
-    regex = 1 if span.kind in FIXED else 1 if re.fullmatch(r"[0-9a-fA-F]{20,}", said) else -1 if digits == len(said) < 13 else 0
+    plain = span.kind == "secret" and said.isalpha() and said[1:].islower()  # a word, as in "the key difference"
+    chosen = word in CHOSEN_SECRETS and _ASSIGNED.search(before)
+    regex = 1 if span.kind in FIXED else 1 if re.fullmatch(r"[0-9a-fA-F]{20,}", said) else -1 if plain or digits == len(said) < 13 else 0
     listed = {
         "email": 1 if said.rpartition(".")[2].lower() in DOMAINS else -1,
-        "secret": 1 if word in SECRET_NAMES else -1,
+        "secret": 1 if word in SECRET_NAMES and (chosen or not plain) else -1,
+        "name": -1 if said.rpartition(" ")[2] in PLACE_WORDS else 1,
     }.get(span.kind, 0)
     context = 1 if word in PERSONAL_WORDS | SECRET_NAMES else -1 if word in HARMLESS_WORDS else 0
-    variety = 1 if distinct >= 8 else -1 if distinct <= 3 else 0
+    variety = 0 if plain or span.kind == "name" else 1 if distinct >= 8 else -1 if distinct <= 3 else 0
     checked = 0 if span.kind not in ("card", "number") else 1 if span.kind == "card" else -1
     votes = (regex, listed, context, variety, checked)
     facts = (

@@ -108,6 +108,22 @@ def test_personal_data_positions_and_redaction(spark):
     assert clean[1] == 'é mail <EMAIL>, ip <IP> or 10.0.0.256, card <CARD>, <PHONE> token = "<SECRET>"' and clean[8] is None
 
 
+def test_secrets_after_their_names_and_personal_names_are_judged(spark):
+    # Made-up secrets, people and addresses; the card number is a well-known test number.
+    secrets = ['{"api_key": "Zk3-x9!Qw7Lm"}', "password: letmein", "Authorization: Bearer aB3.dE5-fG7hJ9", "accessToken=Qx7Rt2"]
+    others = ["the key difference is", "sorted(rows, key=lambda row: row)", "at Martin Luther University", "a secret understanding"]
+    texts = [*secrets, "written by Maria Garcia-Lopez today", *others]
+    usual = ['mail a.b@c.example.org, ip 10.0.0.1, card 4111 1111 1111 1111, call +49 (30) 1234-567 token = "' + "0f3a" * 10 + '"']
+    usual += ["order 123456789 shipped", "isbn 9781234567897"]
+    docs = spark.createDataFrame([(i, t, None, 1) for i, t in enumerate(texts)], DOCS)
+    model = personal_data.fit_span_model(spark.createDataFrame([(0, t, None, 1) for t in (texts + usual * 3) * 20], DOCS))
+    clean = personal_data.redact_personal_data(docs, model).orderBy("doc_id").collect()
+    assert [r.text for r in clean] == [
+        '{"api_key": "<SECRET>"}', "password: <SECRET>", "Authorization: Bearer <SECRET>", "accessToken=<SECRET>",
+        "written by <NAME> today", *others,
+    ]
+
+
 def test_quality_classifier_learns_held_out_texts(spark):
     rng = random.Random(6)
     rows = [(i, (" | " if i % 2 else " ").join(_words(rng, 40))) for i in range(400)] + [(900, None), (901, "")]
