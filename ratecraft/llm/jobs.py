@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.llm import benchmark_leaks, kd_search, main_text, near_duplicates, personal_data, quality, repeated_passages, source_mixing
+from ratecraft.llm import (
+    benchmark_leaks, byte_tokens, kd_search, main_text, near_duplicates, personal_data, quality, repeated_passages,
+    source_divergence, source_mixing, vector_codes,
+)
 from ratecraft.sources.tables import read_table
+from ratecraft.workspace import fresh_path, save_table
 
 #: Documents whose quality score is below this are rejected.
 QUALITY_CUT = 0.3
@@ -99,3 +106,36 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     left = repeated_passages.remove_repeated_passages(documents)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes of all embeddings, how far each is from its vector, and the same summed by label."""
+    vectors = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding", "label"])
+    vectors = vectors.where(vector_codes.is_finite(F.col("embedding")))
+    books = vector_codes.fit_codebooks(vectors)
+    coded = vector_codes.encode_vectors(vectors, books).select("vec_id", "label", "compressed.*")
+    coded = save_table(coded, fresh_path(spark, "compressed_embeddings"))
+    labels = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def document_tokens(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Token ids of every document and the bytes they decode to, as digests.
+
+    ``rank_file`` defaults to the multilingual vocabulary in the folder ``TOKENIZER_DIR``."""
+    path = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    tokens = byte_tokens.ByteTokens(byte_tokens.read_ranks(path))
+    documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    encoded = byte_tokens.encode_texts(documents, tokens).select("doc_id", "token_ids")
+    return byte_tokens.decode_texts(encoded, tokens).select(
+        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def source_word_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the terms that mark each."""
+    return source_divergence.source_divergence(read_table(spark, data_dir, "documents", ["lang", "source", "text"]))
