@@ -137,7 +137,8 @@ def _moved(table: DataFrame, books: Codebooks, settings: CodebookSettings) -> np
                 n += np.bincount(cell, minlength=len(n))
                 np.add.at(total, cell, parts.reshape(-1, width))
         used = np.flatnonzero(n)
-        yield pd.DataFrame({"cell": used, "n": n[used], "total": list(total[used])})
+        if len(used):
+            yield pd.DataFrame({"cell": used, "n": n[used], "total": list(total[used])})
 
     partial = table.mapInPandas(add_up, "cell long, n long, total array<long>")
     sums = [F.sum(F.col("total")[i]) for i in range(width)]
