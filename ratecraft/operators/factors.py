@@ -1,26 +1,29 @@
 """Matrix-factorisation (ALS) models of ratings.
 
-The model is explicit-feedback ALS with weighted-lambda regularisation: every sweep first
-solves each movie vector, then each user vector, from
+The model is ALS with weighted-lambda regularisation: every sweep first solves each movie
+vector, then each user vector, from
 ``(Q'Q + reg_param * n * I) p = Q'r`` where ``Q`` stacks the other side's vectors of the
 id's ``n`` training rows (repeats included) and ``r`` holds their ratings. The seed fixes
-the random start.
+the random start. Settings also give two variants: vectors without negative components, and
+a model of which movies users rate at all.
 
-Every fit runs the same sweeps of Spark joins, shuffles and aggregations, whatever the size
-of the data:
+Every fit runs the same sweeps, whatever the size of the data:
 
 * The training rows are written once to the shared folder, each with a stored random draw.
   An id with more than ``shard_rows`` training rows is split into
   ``ceil(n / shard_rows)`` shards by that draw; every other id is one shard. So a movie
   holding a third of all ratings is worked on by thousands of tasks, never one.
-* A half-sweep brings each row the other side's vector: looked up in a broadcast matrix when
-  that side's vectors are under ``BROADCAST_VECTOR_BYTES`` (checked from their count), so
-  only the narrow rows are clustered by (solved id, shard); else by a shuffle join on (id,
+* A half-sweep brings each row the other side's vector. Where that side's vectors are under
+  ``BROADCAST_VECTOR_BYTES`` (checked from their count), every task looks them up in a
+  broadcast matrix. The rows were then packed once per side, clustered by the solved id, so
+  no half-sweep shuffles anything. Larger sides meet the rows in a shuffle join on (id,
   shard) in which the vector of a split id is repeated once per shard, so the join spreads
-  evenly, with the joined rows clustered afterwards. Then one ``mapInPandas`` pass per
-  partition adds up each group's ``Q'Q``, ``Q'r`` and ``n`` in numpy, carrying a group
-  across Arrow batches, and solves all whole ids of a batch at once. Split ids emit their partial sums instead; a
-  native aggregation adds them cell by cell (combined map-side) before they are solved.
+  evenly, with the joined rows clustered afterwards.
+* One ``mapInPandas`` pass per partition solves the ids in slices, so its memory depends
+  neither on how many ids a batch holds nor on how many rows an id has. An id with fewer
+  rows than the rank is solved by the equally large system of its rows. Ids whose rows lie in several
+  tasks emit partial sums; a native aggregation adds them cell by cell (combined map-side)
+  before they are solved.
 * User vectors start as seeded Gaussian unit vectors computed from the id, so the start
   never depends on partitioning or task order.
 * Each half-sweep's vectors are written to the shared folder and read back, which cuts the
@@ -33,11 +36,12 @@ otherwise); ids may be any 64-bit integers.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecraft.operators.means import MeanModel
@@ -56,18 +60,31 @@ USER_BLOCK = 10_000
 ITEM_BLOCK = 20_000
 SCORES_PER_SLICE = 4_000_000
 
-_SOLVED = "id long, features array<float>, shard int, n long, gram array<double>, rhs array<double>"
+# Most ratings of an id in one packed row, so that a batch of rows stays small.
+PACKED_ROWS = 4_000
+# Numbers in the equations that a task solves at once.
+SOLVED_CELLS = 4_000_000
+
+_SOLVED = "id long, features array<float>, n long, gram array<double>, rhs array<double>"
 
 
 @dataclass(frozen=True)
 class FactorSettings:
-    """ALS settings; the defaults are the ones every factor job uses."""
+    """ALS settings; the defaults are the ones every explicit factor job uses.
+
+    ``nonnegative`` keeps negative components out of all vectors. ``implicit`` fits whether a
+    user rated a movie at all: each training row must be a different pair with the rating 1, all other
+    pairs count as 0, and ``weight`` says how much more a rated pair weighs than another.
+    """
 
     rank: int = 70
     max_iter: int = 5
     reg_param: float = 0.01
     seed: int = 123
     shard_rows: int = SHARD_ROWS
+    nonnegative: bool = False
+    implicit: bool = False
+    weight: float = 2.0
 
 
 DEFAULT_SETTINGS = FactorSettings()
@@ -76,13 +93,16 @@ DEFAULT_SETTINGS = FactorSettings()
 @dataclass(frozen=True)
 class Observations:
     """Training rows ``u, i, r`` with each row's shard on both sides (``u_shard``,
-    ``i_shard``) and whether its id is split (``u_split``, ``i_split``), and the split ids of each side (``id, shards``)."""
+    ``i_shard``) and whether its id is split (``u_split``, ``i_split``), and the split ids of
+    each side (``id, shards``). ``packed`` keeps the rows as half-sweeps read them, by solved
+    side, once they are needed."""
 
     rows: DataFrame
     split_users: DataFrame
     split_items: DataFrame
     has_split_users: bool
     has_split_items: bool
+    packed: dict[str, DataFrame] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -121,8 +141,10 @@ def prepare(train: DataFrame, rating: str = RATING, settings: FactorSettings = D
         .alias("r"),
     )
     pairs = stored(pairs.withColumn("draw", F.rand(settings.seed)))
-    split_users, any_users = _split_ids(pairs, "u", settings.shard_rows)
-    split_items, any_items = _split_ids(pairs, "i", settings.shard_rows)
+    split_users, any_users = split_items, any_items = spark.createDataFrame([], "id long, shards int"), False
+    if pairs.count() > settings.shard_rows:  # else no id can have as many
+        split_users, any_users = _split_ids(pairs, "u", settings.shard_rows)
+        split_items, any_items = _split_ids(pairs, "i", settings.shard_rows)
     rows = pairs
     for key, split, present in (("u", split_users, any_users), ("i", split_items, any_items)):
         if present:
@@ -144,11 +166,12 @@ def start_vectors(ids: DataFrame, rank: int, seed: int) -> DataFrame:
     """Unit vectors of seeded Gaussian draws, a pure function of ``(seed, id)``."""
     scale = float(1 << 52)
 
-    def uniform(j: int):
-        return (F.pmod(F.xxhash64(F.lit(seed), F.col("id"), F.lit(j)), F.lit(1 << 52)) + 0.5) / scale
+    def uniform(j: Column):
+        return (F.pmod(F.xxhash64(F.lit(seed), F.col("id"), j), F.lit(1 << 52)) + 0.5) / scale
 
-    draws = F.array(
-        *[F.sqrt(-2.0 * F.log(uniform(2 * j))) * F.cos(2.0 * math.pi * uniform(2 * j + 1)) for j in range(rank)]
+    draws = F.transform(
+        F.sequence(F.lit(0), F.lit(rank - 1)),
+        lambda j: F.sqrt(-2.0 * F.log(uniform(j * 2))) * F.cos(2.0 * math.pi * uniform(j * 2 + 1)),
     )
     raw = ids.select("id", draws.alias("raw"))
     norm = F.sqrt(F.aggregate("raw", F.lit(0.0), lambda acc, x: acc + x * x))
@@ -157,46 +180,93 @@ def start_vectors(ids: DataFrame, rank: int, seed: int) -> DataFrame:
     return raw.select("id", F.zip_with("raw", norms, lambda x, n: (x / n).cast("float")).alias("features"))
 
 
-def _solve(grams: np.ndarray, rhs: np.ndarray, counts: np.ndarray, reg: float) -> np.ndarray:
-    rank = grams.shape[-1]
-    lhs = grams + (reg * counts)[:, None, None] * np.eye(rank)[None, :, :]
-    return np.linalg.solve(lhs, rhs[:, :, None])[:, :, 0].astype(np.float32)
-
-
-def _emit(groups: list, reg: float) -> pd.DataFrame:
-    whole = [g for g in groups if not g[2]]
-    parts = [g for g in groups if g[2]]
-    frames = []
-    if whole:
-        solved = _solve(
-            np.stack([g[4] for g in whole]), np.stack([g[5] for g in whole]), np.array([g[3] for g in whole]), reg
-        )
-        frames.append(
-            pd.DataFrame(
-                {
-                    "id": [g[0] for g in whole],
-                    "features": list(solved),
-                    "shard": [g[1] for g in whole],
-                    "n": [g[3] for g in whole],
-                    "gram": None,
-                    "rhs": None,
-                }
-            )
-        )
-    if parts:
-        frames.append(
-            pd.DataFrame(
-                {
-                    "id": [g[0] for g in parts],
-                    "features": None,
-                    "shard": [g[1] for g in parts],
-                    "n": [g[3] for g in parts],
-                    "gram": [g[4].ravel() for g in parts],
-                    "rhs": [g[5] for g in parts],
-                }
-            )
-        )
-    return pd.concat(frames, ignore_index=True)
+@dataclass(frozen=True)
+class Equations:
+    """Solves ids from the vectors and ratings of their training rows.
+
+    ``common`` is the sum of ``q q'`` over all vectors of the other side, which the implicit
+    model needs."""
+
+    settings: FactorSettings
+    common: np.ndarray | None = None
+
+    def sums(self, start: int, end: int, ratings: np.ndarray, vectors_of: Callable) -> tuple[np.ndarray, np.ndarray]:
+        """``Q'Q`` and ``Q'r`` of the rows from ``start`` to ``end``, some rows at a time."""
+        rank = self.settings.rank
+        gram, rhs = np.zeros((rank, rank)), np.zeros(rank)
+        step = SOLVED_CELLS // rank
+        for lo in range(start, end, step):
+            q = vectors_of(np.arange(lo, min(end, lo + step)))
+            gram += q.T @ q
+            rhs += q.T @ ratings[lo : lo + len(q)]
+        return gram, rhs
+
+    def solve(self, grams: np.ndarray, rhs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Vectors of ids with the given sums over ``counts`` training rows each."""
+        settings = self.settings
+        if settings.implicit:
+            grams, rhs = self.common + (settings.weight - 1) * grams, settings.weight * rhs
+        lhs = grams + (settings.reg_param * counts)[:, None, None] * np.eye(settings.rank)[None, :, :]
+        if settings.nonnegative:
+            return nonnegative_solution(lhs, rhs).astype(np.float32)
+        return np.linalg.solve(lhs, rhs[:, :, None])[:, :, 0].astype(np.float32)
+
+    def solve_rows(self, starts: np.ndarray, counts: np.ndarray, ratings: np.ndarray, vectors_of: Callable) -> np.ndarray:
+        """Vectors of ids whose rows begin at ``starts``; ``vectors_of`` gives rows' vectors.
+
+        With ``n`` rows, fewer than the rank, ``p = Q'a`` where ``(QQ' + reg_param * n * I) a = r``."""
+        settings = self.settings
+        solved = np.empty((len(counts), settings.rank), np.float32)
+        plain = not (settings.implicit or settings.nonnegative)
+        order = np.argsort(counts, kind="stable")
+        few = int(np.searchsorted(counts[order], settings.rank)) if plain else 0
+        edges = np.r_[0, np.flatnonzero(np.diff(counts[order[:few]])) + 1, few]
+        for begin, end in zip(edges[:-1], edges[1:]):
+            n = int(counts[order[begin]]) if end > begin else 0
+            step = max(1, SOLVED_CELLS // (settings.rank * max(n, 1)))
+            for lo in range(begin, end, step):
+                at = order[lo : min(end, lo + step)]
+                rows = starts[at][:, None] + np.arange(n)
+                q = vectors_of(rows)
+                kernel = q @ q.transpose(0, 2, 1) + settings.reg_param * n * np.eye(n)
+                solved[at] = (np.linalg.solve(kernel, ratings[rows][:, :, None]).transpose(0, 2, 1) @ q)[:, 0]
+        step = max(1, SOLVED_CELLS // settings.rank**2)
+        for lo in range(few, len(order), step):
+            at = order[lo : lo + step]
+            sums = [self.sums(starts[i], starts[i] + counts[i], ratings, vectors_of) for i in at]
+            solved[at] = self.solve(np.stack([g for g, _ in sums]), np.stack([r for _, r in sums]), counts[at])
+        return solved
+
+
+def nonnegative_solution(lhs: np.ndarray, rhs: np.ndarray, tolerance: float = 1e-7, sweeps: int = 2000) -> np.ndarray:
+    """For each symmetric positive definite ``lhs`` the ``x >= 0`` that minimises
+    ``x' lhs x / 2 - rhs' x``, by cyclic coordinate descent over all systems at once.
+
+    A system is left once a whole cycle moves it by less than ``tolerance`` of its size."""
+    x = np.zeros_like(rhs)
+    active = np.arange(len(rhs))
+    slope = -rhs.copy()
+    for _ in range(sweeps):
+        a, g, own, moved = lhs[active], slope[active], x[active], np.zeros(len(active))
+        for j in range(rhs.shape[1]):
+            step = np.maximum(own[:, j] - g[:, j] / a[:, j, j], 0.0) - own[:, j]
+            own[:, j] += step
+            g += step[:, None] * a[:, j]
+            moved = np.maximum(moved, np.abs(step))
+        x[active], slope[active] = own, g
+        active = active[moved > tolerance * np.maximum(np.abs(own).max(axis=1), 1e-3)]
+        if len(active) == 0:
+            break
+    return x
+
+
+def _whole(ids: np.ndarray, solved: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame({"id": ids, "features": list(solved), "n": None, "gram": None, "rhs": None})
+
+
+def _partial(part: list) -> pd.DataFrame:
+    id_, n, gram, rhs = part
+    return pd.DataFrame({"id": [id_], "features": [None], "n": [n], "gram": [gram.ravel()], "rhs": [rhs]})
 
 
 def _matrix(vectors: DataFrame, rank: int) -> tuple[np.ndarray, np.ndarray]:
@@ -208,69 +278,187 @@ def _matrix(vectors: DataFrame, rank: int) -> tuple[np.ndarray, np.ndarray]:
     return ids[order], features[order]
 
 
-def _normal_equations(reg: float, known=None):
-    """Per-partition pass over rows clustered by ``(id, shard)``: the sums of each group,
-    solved for whole ids and kept as partial sums for split ones. The other side's vectors
-    are in the rows' ``features``, or looked up by ``other`` in the broadcast ``known``."""
+def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows clustered by ``(id, shard)``, packed into one row per id or several of at most
+    ``PACKED_ROWS``. The last of an id that is not split says how many rows it has in total."""
+    last, seen = None, 0
+    held: pd.DataFrame | None = None
+
+    for batch in batches:
+        if batch.empty:
+            continue
+        ids, shards = batch["id"].to_numpy(), batch["shard"].to_numpy()
+        new = np.r_[True, (ids[1:] != ids[:-1]) | (shards[1:] != shards[:-1])]
+        group_start = np.flatnonzero(new)[np.cumsum(new) - 1]
+        cut = np.flatnonzero(new | ((np.arange(len(ids)) - group_start) % PACKED_ROWS == 0))
+        ends = np.r_[cut[1:], len(ids)]
+        others, ratings = batch["other"].to_numpy(), batch["r"].to_numpy(np.float64)
+        out = pd.DataFrame(
+            {
+                "id": ids[cut], "others": [others[a:z] for a, z in zip(cut, ends)],
+                "ratings": [ratings[a:z] for a, z in zip(cut, ends)],
+            }
+        )
+        # Rows of the group so far, counted on from the batch before.
+        goes_on = last == (ids[0], shards[0])
+        counted = ends - group_start[cut] + np.where(group_start[cut] == 0, seen if goes_on else 0, 0)
+        closes = np.r_[new[cut[1:]], False]
+        split = batch["split"].to_numpy()[cut]
+        out["total"] = np.where(closes & ~split, counted, 0)
+        if held is not None:
+            if not goes_on and not held_split:
+                held["total"] = seen
+            yield held
+        if len(out) > 1:
+            yield out.iloc[:-1]
+        held, held_split = out.iloc[-1:].copy(), bool(split[-1])
+        last, seen = (ids[-1], shards[-1]), int(counted[-1])
+    if held is not None:
+        if not held_split:
+            held["total"] = seen
+        yield held
+
+
+def _packed_rows(obs: Observations, solve_items: bool) -> DataFrame:
+    """The training rows as the half-sweeps of one side read them: ``id, others, ratings,
+    total``, stored once."""
+    src, dst = ("u", "i") if solve_items else ("i", "u")
+    if dst not in obs.packed:
+        spark = obs.rows.sparkSession
+        rows = obs.rows.select(
+            F.col(dst).alias("id"), F.col(f"{dst}_shard").alias("shard"), F.col(f"{dst}_split").alias("split"),
+            F.col(src).alias("other"), "r",
+        )
+        # The rows are small but their equations are not: a stated number keeps adaptive
+        # execution from gathering them in a few tasks.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        packed = rows.repartition(tasks, "id", "shard").sortWithinPartitions("id", "shard").mapInPandas(
+            _pack, "id long, others array<long>, ratings array<double>, total long"
+        )
+        obs.packed[dst] = save_table(packed, fresh_path(spark, "factor-packed-rows"))
+    return obs.packed[dst]
+
 
-    def run(batches):
-        carry = None
-        for pdf in batches:
-            if pdf.empty:
+def _solve_packed_rows(equations: Equations, known):
+    """Solve the ids of packed rows with the other side's vectors, looked up in ``known``."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known_ids, vectors = known.value
+        part = None  # id, rows, Q'Q and Q'r of an id whose rows are not all seen yet
+        for batch in batches:
+            if batch.empty:
                 continue
-            ids = pdf["id"].to_numpy()
-            shards = pdf["shard"].to_numpy()
-            split = pdf["split"].to_numpy()
-            if known is None:
-                q = np.stack(pdf["features"].to_numpy()).astype(np.float64)
-            else:
-                known_ids, vectors = known.value
-                q = vectors[np.searchsorted(known_ids, pdf["other"].to_numpy())].astype(np.float64)
-            r = pdf["r"].to_numpy(dtype=np.float64)
-            starts = np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]) | (shards[1:] != shards[:-1])])
-            ends = np.r_[starts[1:], len(ids)]
-            groups = [
-                [ids[s], shards[s], bool(split[s]), e - s, q[s:e].T @ q[s:e], q[s:e].T @ r[s:e]]
-                for s, e in zip(starts, ends)
-            ]
-            if carry is not None:
-                first = groups[0]
-                if first[0] == carry[0] and first[1] == carry[1]:
-                    first[3] += carry[3]
-                    first[4] += carry[4]
-                    first[5] += carry[5]
-                else:
-                    groups.insert(0, carry)
-            carry = groups.pop()
-            if groups:
-                yield _emit(groups, reg)
-        if carry is not None:
-            yield _emit([carry], reg)
+            ids, totals = batch["id"].to_numpy(), batch["total"].to_numpy()
+            counts = np.fromiter(map(len, batch["others"]), np.int64, len(batch))
+            starts = np.cumsum(counts) - counts
+            at = np.searchsorted(known_ids, np.concatenate(batch["others"].to_numpy()))
+            ratings = np.concatenate(batch["ratings"].to_numpy())
+
+            def vectors_of(rows: np.ndarray) -> np.ndarray:
+                return vectors[at[rows]].astype(np.float64)
+
+            whole = counts == totals
+            if whole.any():
+                yield _whole(ids[whole], equations.solve_rows(starts[whole], counts[whole], ratings, vectors_of))
+            for i in np.flatnonzero(~whole):
+                gram, rhs = equations.sums(starts[i], starts[i] + counts[i], ratings, vectors_of)
+                if part is not None and part[0] != ids[i]:
+                    yield _partial(part)
+                    part = None
+                part = [ids[i], counts[i], gram, rhs] if part is None else [ids[i], part[1] + counts[i], part[2] + gram, part[3] + rhs]
+                if part[1] == totals[i]:
+                    yield _whole(ids[i : i + 1], equations.solve(part[2][None], part[3][None], np.array([part[1]])))
+                    part = None
+        if part is not None:
+            yield _partial(part)
 
     return run
 
 
-def _solve_packed(rank: int, reg: float):
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
+def _solve_joined_rows(equations: Equations):
+    """Solve ids from rows clustered by ``(id, shard)`` that carry the other side's vectors."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, key = None, None
+
+        def closed() -> pd.DataFrame:
+            if key[2]:
+                return _partial(part)
+            return _whole(np.array([part[0]]), equations.solve(part[2][None], part[3][None], np.array([part[1]])))
+
+        for batch in batches:
+            if batch.empty:
                 continue
-            cells = np.stack([np.array([c["v"] for c in row]) for row in pdf["cells"]])
-            grams = cells[:, : rank * rank].reshape(-1, rank, rank)
-            rhs = cells[:, rank * rank :]
-            solved = _solve(grams, rhs, pdf["n"].to_numpy(dtype=np.float64), reg)
-            yield pd.DataFrame({"id": pdf["id"], "features": list(solved)})
+            ids, shards, split = (batch[c].to_numpy() for c in ("id", "shard", "split"))
+            q = np.stack(batch["features"].to_numpy())
+            ratings = batch["r"].to_numpy(dtype=np.float64)
+            starts = np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]) | (shards[1:] != shards[:-1])])
+            counts = np.diff(np.r_[starts, len(ids)])
+
+            def vectors_of(rows: np.ndarray) -> np.ndarray:
+                return q[rows].astype(np.float64)
+
+            # The first and the last group may go on in another batch.
+            inner = ~split[starts]
+            inner[[0, -1]] = False
+            if inner.any():
+                yield _whole(ids[starts[inner]], equations.solve_rows(starts[inner], counts[inner], ratings, vectors_of))
+            for i in np.flatnonzero(~inner):
+                at = starts[i]
+                gram, rhs = equations.sums(at, at + counts[i], ratings, vectors_of)
+                if key == (ids[at], shards[at], split[at]):
+                    part = [ids[at], part[1] + counts[i], part[2] + gram, part[3] + rhs]
+                    continue
+                if part is not None:
+                    yield closed()
+                part, key = [ids[at], counts[i], gram, rhs], (ids[at], shards[at], split[at])
+        if part is not None:
+            yield closed()
 
     return run
 
 
-def _merge_split(partials: DataFrame, rank: int, reg: float) -> DataFrame:
-    """Solve split ids from their shards' partial sums, added cell by cell."""
+def _solve_sums(equations: Equations):
+    rank = equations.settings.rank
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for lo in range(0, len(batch), 256):
+                part = batch.iloc[lo : lo + 256]
+                cells = np.stack([np.array([c["v"] for c in row]) for row in part["cells"]])
+                grams = cells[:, : rank * rank].reshape(-1, rank, rank)
+                solved = equations.solve(grams, cells[:, rank * rank :], part["n"].to_numpy(dtype=np.float64))
+                yield pd.DataFrame({"id": part["id"], "features": list(solved)})
+
+    return run
+
+
+def _merge_partial(partials: DataFrame, equations: Equations) -> DataFrame:
+    """Solve ids from the partial sums of several tasks, added cell by cell."""
     cells = partials.select("id", F.posexplode(F.concat("gram", "rhs")).alias("cell", "v"))
     sums = cells.groupBy("id", "cell").agg(F.sum("v").alias("v"))
     counts = partials.groupBy("id").agg(F.sum("n").alias("n"))
     packed = sums.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("cell", "v"))).alias("cells"))
-    return packed.join(counts, "id").mapInPandas(_solve_packed(rank, reg), "id long, features array<float>")
+    return packed.join(counts, "id").mapInPandas(_solve_sums(equations), "id long, features array<float>")
+
+
+def common_gram(vectors: DataFrame, rank: int) -> np.ndarray:
+    """The sum of ``q q'`` over all ``vectors``, added up in the tasks."""
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        gram = np.zeros((rank, rank))
+        for batch in batches:
+            if len(batch):
+                q = np.stack(batch["features"].to_numpy()).astype(np.float64)
+                gram += q.T @ q
+        yield pd.DataFrame({"cell": np.arange(rank * rank), "v": gram.ravel()})
+
+    cells = vectors.select("features").mapInPandas(add_up, "cell int, v double")
+    rows = cells.groupBy("cell").agg(F.sum("v").alias("v")).collect()  # rank * rank rows
+    gram = np.zeros(rank * rank)
+    for row in rows:
+        gram[row.cell] = row.v
+    return gram.reshape(rank, rank)
 
 
 def _half_sweep(
@@ -278,43 +466,41 @@ def _half_sweep(
 ) -> DataFrame:
     """Solve one side from the other side's ``vectors``.
 
-    With ``broadcast_vectors`` (a size-checked table) only the narrow rows are clustered by
-    (solved id, shard), and each task looks the vectors up. Otherwise rows and vectors meet in a
-    shuffle join on (id, shard), each split id's vector repeated once per shard, and the
-    joined rows are clustered afterwards."""
-    src, dst = ("u", "i") if solve_items else ("i", "u")
-    rows = obs.rows.select(
-        F.col(dst).alias("id"), F.col(f"{dst}_shard").alias("shard"), F.col(f"{dst}_split").alias("split"),
-        src, f"{src}_shard", "r",
-    )
+    With ``broadcast_vectors`` (a size-checked table) each task looks them up for its packed
+    rows. Otherwise rows and vectors meet in a shuffle join on (id, shard), each split id's
+    vector repeated once per shard, and the joined rows are clustered afterwards."""
     spark = obs.rows.sparkSession
-    known = None
+    equations = Equations(settings, common_gram(vectors, settings.rank) if settings.implicit else None)
     if broadcast_vectors:
         known = spark.sparkContext.broadcast(_matrix(vectors, settings.rank))
-        # The rows are small but their equations are not: a stated number keeps adaptive
-        # execution from gathering them in a few tasks.
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        clustered = rows.repartition(tasks, "id", "shard").withColumnRenamed(src, "other")
+        solved = _packed_rows(obs, solve_items).mapInPandas(_solve_packed_rows(equations, known), _SOLVED)
     else:
+        src, dst = ("u", "i") if solve_items else ("i", "u")
         src_split = obs.split_users if solve_items else obs.split_items
         repeated = vectors.join(src_split, "id", "left").select(
             F.col("id").alias(src),
             F.explode(F.sequence(F.lit(0), F.coalesce("shards", F.lit(1)) - 1)).alias(f"{src}_shard"),
             "features",
         )
+        rows = obs.rows.select(
+            F.col(dst).alias("id"), F.col(f"{dst}_shard").alias("shard"), F.col(f"{dst}_split").alias("split"),
+            src, f"{src}_shard", "r",
+        )
         clustered = rows.join(repeated, [src, f"{src}_shard"]).repartition("id", "shard")
-    solved = (
-        clustered.select("id", "shard", "split", "r", "features" if known is None else "other")
-        .sortWithinPartitions("id", "shard")
-        .mapInPandas(_normal_equations(settings.reg_param, known), _SOLVED)
-    )
+        solved = (
+            clustered.select("id", "shard", "split", "r", "features")
+            .sortWithinPartitions("id", "shard")
+            .mapInPandas(_solve_joined_rows(equations), _SOLVED)
+        )
     side = "movie" if solve_items else "user"
-    if not (obs.has_split_items if solve_items else obs.has_split_users):
-        return save_table(solved.select("id", "features"), fresh_path(spark, f"factor-{side}-vectors"))
-    stored = save_table(solved, fresh_path(spark, f"factor-{side}-sums"))
+    stored = save_table(solved, fresh_path(spark, f"factor-{side}-vectors"))
+    partial = stored.where(F.col("gram").isNotNull())
     whole = stored.where(F.col("gram").isNull()).select("id", "features")
-    merged = _merge_split(stored.where(F.col("gram").isNotNull()), settings.rank, settings.reg_param)
-    return save_table(whole.unionByName(merged), fresh_path(spark, f"factor-{side}-vectors"))
+    if partial.isEmpty():
+        return whole
+    return save_table(
+        whole.unionByName(_merge_partial(partial, equations)), fresh_path(spark, f"factor-{side}-vectors")
+    )
 
 
 def fit_prepared(obs: Observations, settings: FactorSettings = DEFAULT_SETTINGS) -> FactorModel:

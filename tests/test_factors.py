@@ -195,3 +195,43 @@ def test_recommended_scores_equal_pair_scores(fitted):
     joined = recs.join(scored, ["userId", "movieId"]).collect()
     assert len(joined) == recs.count()
     assert all(r.score == r.again for r in joined)
+
+
+def test_ids_over_several_batches_are_solved_as_a_whole(spark, hot):
+    """Batches of seven rows cut almost every id's rows, in both ways of bringing vectors."""
+    settings = factors.FactorSettings(rank=8, max_iter=1, shard_rows=100)
+    whole = {r.id: r.features for r in factors.fit_factors(hot, settings).item_factors.collect()}
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "7")
+    try:
+        for bound in (factors.BROADCAST_VECTOR_BYTES, 0):
+            with pytest.MonkeyPatch.context() as patch:
+                patch.setattr(factors, "BROADCAST_VECTOR_BYTES", bound)
+                cut = {r.id: r.features for r in factors.fit_factors(hot, settings).item_factors.collect()}
+            assert set(cut) == set(whole)
+            assert all(cut[i] == pytest.approx(whole[i], rel=1e-4, abs=1e-5) for i in whole)
+    finally:
+        spark.conf.set(name, before)
+
+
+def test_few_rows_and_many_rows_solve_the_same_equations():
+    rng = np.random.default_rng(3)
+    vectors, ratings = rng.normal(size=(400, 6)), rng.normal(size=400)
+    counts = rng.integers(1, 13, 60)
+    starts = np.cumsum(counts) - counts
+    solved = factors.Equations(factors.FactorSettings(rank=6)).solve_rows(starts, counts, ratings, lambda rows: vectors[rows])
+    for start, n, got in zip(starts, counts, solved):
+        q, r = vectors[start : start + n], ratings[start : start + n]
+        assert np.allclose(got, np.linalg.solve(q.T @ q + 0.01 * n * np.eye(6), q.T @ r), rtol=1e-4, atol=1e-5)
+
+
+def test_nonnegative_solutions_are_optimal():
+    rng = np.random.default_rng(4)
+    q, r = rng.normal(size=(50, 30, 8)), rng.normal(size=(50, 30))
+    lhs = q.transpose(0, 2, 1) @ q + 0.3 * np.eye(8)
+    rhs = (q.transpose(0, 2, 1) @ r[:, :, None])[:, :, 0]
+    x = factors.nonnegative_solution(lhs, rhs)
+    slope = (lhs @ x[:, :, None])[:, :, 0] - rhs
+    assert (x >= 0).all() and (x == 0).any()
+    assert np.abs(slope[x > 0]).max() < 1e-4 and slope[x == 0].min() > -1e-4
