@@ -162,8 +162,9 @@ def prepare(train: DataFrame, rating: str = RATING, settings: FactorSettings = D
     return Observations(rows, split_users, split_items, any_users, any_items)
 
 
-def start_vectors(ids: DataFrame, rank: int, seed: int) -> DataFrame:
-    """Unit vectors of seeded Gaussian draws, a pure function of ``(seed, id)``."""
+def start_vectors(ids: DataFrame, rank: int, seed: int, nonnegative: bool = False) -> DataFrame:
+    """Unit vectors of seeded Gaussian draws (their sizes, if ``nonnegative``), a pure function
+    of ``(seed, id)``."""
     scale = float(1 << 52)
 
     def uniform(j: Column):
@@ -173,7 +174,7 @@ def start_vectors(ids: DataFrame, rank: int, seed: int) -> DataFrame:
         F.sequence(F.lit(0), F.lit(rank - 1)),
         lambda j: F.sqrt(-2.0 * F.log(uniform(j * 2))) * F.cos(2.0 * math.pi * uniform(j * 2 + 1)),
     )
-    raw = ids.select("id", draws.alias("raw"))
+    raw = ids.select("id", (F.transform(draws, F.abs) if nonnegative else draws).alias("raw"))
     norm = F.sqrt(F.aggregate("raw", F.lit(0.0), lambda acc, x: acc + x * x))
     # Named inside the lambda, the norm would be computed again for every component.
     norms = F.array_repeat(norm, rank)
@@ -238,26 +239,35 @@ class Equations:
         return solved
 
 
-def nonnegative_solution(lhs: np.ndarray, rhs: np.ndarray, tolerance: float = 1e-7, sweeps: int = 2000) -> np.ndarray:
+def nonnegative_solution(lhs: np.ndarray, rhs: np.ndarray) -> np.ndarray:
     """For each symmetric positive definite ``lhs`` the ``x >= 0`` that minimises
-    ``x' lhs x / 2 - rhs' x``, by cyclic coordinate descent over all systems at once.
-
-    A system is left once a whole cycle moves it by less than ``tolerance`` of its size."""
-    x = np.zeros_like(rhs)
-    active = np.arange(len(rhs))
-    slope = -rhs.copy()
-    for _ in range(sweeps):
-        a, g, own, moved = lhs[active], slope[active], x[active], np.zeros(len(active))
-        for j in range(rhs.shape[1]):
-            step = np.maximum(own[:, j] - g[:, j] / a[:, j, j], 0.0) - own[:, j]
-            own[:, j] += step
-            g += step[:, None] * a[:, j]
-            moved = np.maximum(moved, np.abs(step))
-        x[active], slope[active] = own, g
-        active = active[moved > tolerance * np.maximum(np.abs(own).max(axis=1), 1e-3)]
+    ``x' lhs x / 2 - rhs' x``, exactly, by block principal pivoting over all systems at once.
+
+    A component is either free, with slope 0, or held at 0. Each step frees or holds all
+    components whose sign is wrong; a system that gains nothing by it for three steps changes
+    only its last such component, which ends after finitely many steps."""
+    count, rank = rhs.shape
+    x, slope, free = np.zeros_like(rhs), -rhs, np.zeros(rhs.shape, bool)
+    fewest, tries = np.full(count, rank + 1), np.full(count, 3)
+    tiny = 1e-10 * np.maximum(np.abs(rhs).max(axis=1, initial=0), 1e-30)[:, None]
+    active = np.arange(count)
+    while True:
+        wrong = np.where(free[active], x[active], slope[active]) < -tiny[active]
+        open_ = wrong.any(axis=1)
+        active, wrong = active[open_], wrong[open_]
         if len(active) == 0:
-            break
-    return x
+            return np.maximum(x, 0.0)
+        number = wrong.sum(axis=1)
+        gained = number < fewest[active]
+        tries[active] = np.where(gained, 3, tries[active] - 1)
+        fewest[active] = np.minimum(fewest[active], number)
+        last = np.arange(rank) == (rank - 1 - wrong[:, ::-1].argmax(axis=1))[:, None]
+        free[active] ^= np.where((tries[active] >= 0)[:, None], wrong, last)
+        inside = free[active]
+        a = lhs[active] * (inside[:, :, None] & inside[:, None, :])
+        a[:, np.arange(rank), np.arange(rank)] += ~inside
+        x[active] = np.linalg.solve(a, (rhs[active] * inside)[:, :, None])[:, :, 0]
+        slope[active] = (lhs[active] @ x[active][:, :, None])[:, :, 0] - rhs[active]
 
 
 def _whole(ids: np.ndarray, solved: np.ndarray) -> pd.DataFrame:
@@ -507,7 +517,9 @@ def fit_prepared(obs: Observations, settings: FactorSettings = DEFAULT_SETTINGS)
     """Fit on prepared observations (shared by fits with other ranks or regularisation)."""
     spark = obs.rows.sparkSession
     users = save_table(
-        start_vectors(obs.rows.select(F.col("u").alias("id")).distinct(), settings.rank, settings.seed),
+        start_vectors(
+            obs.rows.select(F.col("u").alias("id")).distinct(), settings.rank, settings.seed, settings.nonnegative
+        ),
         fresh_path(spark, "factor-user-vectors"),
     )
     vector_bytes = 16 + 4 * settings.rank
@@ -562,24 +574,33 @@ def score(model: FactorModel, pairs: DataFrame, output: str = "prediction") -> D
     return scored.select(*pairs.columns, dot("_user_vec", "_item_vec").alias(output))
 
 
-def _block_top_k(k: int):
-    """Each user's top ``k`` movies of one block, with every tie at the cut. Users are
-    scored in slices of at most ``SCORES_PER_SLICE`` scores, so a task's memory stays
-    bounded. Products are summed in double and the sum rounded to float, as in ``dot``, so a
-    score does not depend on the slicing."""
+def _block_top_k(k: int, kind: type):
+    """Each user's top ``k`` movies of one block, without those in ``seen``. Users are scored in
+    slices of at most ``SCORES_PER_SLICE`` scores, so a task's memory stays bounded. Products
+    are summed in double and then rounded to ``kind``, as in ``dot``, so a score does not
+    depend on the slicing."""
 
     def run(users: pd.DataFrame, movies: pd.DataFrame) -> pd.DataFrame:
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))]
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, kind))]
         if len(users) and len(movies):
+            movies = movies.sort_values("id")
             user_ids, ids = users["id"].to_numpy(), movies["id"].to_numpy()
             left = np.stack(users["features"].to_numpy()).astype(np.float64)
             right = np.stack(movies["features"].to_numpy()).astype(np.float64).T
-            step = max(1, SCORES_PER_SLICE // len(ids))
-            cut = len(ids) - min(k, len(ids))
+            step, most = max(1, SCORES_PER_SLICE // len(ids)), min(k, len(ids))
             for lo in range(0, len(left), step):
-                scores = (left[lo : lo + step] @ right).astype(np.float32)
-                kth = np.partition(scores, cut, axis=1)[:, cut]
-                rows, cols = np.nonzero(scores >= kth[:, None])
+                scores = (left[lo : lo + step] @ right).astype(kind)
+                for row, seen in enumerate(users["seen"].iloc[lo : lo + step]):
+                    if seen is not None:
+                        at = np.minimum(np.searchsorted(ids, seen), len(ids) - 1)
+                        scores[row, at[ids[at] == seen]] = -np.inf
+                kth = np.partition(scores, len(ids) - most, axis=1)[:, len(ids) - most, None]
+                best = scores >= kth
+                if best.sum(axis=1).max() > most:  # of equal scores at the cut, the smaller ids
+                    above = scores > kth
+                    ties = best & ~above
+                    best = above | (ties & (ties.cumsum(axis=1) <= most - above.sum(axis=1, keepdims=True)))
+                rows, cols = np.nonzero(best & (scores > -np.inf))
                 found.append((user_ids[lo + rows], ids[cols], scores[rows, cols]))
         user, movie, score_ = (np.concatenate(column) for column in zip(*found))
         return pd.DataFrame({USER: user, ITEM: movie, "score": score_})
@@ -587,36 +608,69 @@ def _block_top_k(k: int):
     return run
 
 
-def recommend(model: FactorModel, k: int = 10) -> DataFrame:
+def recommend(model: FactorModel, k: int = 10, seen: DataFrame | None = None) -> DataFrame:
     """For every user with a vector, the ``k`` movies of highest score: ``userId, rank,
-    movieId, score``. Equal scores order by the smaller movie id.
+    movieId, score``, without the pairs ``userId, movieId`` in ``seen``. Equal scores order by
+    the smaller movie id; users who have seen almost all movies get fewer.
 
     Users and movies are dealt into blocks, and each block of users meets each block of
-    movies in a task of its own, which keeps every user's top ``k`` (with ties at the cut).
-    A user's candidates are then about ``k`` per movie block, ranked by a window; the full
+    movies in a task of its own, which keeps every user's top ``k``.
+    A user's candidates are then ``k`` per movie block, ranked by a window; the full
     user x movie score matrix is never stored and no vector passes through the driver.
+    Scores are floats, or doubles if the vectors are.
     """
     user_blocks = max(1, -(-model.user_factors.count() // USER_BLOCK))
     item_blocks = max(1, -(-model.item_factors.count() // ITEM_BLOCK))
 
+    def block(of: str, blocks: int) -> Column:
+        return F.pmod(F.xxhash64(of), F.lit(blocks))
+
     def dealt(vectors: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
         return vectors.select(
-            "id", "features", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias(own),
+            "id", "features", block("id", blocks).alias(own),
             F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))).alias(other),
         )
 
     users = dealt(model.user_factors, "user_block", user_blocks, "item_block", item_blocks)
     movies = dealt(model.item_factors, "item_block", item_blocks, "user_block", user_blocks)
+    if seen is None:
+        users = users.withColumn("seen", F.lit(None).cast("array<long>"))
+    else:
+        # A list holds at most the movies of one block.
+        lists = seen.groupBy(F.col(USER).alias("id"), block(ITEM, item_blocks).alias("item_block")).agg(
+            F.collect_set(F.col(ITEM).cast("long")).alias("seen")
+        )
+        users = users.join(lists, ["id", "item_block"], "left")
+    single = model.user_factors.schema["features"].dataType.elementType.typeName() == "float"
     candidates = (
         users.groupBy("user_block", "item_block")
         .cogroup(movies.groupBy("user_block", "item_block"))
-        .applyInPandas(_block_top_k(k), f"{USER} long, {ITEM} long, score float")
+        .applyInPandas(
+            _block_top_k(k, np.float32 if single else np.float64),
+            f"{USER} long, {ITEM} long, score {'float' if single else 'double'}",
+        )
     )
     order = Window.partitionBy(USER).orderBy(F.col("score").desc(), F.col(ITEM).asc())
     ranked = candidates.withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.where(F.col("rank") <= k).select(USER, "rank", ITEM, "score")
 
 
+def with_means(model: FactorModel, means: MeanModel) -> FactorModel:
+    """A model of residuals whose scores are ratings: its vectors take the training means up as
+    two more components, so that a dot product is ``residual + user_mean + item_mean - mu``."""
+
+    def longer(vectors: DataFrame, table: DataFrame, key: str, first: Column, second: Column) -> DataFrame:
+        joined = vectors.join(table.withColumnRenamed(key, "id"), "id")
+        return joined.select("id", F.concat(F.col("features").cast("array<double>"), F.array(first, second)).alias("features"))
+
+    one = F.lit(1.0)
+    return FactorModel(
+        longer(model.user_factors, means.user_means, USER, F.col("user_mean") - means.mu_col, one),
+        longer(model.item_factors, means.item_means, ITEM, one, F.col("item_mean")),
+        model.rank + 2,
+    )
+
+
 def biased_predictions(
     train: DataFrame, test: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS
 ) -> DataFrame:

@@ -10,7 +10,7 @@ Verdicts are one aggregation per file; lines meet their verdict through a semi-j
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.functions.parsing import parsed_columns
@@ -66,16 +66,20 @@ def accepted_ratings(lines: DataFrame) -> DataFrame:
     return parsed.join(rejected, "upload_id", "left_anti").select(*ACCEPTED_COLUMNS)
 
 
-def scale_violations(accepted: DataFrame) -> DataFrame:
-    """Accepted ratings off the half-star scale 0.5, 1.0, ..., 5.0, with the reason:
-    'not_a_number', 'out_of_range' (infinities included) or 'off_grid'."""
-    r = F.col(RATING)
-    reason = (
-        F.when(F.isnan(r), F.lit(NOT_A_NUMBER))
-        .when((r < SCALE_MIN) | (r > SCALE_MAX), F.lit(OUT_OF_RANGE))
-        .when(r * 2 != F.floor(r * 2), F.lit(OFF_GRID))
+def scale_fault(rating: Column) -> Column:
+    """Why a rating is off the half-star scale 0.5, 1.0, ..., 5.0: 'not_a_number',
+    'out_of_range' (infinities included) or 'off_grid'; null if it is on it."""
+    return (
+        F.when(F.isnan(rating), F.lit(NOT_A_NUMBER))
+        .when((rating < SCALE_MIN) | (rating > SCALE_MAX), F.lit(OUT_OF_RANGE))
+        .when(rating * 2 != F.floor(rating * 2), F.lit(OFF_GRID))
     )
-    return accepted.select("upload_id", "line_no", RATING, reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def scale_violations(accepted: DataFrame) -> DataFrame:
+    """Accepted ratings off the half-star scale, with the reason (see :func:`scale_fault`)."""
+    reason = scale_fault(F.col(RATING)).alias("reason")
+    return accepted.select("upload_id", "line_no", RATING, reason).where(F.col("reason").isNotNull())
 
 
 def already_rated(accepted: DataFrame, ratings: DataFrame) -> DataFrame:

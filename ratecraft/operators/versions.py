@@ -71,14 +71,22 @@ def merge_events(current: DataFrame, events: DataFrame) -> DataFrame:
     merging the same events again leaves the result unchanged. The union of both sides is
     grouped once by pair.
     """
-    table_side = current.select(
-        USER, ITEM, RATING, TS, F.lit(0).alias("_priority"), "source"
-    )
-    event_side = events.select(
-        USER, ITEM, RATING, epoch_seconds_floor(F.col("event_time")).alias(TS), F.lit(1).alias("_priority"),
-        F.lit(STREAM).alias("source"),
-    )
-    candidates = table_side.unionByName(event_side)
+    return newest_of([current, event_ratings(events)])
+
+
+def event_ratings(events: DataFrame) -> DataFrame:
+    """Rating events in the current-ratings shape, timed by ``event_time`` in whole seconds."""
+    return with_source(events.select(USER, ITEM, RATING, epoch_seconds_floor(F.col("event_time")).alias(TS)), STREAM)
+
+
+def newest_of(sources: list[DataFrame]) -> DataFrame:
+    """Current rating of every pair over several tables in the current-ratings shape: the row
+    with the greatest ``ts`` (a null ``ts`` is older than any time); on a tie a later table in
+    ``sources`` beats an earlier one, then the greater rating wins."""
+    candidates = None
+    for priority, table in enumerate(sources):
+        side = table.select(USER, ITEM, RATING, TS, F.lit(priority).alias("_priority"), "source")
+        candidates = side if candidates is None else candidates.unionByName(side)
     winner = F.max(
         F.struct(F.col(TS).isNotNull().alias("has_ts"), F.col(TS), "_priority", F.col(RATING), "source")
     )
