@@ -544,6 +544,17 @@ def fit_factors(train: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS, r
     return fit_prepared(prepare(train, rating, settings), settings)
 
 
+def solve_users(
+    ratings: DataFrame, item_factors: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Vectors ``id, features`` of the users in ``ratings``, solved anew against fitted movie
+    vectors as in a user half-sweep. Ratings of movies without a vector do not count, and users
+    with no others get no vector."""
+    known = ratings.join(item_factors.select(F.col("id").alias(ITEM)), ITEM, "left_semi")
+    fits = item_factors.count() * (16 + 4 * settings.rank) <= BROADCAST_VECTOR_BYTES
+    return _half_sweep(prepare(known, settings=settings), item_factors, False, settings, fits)
+
+
 def factor_table(model: FactorModel, train: DataFrame) -> DataFrame:
     """Every fitted vector: ``side`` ('user' or 'movie'), ``id``, ``n_train`` (its
     training row count) and ``features`` (float array)."""

@@ -69,7 +69,8 @@ def append_changes(changes: DataFrame, path: str) -> DataFrame:
     return changes.sparkSession.read.schema(changes.schema).parquet(target)
 
 
-def _read_batches(spark: SparkSession, path: str, ids: list[int]) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, ids: list[int]) -> DataFrame:
+    """The rows of the given batches, with their ``batch_id``."""
     return spark.read.option("basePath", path).parquet(*[f"{path}/{BATCH}={i}" for i in ids])
 
 
@@ -83,8 +84,8 @@ def read_current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame |
         return None
     snapshots = batch_ids(spark, f"{path}/{SNAPSHOTS}")
     newer = [i for i in ids if not snapshots or i > snapshots[-1]]
-    parts = [_read_batches(spark, f"{path}/{SNAPSHOTS}", snapshots[-1:])] if snapshots else []
-    parts += [_read_batches(spark, path, newer)] if newer else []
+    parts = [read_batches(spark, f"{path}/{SNAPSHOTS}", snapshots[-1:])] if snapshots else []
+    parts += [read_batches(spark, path, newer)] if newer else []
     log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     values = [c for c in log.columns if c not in keys and c != BATCH]
     newest = F.max(F.struct(F.col(BATCH), *[F.col(c) for c in values])).alias("_v")

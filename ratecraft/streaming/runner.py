@@ -69,6 +69,14 @@ def run_keyed(
     return _start(writer, stream.sparkSession, checkpoint, available_now)
 
 
+def run_batches(
+    stream: DataFrame, target: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Hand the changed rows of each micro-batch (update output mode) to ``target``, which must
+    leave the same behind when it gets a batch again after a stop."""
+    return _start(stream.writeStream.outputMode("update").foreachBatch(target), stream.sparkSession, checkpoint, available_now)
+
+
 def run_append(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append every row of an append-only stream to a Parquet table, exactly once."""
     writer = stream.writeStream.outputMode("append").format("parquet").option("path", table)
