@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.operators import backtest, baseline, coldstart, evaluation, means, ordering, split
+from ratecraft.operators import backtest, baseline, coldstart, evaluation, history, means, ordering, split
 from ratecraft.operators.means import MeanModel
 from ratecraft.schema import ITEM, RATING, TRIPLE, USER
 from ratecraft.sources.tables import read_movie_ratings
@@ -474,3 +474,21 @@ def mean_predictor_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.struct(F.lit(k).alias("model"), F.sqrt(F.col(k)).alias("rmse"), F.col("n").alias("n_scored")) for k in sq]
     )
     return totals.select(F.inline(rows))
+
+
+PRIOR_RATING_FEATURES_SQL = """
+WITH dated AS (SELECT * FROM movie_ratings WHERE ts IS NOT NULL)
+SELECT userId, movieId, rating, ts, count(*) OVER u AS n_user, avg(rating) OVER u AS user_mean,
+       count(*) OVER m AS n_movie, avg(rating) OVER m AS item_mean, count(*) OVER a AS n_all, avg(rating) OVER a AS global_mean
+FROM dated
+WINDOW u AS (PARTITION BY userId ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       m AS (PARTITION BY movieId ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       a AS (ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+UNION ALL SELECT userId, movieId, rating, ts, 0, NULL, 0, NULL, 0, NULL FROM movie_ratings WHERE ts IS NULL
+"""
+
+
+def prior_rating_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating with the counts and means of its user, its movie and all ratings as they
+    stood just before it: training features that do not leak the future."""
+    return history.with_prior_means(read_movie_ratings(spark, data_dir, with_ts=True))

@@ -37,6 +37,7 @@ STREAMS = [
     (stream_jobs.stream_late_events, {}),
     (stream_jobs.stream_global_mean, {}),
     (stream_jobs.stream_latest_rating, {}),
+    (stream_jobs.stream_rating_sessions, {}),
     (stream_jobs.stream_daily_movie_stats, {"files_per_batch": 1}),
     (stream_jobs.stream_trending_movies, {"files_per_batch": 1}),
 ]
