@@ -82,17 +82,34 @@ def test_leaks_are_found_inside_long_texts(spark):
     assert benchmark_leaks.find_leaks(docs, tests.limit(0)).where("size(leaks) > 0").count() == 0
 
 
-def test_top_k_matches_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(kd_search, "SHARD_ROWS", 150)
-    monkeypatch.setattr(kd_search, "LEAF_ROWS", 16)
-    vectors = np.random.default_rng(4).integers(-6, 6, (600, 5)).tolist()
-    rows = list(enumerate(vectors)) + [(7, vectors[7]), (None, vectors[0]), (700, None)]
-    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+@pytest.mark.parametrize("large", [6, 3 * 10**8, 10**17])
+def test_top_k_matches_brute_force(spark, monkeypatch, large):
+    """Also with repeated ids and rows, and with components whose products need 64 bits or more."""
+    monkeypatch.setattr(kd_search, "SHARD_ROWS", 700)
+    rng = np.random.default_rng(4)
+    vectors = rng.integers(-6, 6, (1500, 5))
+    vectors[::37] = rng.integers(-large, large, vectors[::37].shape)
+    rows = [(i, v) for i, v in enumerate(vectors.tolist())]
+    rows += [rows[7], rows[50], (100, [5, 5, 5, 5, 5]), (8, rows[9][1]), (8, [large, 0, 0, 0, 0])]
+    odd = [(None, [1, 2, 3, 4, 5]), (700, None), (701, []), (702, [1, 2])]
+    table = spark.createDataFrame(rows + odd, "vec_id long, vector array<long>")
     got: dict = {}
     for r in kd_search.top_inner_products(table, table.where("vec_id % 50 = 0"), k=7).orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append((-r.score, r.vec_id))
-    for q in range(0, 600, 50):
-        assert got[q] == sorted((-int(np.dot(vectors[q], v)), i) for i, v in enumerate(vectors) if i != q)[:7]
+    assert set(got) == set(range(0, 1500, 50))
+    for q in got:
+        query = min(v for i, v in rows if i == q)
+        others = [*rows]
+        others.remove((q, query))
+        scores = [(-sum(a * b for a, b in zip(query, v)), i) for i, v in others]
+        assert got[q] == sorted(s for s in scores if abs(s[0]) < 2**63)[:7]
+
+
+def test_large_components_are_kept(spark):
+    rows = [(1, [2e6, -0.3]), (2, [1e30, 0.0]), (3, [float("inf"), 0.0]), (4, [None, 0.0]), (5, None)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = table.select("vec_id", kd_search.quantised(F.col("embedding")).alias("v")).collect()
+    assert {r.vec_id: r.v for r in got} == {1: [128_000_000, -20], 2: None, 3: None, 4: None, 5: None}
 
 
 def test_personal_data_positions_and_redaction(spark):
