@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,6 +88,11 @@ class MeanModel:
             "level"
         ).parquet(path)
 
+        return cls.load(spark, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "MeanModel":
+        """The means that :meth:`fit` stored at ``path``."""
         stored = spark.read.schema(_STATS_SCHEMA).parquet(path)
         overall = stored.where(F.col("level") == "all").select("mean", "n_train").collect()
         if not overall:

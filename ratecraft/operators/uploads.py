@@ -9,14 +9,14 @@ Verdicts are one aggregation per file; lines meet their verdict through a semi-j
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.functions.parsing import parsed_columns
 from ratecraft.functions.timeparts import utc_month_start_of_seconds
 from ratecraft.operators.versions import latest_per_pair
 from ratecraft.schema import ITEM, RATING, TS, USER
+from ratecraft.streaming.changelog import append_changes, batch_ids, read_batches
 from ratecraft.workspace import fresh_path, save_table
 
 NOT_A_NUMBER = "not_a_number"
@@ -104,33 +104,31 @@ def already_rated(accepted: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
+def stored_uploads(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The rows that :func:`append_accepted` has appended at ``table_path``; None if there are none."""
+    stored = batch_ids(spark, table_path)
+    return read_batches(spark, table_path, stored).select(*ACCEPTED_COLUMNS) if stored else None
+
+
 def append_accepted(accepted: DataFrame, table_path: str, max_batches: int | None = None) -> int:
     """Append accepted upload rows to the ratings table at ``table_path``, oldest files
     first, each file exactly once.
 
-    Files go in batches by UTC month of ``uploaded_at``, in order; each batch is one
-    atomic write. Files whose ``upload_id`` is already in the table are skipped, so a rerun
-    after a stop (or after ``max_batches`` batches) continues where it left off and
-    appends no file twice. Returns the number of batches written.
+    Files go in batches by UTC month of ``uploaded_at``, in order, each into a folder of its own
+    that readers see once it is complete. Files whose ``upload_id`` is already in the table are
+    skipped, so a rerun after a stop, even in the middle of a batch, (or after ``max_batches``
+    batches) continues where it left off, loses no line and appends no file twice. Returns the
+    number of batches written.
     """
     spark = accepted.sparkSession
-    try:
-        landed = spark.read.parquet(table_path).select("upload_id").distinct()
-        pending = accepted.join(landed, "upload_id", "left_anti")
-    except AnalysisException:
-        pending = accepted
+    landed = stored_uploads(spark, table_path)
+    pending = accepted if landed is None else accepted.join(landed.select("upload_id").distinct(), "upload_id", "left_anti")
     month = utc_month_start_of_seconds(F.unix_seconds(F.col("uploaded_at")))
     pending = pending.withColumn("_batch", F.unix_seconds(month))
     # Parsed and checked once; each batch then reads only its own month.
     pending = save_table(pending, fresh_path(spark, "pending_uploads"), partition_by=["_batch"])
     # One value per calendar month of uploads: a short list that orders the appends.
     months = [row["_batch"] for row in pending.select("_batch").distinct().orderBy("_batch").collect()]
-    written = 0
-    for month in months:
-        if max_batches is not None and written >= max_batches:
-            break
-        pending.where(F.col("_batch") == F.lit(month)).select(*ACCEPTED_COLUMNS).write.mode("append").parquet(
-            table_path
-        )
-        written += 1
-    return written
+    for month in months[:max_batches]:
+        append_changes(pending.where(F.col("_batch") == F.lit(month)).select(*ACCEPTED_COLUMNS), table_path)
+    return len(months[:max_batches])

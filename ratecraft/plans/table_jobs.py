@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ratecraft.operators import profiling, sketches, uploads, versions
 from ratecraft.schema import ITEM, USER
 from ratecraft.sources.tables import read_movie_ratings, read_rating_events, read_upload_lines
-from ratecraft.streaming.changelog import append_changes, path_exists, read_current
+from ratecraft.streaming.changelog import append_changes, read_current
 from ratecraft.workspace import fresh_path, save_table
 
 SEED = 123
@@ -295,9 +295,8 @@ def upload_accepted_ratings(spark: SparkSession, data_dir: str, table: str | Non
     table = table or fresh_path(spark, "uploaded_ratings")
     accepted = uploads.accepted_ratings(read_upload_lines(spark, data_dir))
     uploads.append_accepted(accepted, table)
-    if not path_exists(spark, table):
-        return accepted.where(F.lit(False))
-    return spark.read.parquet(table).select(*uploads.ACCEPTED_COLUMNS)
+    stored = uploads.stored_uploads(spark, table)
+    return accepted.where(F.lit(False)) if stored is None else stored
 
 
 UPLOAD_RATING_SCALE_CHECK_SQL = UPLOAD_SQL_PREFIX + """

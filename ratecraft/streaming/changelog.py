@@ -58,13 +58,18 @@ class ChangelogSink:
                 read_current(spark, self.path, self.keys).write.mode("append").parquet(snapshot)
 
 
+def next_batch(spark: SparkSession, path: str) -> str:
+    """The folder of the batch after all that were begun in ``path``, finished or not."""
+    ids = batch_ids(spark, path, committed=False)
+    return f"{path}/{BATCH}={ids[-1] + 1 if ids else 0}"
+
+
 def append_changes(changes: DataFrame, path: str) -> DataFrame:
     """Write the rows that a scheduled job changes as one new batch, and return them as stored.
 
     The batch becomes visible when its write has committed; what a stopped run left behind is
     never read."""
-    ids = batch_ids(changes.sparkSession, path, committed=False)
-    target = f"{path}/{BATCH}={ids[-1] + 1 if ids else 0}"
+    target = next_batch(changes.sparkSession, path)
     changes.write.mode("errorifexists").parquet(target)
     return changes.sparkSession.read.schema(changes.schema).parquet(target)
 

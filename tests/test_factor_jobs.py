@@ -10,7 +10,7 @@ import pytest
 from support import data_dir, duck
 from ratecraft.operators import evaluation, factors, split
 from ratecraft.operators.means import MeanModel
-from ratecraft.plans import factor_jobs, ratings_jobs, stream_jobs, table_jobs
+from ratecraft.plans import factor_jobs, ratings_jobs, stream_jobs, table_jobs, text_jobs
 from ratecraft.sources.tables import read_movie_ratings
 
 FOLDER = "sf0.001"
@@ -99,3 +99,53 @@ def test_means_of_biased_fit_match_training(spark, sides):
     con = duck(data_dir(FOLDER))
     mu = con.execute(ratings_jobs.HASH_SPLIT_SQL_PREFIX + "SELECT mu FROM mu").fetchall()[0][0]
     assert math.isclose(model.mu, mu, rel_tol=1e-12)
+
+
+@pytest.mark.parametrize("job", [factor_jobs.als_factors, factor_jobs.als_residual_factors])
+def test_user_vectors_solve_the_equations_of_their_training_rows(spark, sides, job):
+    train, _ = sides
+    target = "rating"
+    if job is factor_jobs.als_residual_factors:
+        train, target = MeanModel.fit(train).residuals(train), "user_item_interaction"
+    table = job(spark, data_dir(FOLDER)).collect()
+    vectors = {(r.side, r.id): np.array(r.features, dtype=np.float64) for r in table}
+    rows: dict[int, list] = {}
+    for r in train.collect():
+        rows.setdefault(r.userId, []).append((r.movieId, r[target]))
+    counts = {r.id: r.n_train for r in table if r.side == "user"}
+    assert counts == {user: len(own) for user, own in rows.items()}
+    for user, own in rows.items():
+        q, r = np.stack([vectors["movie", m] for m, _ in own]), np.array([x for _, x in own])
+        lhs = (q.T @ q + 0.01 * len(own) * np.eye(70)) @ vectors["user", user]
+        assert np.linalg.norm(lhs - q.T @ r) <= 1e-4 * max(np.linalg.norm(q.T @ r), 1.0)
+
+
+def test_text_file_errors_are_those_of_a_direct_fit(spark):
+    """The text file's jobs report the error of scoring its own warm test ratings."""
+    ratings = text_jobs.ratings_ingest(spark, data_dir(FOLDER))
+    train, test = split.hash_split(ratings)
+    als = evaluation.rmse(factors.score(factors.fit_factors(train), test)).first()
+    biased = evaluation.rmse(factors.biased_predictions(train, test), prediction="predicted_rating").first()
+    for job, direct in ((text_jobs.als_rmse, als), (text_jobs.als_bias_rmse, biased)):
+        row = job(spark, data_dir(FOLDER)).first()
+        assert row.n_scored == direct.n_scored > 0 and math.isclose(row.rmse, direct.rmse, rel_tol=1e-5)
+    mean = text_jobs.global_mean_rmse(spark, data_dir(FOLDER)).first()
+    assert als.rmse < 2 * mean.rmse and biased.rmse < 1.5 * mean.rmse
+
+
+def test_top_ten_lists_hold_the_highest_scores(spark, sides):
+    train, _ = sides
+    model = factors.fit_factors(train)
+    movies = model.item_factors.collect()
+    matrix, ids = np.array([r.features for r in movies], dtype=np.float64), np.array([r.id for r in movies])
+    lists: dict[int, list] = {}
+    for r in factor_jobs.recommend_top10_per_user(spark, data_dir(FOLDER)).collect():
+        lists.setdefault(r.userId, []).append((r["rank"], r.score, r.movieId))
+    users = model.user_factors.collect()
+    assert set(lists) == {u.id for u in users}
+    for user in users[:300]:
+        scores = matrix @ np.array(user.features, dtype=np.float64)
+        own = sorted(lists[user.id])
+        assert [rank for rank, _, _ in own] == list(range(1, 11)) and len({m for _, _, m in own}) == 10
+        assert [s for _, s, _ in own] == pytest.approx(np.sort(scores)[::-1][:10], rel=1e-4, abs=1e-4)
+        assert all(s == pytest.approx(scores[ids == m][0], rel=1e-4, abs=1e-4) for _, s, m in own)

@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from support import assert_rows_match, data_dir, duck
+from ratecraft.operators import uploads
 from ratecraft.plans import stream_jobs, table_jobs
-from ratecraft.sources.tables import read_rating_events
+from ratecraft.sources.tables import read_rating_events, read_upload_lines
 from ratecraft.streaming.changelog import ChangelogSink, batch_ids, read_current
 from ratecraft.workspace import fresh_path
 
@@ -107,3 +108,31 @@ def test_upload_append_rerun_adds_nothing(spark):
     table = fresh_path(spark, "uploads")
     first = table_jobs.upload_accepted_ratings(spark, data_dir("odd"), table=table).collect()
     assert_rows_match(table_jobs.upload_accepted_ratings(spark, data_dir("odd"), table=table).collect(), first)
+
+
+def test_upload_append_loses_no_line_after_a_stop_within_a_batch(spark):
+    table = fresh_path(spark, "uploads")
+    whole = table_jobs.upload_accepted_ratings(spark, data_dir("odd")).collect()
+    accepted = uploads.accepted_ratings(read_upload_lines(spark, data_dir("odd")))
+    assert uploads.append_accepted(accepted, table, max_batches=1) == 1
+    # What a run leaves that stops while it stores its second batch: part of the files, unfinished.
+    accepted.where("line_no % 2 = 0").write.parquet(f"{table}/batch_id=1")
+    os.remove(os.path.join(f"{table}/batch_id=1".removeprefix("file:"), "_SUCCESS"))
+    assert_rows_match(table_jobs.upload_accepted_ratings(spark, data_dir("odd"), table=table).collect(), whole)
+
+
+@pytest.mark.parametrize("job", [stream_jobs.stream_baseline_scoring, stream_jobs.stream_als_scoring])
+def test_stream_scores_come_from_one_model(spark, tmp_path, arrivals, job):
+    """The ratings change between two runs; later events are scored by the first model still."""
+    (tmp_path / "rating_events.parquet").mkdir()
+    ratings = spark.read.parquet(f"{data_dir('odd')}/movie_ratings.parquet")
+    ratings.write.parquet(str(tmp_path / "movie_ratings.parquet"))
+    for path in arrivals[:2]:
+        shutil.copy2(path, tmp_path / "rating_events.parquet")
+    job(spark, str(tmp_path), state_dir=str(tmp_path / "state"))
+    ratings.withColumn("rating", F.lit(50.0)).write.mode("append").parquet(str(tmp_path / "movie_ratings.parquet"))
+    shutil.copy2(arrivals[2], tmp_path / "rating_events.parquet")
+    resumed = {r.event_id: r.prediction for r in job(spark, str(tmp_path), state_dir=str(tmp_path / "state")).collect()}
+    once = {r.event_id: r.prediction for r in job(spark, data_dir("odd")).collect()}
+    assert set(resumed) == set(once)
+    assert all(resumed[i] == pytest.approx(once[i], rel=1e-2, abs=1e-2) for i in once)
