@@ -21,6 +21,8 @@ from ratecraft.llm.words import hash_words, ngrams, text_slices
 PIECE_WORDS = 64
 #: Postings of this many neighbouring pieces share one upper bound.
 BLOCK = 4
+#: Bounds of blocks that are added up at a time.
+STEP_BOUNDS = 1 << 20
 #: Characters of test items in one index; larger test sets are searched in several indexes.
 INDEX_CHARS = 8_000_000
 
@@ -30,10 +32,14 @@ LEAK_TYPE = "item_id long, score double, question_overlap double, answer_overlap
 @dataclass(frozen=True)
 class LeakSettings:
     """``threshold``: share of an item piece's own BM25 score that a passage must reach.
-    ``overlap``: share of the question's and of the answer's word triples to be found."""
+    ``overlap``: share of the question's and of the answer's word triples to be found. One changed
+    word can undo an answer of fewer than ``short_answer`` words, so there ``whole_overlap`` of
+    the triples of the whole item are enough, too."""
 
     threshold: float = 0.7
     overlap: float = 0.6
+    short_answer: int = 8
+    whole_overlap: float = 0.8
     k1: float = 1.2
     b: float = 0.75
 
@@ -59,8 +65,6 @@ class ItemIndex:
         idf = np.log1p((len(pieces) - frequency + 0.5) / (frequency + 0.5))
         mean = np.mean([len(p) for p in pieces]) if pieces else 1.0
         self.postings: list[list[tuple[int, float]]] = [[] for _ in self.terms]
-        blocks = -(-len(pieces) // BLOCK)
-        self.block_max = np.zeros((len(self.terms), blocks), np.float32)
         for n, (t, tf) in enumerate(counts):
             impact = idf[t] * tf * (settings.k1 + 1) / (
                 tf + settings.k1 * (1 - settings.b + settings.b * len(pieces[n]) / mean)
@@ -68,15 +72,30 @@ class ItemIndex:
             impact = impact / impact.sum()
             for term, value in zip(t.tolist(), impact.tolist()):
                 self.postings[term].append((n, value))
-            self.block_max[t, n // BLOCK] = np.maximum(self.block_max[t, n // BLOCK], impact)
+        # Each term's upper bounds, only for blocks that hold it: first[t] to first[t + 1].
+        self.n_blocks = -(-len(pieces) // BLOCK)
+        bounds = [self._bounds(postings) for postings in self.postings]
+        self.first = np.cumsum([0] + [len(b) for b in bounds])
+        self.block = np.array([block for b in bounds for block in b], np.int64)
+        self.bound = np.array([value for b in bounds for value in b.values()], np.float32)
+
+    @staticmethod
+    def _bounds(postings: list[tuple[int, float]]) -> dict[int, float]:
+        """The greatest impact in each block of one term's postings."""
+        most: dict[int, float] = {}
+        for piece, value in postings:
+            most[piece // BLOCK] = max(most.get(piece // BLOCK, 0.0), value)
+        return most
 
     def search(self, terms: np.ndarray) -> list[tuple[int, float]]:
         """All pieces whose score for the query ``terms`` reaches the threshold, by
         block-max WAND: lists are read in step, and blocks whose summed bounds stay below
         the threshold are passed over unread."""
         least, found = self.settings.threshold - 1e-6, []
-        top = self.block_max[terms]
-        lists = [[self.postings[t], 0, float(top[i].max()), top[i]] for i, t in enumerate(terms.tolist())]
+        lists = []
+        for t in terms.tolist():
+            bounds = self._bounds(self.postings[t])
+            lists.append([self.postings[t], 0, max(bounds.values()), bounds])
         while lists:
             lists.sort(key=lambda c: c[0][c[1]][0])
             bound, pivot = 0.0, -1
@@ -91,7 +110,7 @@ class ItemIndex:
             while pivot + 1 < len(lists) and lists[pivot + 1][0][lists[pivot + 1][1]][0] == piece:
                 pivot += 1
             block = piece // BLOCK
-            if sum(c[3][block] for c in lists[: pivot + 1]) < least:
+            if sum(c[3].get(block, 0.0) for c in lists[: pivot + 1]) < least:
                 goal = (block + 1) * BLOCK  # nothing in this block; nor before the next list begins
                 if pivot + 1 < len(lists):
                     goal = min(goal, lists[pivot + 1][0][lists[pivot + 1][1]][0])
@@ -110,6 +129,24 @@ class ItemIndex:
             lists = [c for c in lists if c[1] < len(c[0])]
         return found
 
+    def _best_bounds(self, term: np.ndarray, edge: np.ndarray) -> np.ndarray:
+        """For each passage, whose terms begin at ``edge``, the greatest sum of bounds in a block."""
+        held = self.first[term + 1] - self.first[term]
+        passage = np.repeat(np.arange(len(edge)), np.diff(np.r_[edge, len(term)]))
+        read = np.cumsum(np.add.reduceat(held, edge))
+        best, a = np.zeros(len(edge)), 0
+        while a < len(edge):
+            before = read[a - 1] if a else 0
+            most = min(int(np.searchsorted(read, before + STEP_BOUNDS, "right")), a + STEP_BOUNDS // self.n_blocks)
+            z = min(len(edge), max(a + 1, most))
+            part = slice(edge[a], edge[z] if z < len(edge) else len(term))
+            count = held[part]
+            at = np.arange(count.sum()) + np.repeat(self.first[term[part]] - np.cumsum(count) + count, count)
+            cell = np.repeat((passage[part] - a) * self.n_blocks, count) + self.block[at]
+            best[a:z] = np.bincount(cell, self.bound[at], (z - a) * self.n_blocks).reshape(z - a, -1).max(axis=1)
+            a = z
+        return best
+
     def leaks(self, texts: list[str | None]) -> Iterator[list[tuple[int, float, float, float]]]:
         """For each text, its verified items with score and overlaps."""
         for a, z in text_slices(texts):
@@ -125,7 +162,7 @@ class ItemIndex:
                 for item, spans in sorted(hits.get(i, {}).items()):
                     near = [words[max(starts[i], b - PIECE_WORDS) : min(starts[i + 1], b + 3 * PIECE_WORDS)] for b, _ in spans]
                     overlap = [self._overlap(part, near) for part in self.parts[item]]
-                    if min(overlap) >= self.settings.overlap:
+                    if min(overlap) >= self.settings.overlap or self._holds_whole(item, near):
                         found.append((self.items[item][0], max(s for _, s in spans), *overlap))
                 yield found
 
@@ -145,7 +182,7 @@ class ItemIndex:
         if not len(edge):
             return
         # No search where the bounds of every block stay below the threshold.
-        bound = np.add.reduceat(self.block_max[term], edge, axis=0).max(axis=1)
+        bound = self._best_bounds(term, edge)
         ends = np.r_[edge[1:], len(key)]
         for n in np.flatnonzero(bound >= self.settings.threshold - 1e-3):
             at = int(passage[edge[n]])
@@ -154,6 +191,12 @@ class ItemIndex:
             for piece, score in self.search(term[edge[n] : ends[n]]):
                 yield i, begin, piece, score
 
+    def _holds_whole(self, item: int, near: list[np.ndarray]) -> bool:
+        """Whether passages hold nearly all of an item with a short answer."""
+        question, answer = self.parts[item]
+        short = len(question) and len(answer) < self.settings.short_answer
+        return bool(short) and self._overlap(np.concatenate([question, answer]), near) >= self.settings.whole_overlap
+
     @staticmethod
     def _overlap(part: np.ndarray, near: list[np.ndarray]) -> float:
         """Share of the part's word triples in the retrieved passages; 1 for an empty part."""

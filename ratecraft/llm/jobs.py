@@ -105,7 +105,11 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without the 400-byte passages that occur elsewhere."""
     documents = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     left = repeated_passages.remove_repeated_passages(documents)
-    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+    return left.select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        # A cut can fall inside a character.
+        F.make_valid_utf8(F.col("kept_bytes").cast("string")).alias("text"),
+    )
 
 
 def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

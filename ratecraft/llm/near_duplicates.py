@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.llm.words import hash_words, mix, ngrams, text_slices
+from ratecraft.llm.words import hash_words, mix, ngrams, text_slices, unused_name
 from ratecraft.workspace import fresh_path, save_table
 
 #: Document frequencies are counted in this many hash buckets, whatever the corpus size.
@@ -269,15 +269,9 @@ def connected(links: DataFrame) -> DataFrame:
             return labels.select("node", "label")
 
 
-def near_duplicate_classes(documents: DataFrame, settings: NearDuplicateSettings = DEFAULTS) -> DataFrame:
-    """``documents`` with ``class_id``: the smallest ``doc_id`` among a document's duplicates.
-
-    Equal texts, and texts linked by similar pairs, form a class. A text shorter than a
-    shingle is one shingle. Null texts and texts without words are in no class but their own
-    (``class_id`` is their ``doc_id``). Rows without ``doc_id`` belong to classes but name
-    none; a class of such rows has a null ``class_id``. All rows and columns stay; a column
-    already named ``class_id`` is replaced.
-    """
+def _classed(documents: DataFrame, settings: NearDuplicateSettings, key: str, found: str) -> DataFrame:
+    """``documents`` with each text's ``key`` and the struct ``found`` of its class: ``class_id`` and
+    the key of the text to keep. Both are null for texts without words."""
     def stored(df: DataFrame) -> DataFrame:
         return save_table(df, fresh_path(documents.sparkSession, "near_duplicates"))
 
@@ -291,14 +285,38 @@ def near_duplicate_classes(documents: DataFrame, settings: NearDuplicateSettings
         labels = connected(links.union(verified_pairs(apart, stored(joined_pairs(apart, weights, settings)), weights, settings)))
     texts = documents.select(text_key().alias("node"), "doc_id").where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     named = texts.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    first = named.groupBy("label").agg(F.min("first_id").alias("class_id"))
-    classes = stored(named.join(first, "label").select(F.col("node").alias("_node"), F.col("class_id").alias("_class")))
-    joined = documents.withColumn("_key", text_key()).join(classes, F.col("_key") == F.col("_node"), "left")
-    return joined.withColumn("class_id", F.when(F.col("_key").isNull(), F.col("doc_id")).otherwise(F.col("_class"))).drop("_key", "_node", "_class")
+    # The text with the smallest id is kept; of a class without ids, that with the smallest key.
+    first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "node"))
+    kept = named.groupBy("label").agg(first.alias("first"))
+    classes = named.join(kept, "label").select(
+        "node", F.struct(F.col("first.first_id").alias("class_id"), F.col("first.node").alias("kept")).alias(found)
+    )
+    node = unused_name([*documents.columns, key, found], "_node")
+    classes = stored(classes).withColumnRenamed("node", node)
+    return documents.withColumn(key, text_key()).join(classes, F.col(key) == F.col(node), "left").drop(node)
+
+
+def near_duplicate_classes(documents: DataFrame, settings: NearDuplicateSettings = DEFAULTS) -> DataFrame:
+    """``documents`` with ``class_id``: the smallest ``doc_id`` among a document's duplicates.
+
+    Equal texts, and texts linked by similar pairs, form a class. A text shorter than a
+    shingle is one shingle. Null texts and texts without words are in no class but their own
+    (``class_id`` is their ``doc_id``). Rows without ``doc_id`` belong to classes but name
+    none; a class of such rows has a null ``class_id``. All rows and columns stay; a column
+    already named ``class_id`` is replaced. An empty table stays empty.
+    """
+    key, found = unused_name(documents.columns, "_key"), unused_name(documents.columns, "_found")
+    classed = _classed(documents, settings, key, found)
+    class_id = F.when(F.col(key).isNull(), F.col("doc_id")).otherwise(F.col(found)["class_id"])
+    return classed.withColumn("class_id", class_id).drop(key, found)
 
 
 def keep_one_per_class(documents: DataFrame, settings: NearDuplicateSettings = DEFAULTS) -> DataFrame:
-    """``documents`` without near duplicates: of each class the row with its smallest id."""
-    columns = documents.columns
-    kept = near_duplicate_classes(documents, settings).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    return kept.withColumn("_key", text_key()).dropDuplicates(["doc_id", "_key"]).select(*columns)
+    """``documents`` without near duplicates: of each class one row with its smallest id, or
+    without an id if no row has one. Rows without words all stay."""
+    key, found = unused_name(documents.columns, "_key"), unused_name(documents.columns, "_found")
+    classed = _classed(documents, settings, key, found)
+    chosen = F.col(key).isNull() | ((F.col(key) == F.col(found)["kept"]) & F.col("doc_id").eqNullSafe(F.col(found)["class_id"]))
+    alone = unused_name([*documents.columns, key, found], "_alone")
+    kept = classed.where(chosen).withColumn(alone, F.when(F.col(key).isNull(), F.monotonically_increasing_id()))
+    return kept.dropDuplicates([key, alone]).select(*documents.columns)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.llm.suffix_grouping import suffix_array
-from ratecraft.llm.words import mix
+from ratecraft.llm.words import mix, unused_name
 from ratecraft.workspace import fresh_path, save_table
 
 LENGTH = 400
@@ -269,6 +269,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
                 rows.append((kept, len(data), len(data) - len(kept), spans))
             yield pd.DataFrame(rows, columns=["kept_bytes", "n_bytes", "n_removed", "n_spans"])
 
-    ranges = repeated_ranges(documents).select(F.col("node").alias("_node"), F.col("ranges").alias("_ranges"))
-    joined = documents.select(*columns).withColumn("_key", text_key()).join(ranges, F.col("_key") == F.col("_node"), "left")
-    return joined.withColumn("_result", remove("text", "_ranges")).select(*columns, "_result.*")
+    key, node, ranges, result = (unused_name(columns, name) for name in ("_key", "_node", "_ranges", "_result"))
+    found = repeated_ranges(documents).select(F.col("node").alias(node), F.col("ranges").alias(ranges))
+    joined = documents.select(*columns).withColumn(key, text_key()).join(found, F.col(key) == F.col(node), "left")
+    return joined.withColumn(result, remove("text", ranges)).select(*columns, f"{result}.*")

@@ -22,6 +22,14 @@ _MARK[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
 _POSITION = np.random.default_rng(7).integers(0, 1 << 63, 4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def unused_name(columns: list[str], name: str) -> str:
+    """``name``, with more underscores in front if a column has it already."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over all bits (the splitmix finaliser)."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.llm import benchmark_leaks, kd_search, near_duplicates, personal_data, quality, repeated_passages
 from ratecraft.llm.suffix_grouping import suffix_array
+from ratecraft.workspace import fresh_path, save_table
 
 DOCS = "doc_id long, text string, class_id string, leaks int"
 
@@ -45,6 +46,69 @@ def test_repeated_bytes_match_brute_force(spark, monkeypatch, hot):
         assert (row.n_removed, row.n_spans) == (len(gone), sum(b - 1 not in gone for b in gone))
 
 
+def test_passages_just_below_and_above_the_length_in_many_files(spark):
+    """One passage stands in most texts; others, of 399 to 401 bytes, in two texts each."""
+    rng, length = random.Random(12), repeated_passages.LENGTH
+    hot = " ".join(_words(rng, 90))[: length + 60]
+    texts = []
+    for i in range(240):
+        own = " ".join(_words(rng, 60))
+        texts.append(own + (hot if i % 4 else "") + " ".join(_words(rng, 20)))
+    for i in range(0, 240, 8):
+        passage = " ".join(_words(rng, 100))[: length - 1 + i // 8 % 3]
+        texts[i] = f"{i}<{passage}>{texts[i]}"
+        texts[i + 4] += f"({passage}){i}"
+    rows = spark.createDataFrame([(i, t, None, 1) for i, t in enumerate(texts)], DOCS).repartition(40)
+    stored = save_table(rows, fresh_path(spark, "passages"))
+    seen: dict = {}
+    for t in texts:
+        for s in range(len(t) - length + 1):
+            seen[t[s : s + length]] = seen.get(t[s : s + length], 0) + 1
+    for row in repeated_passages.remove_repeated_passages(stored).collect():
+        t = texts[row.doc_id]
+        gone = {b for s in range(len(t) - length + 1) if seen[t[s : s + length]] > 1 for b in range(s, s + length)}
+        assert bytes(row.kept_bytes).decode() == "".join(c for i, c in enumerate(t) if i not in gone)
+
+
+def test_near_duplicates_match_comparing_all_pairs(spark):
+    """Edited copies of every degree: similar pairs share a class, and classes come from them."""
+    rng = random.Random(10)
+    rows = []
+    for i in range(12):
+        base = _words(rng, 150)
+        for k in range(6):
+            edited = [w if rng.random() > k * 0.012 else "new" + w for w in base]
+            rows.append((10 * i + k, " ".join(edited)))
+    docs = spark.createDataFrame([(i, t, None, 1) for i, t in rows], DOCS)
+    weights = near_duplicates.inverse_frequencies(docs, 5)
+    sets = []
+    for found, count in near_duplicates.shingles([t for _, t in rows], 5):
+        sets.append(dict(zip(found.tolist(), (count * weights[near_duplicates._bucket(found)]).tolist())))
+    label = {i: i for i, _ in rows}
+    for a in range(len(rows)):
+        for b in range(a):
+            common = sum(min(w, sets[b].get(s, 0.0)) for s, w in sets[a].items())
+            if common / (sum(sets[a].values()) + sum(sets[b].values()) - common) >= 0.8:
+                low, high = sorted((label[rows[a][0]], label[rows[b][0]]))
+                label = {i: low if la == high else la for i, la in label.items()}
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert got == label and 12 < len(set(label.values())) < 72
+
+
+def test_near_duplicates_without_ids_and_with_clashing_columns(spark):
+    rng = random.Random(11)
+    base = _words(rng, 200)
+    texts = [" ".join(base), " ".join([*base[:50], "new", *base[50:]]), None, "", " ".join(_words(rng, 40))]
+    rows = [(None, t, "k", "n", "c") for t in texts] + [(4, "own words", "k", "n", "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _key string, _node string, _class string")
+    classes = near_duplicates.near_duplicate_classes(docs)
+    assert classes.columns == [*docs.columns, "class_id"] and {r._key for r in classes.collect()} == {"k"}
+    kept = near_duplicates.keep_one_per_class(docs)
+    assert kept.columns == docs.columns and kept.count() == 5
+    passages = repeated_passages.remove_repeated_passages(docs.withColumn("_ranges", F.lit(1)).withColumn("_result", F.lit(2)))
+    assert {(r._key, r._node, r._ranges, r._result) for r in passages.collect()} == {("k", "n", 1, 2)}
+
+
 def test_near_duplicates_share_a_class(spark):
     rng = random.Random(2)
     base = [_words(rng, 200) for _ in range(4)]
@@ -82,6 +146,31 @@ def test_leaks_are_found_inside_long_texts(spark):
     assert benchmark_leaks.find_leaks(docs, tests.limit(0)).where("size(leaks) > 0").count() == 0
 
 
+def test_retrieved_pieces_are_those_of_scoring_every_piece():
+    rng = random.Random(7)
+    words = _words(rng, 150)
+    items = [(i, " ".join(rng.choices(words, k=rng.randint(1, 150))), rng.choice(words)) for i in range(90)]
+    index = benchmark_leaks.ItemIndex(items, benchmark_leaks.LeakSettings())
+    for _ in range(300):
+        own = [t for t, postings in enumerate(index.postings) if any(piece == 20 for piece, _ in postings)]
+        terms = np.unique(rng.choices(range(len(index.terms)), k=rng.randint(1, 60)) + own[: rng.randint(0, len(own))])
+        score = np.zeros(len(index.owner))
+        for t in terms:
+            for piece, value in index.postings[t]:
+                score[piece] += value
+        assert sorted(piece for piece, _ in index.search(terms)) == np.flatnonzero(score >= 0.7 - 1e-6).tolist()
+
+
+def test_item_with_an_edited_short_answer_is_found(spark):
+    rng = random.Random(9)
+    question, answer = _words(rng, 30), _words(rng, 3)
+    texts = [" ".join(question + answer), " ".join([*question, answer[0], "new", answer[2]]), " ".join(question[:15] + answer)]
+    docs = spark.createDataFrame([(i, t, None, 1) for i, t in enumerate([*texts, None, ""])], DOCS)
+    items = spark.createDataFrame([(5, " ".join(question), " ".join(answer))], "item_id long, question string, answer string")
+    found = benchmark_leaks.find_leaks(docs, items).select("doc_id", F.size("leaks").alias("n")).collect()
+    assert {r.doc_id: r.n for r in found} == {0: 1, 1: 1, 2: 0, 3: 0, 4: 0}
+
+
 @pytest.mark.parametrize("large", [6, 3 * 10**8, 10**17])
 def test_top_k_matches_brute_force(spark, monkeypatch, large):
     """Also with repeated ids and rows, and with components whose products need 64 bits or more."""
