@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.llm import benchmark_leaks, jobs, near_duplicates, personal_data, quality, source_mixing
+from ratecraft.llm.words import unused_name
 from ratecraft.sources.tables import read_table
 from ratecraft.workspace import fresh_path, save_table
 
@@ -17,7 +18,8 @@ from ratecraft.workspace import fresh_path, save_table
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
     weights = quality.fit_quality(docs, jobs.quality_labels(spark, data_dir))
-    return quality.score_quality(docs, weights, "_score").where(F.col("_score") >= jobs.QUALITY_CUT).drop("_score")
+    score = unused_name(docs.columns, "_score")
+    return quality.score_quality(docs, weights, score).where(F.col(score) >= jobs.QUALITY_CUT).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
