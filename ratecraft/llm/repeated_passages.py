@@ -17,13 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.llm.suffix_grouping import suffix_array
-from ratecraft.llm.words import mix, unused_name
+from ratecraft.llm.words import mix, text_slices, unused_name
 from ratecraft.workspace import fresh_path, save_table
 
 LENGTH = 400
 GRAM = 32
 #: Stretches scanned at a time; keeps the arrays of a step in the processor's cache.
 STEP = 1 << 15
+#: Characters of texts whose regions are handed on at a time.
+SLICE_CHARS = 1 << 21
 #: Bytes of the digests that identify texts and regions.
 KEY_BYTES = 12
 #: Bytes that one symbol of the suffix array stands for, and symbols that lie whole in any
@@ -76,16 +78,20 @@ def describe_texts(documents: DataFrame) -> DataFrame:
     """``(node, texts, regions)`` for each distinct text that is long enough."""
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            columns: dict[str, list] = {name: [] for name in ("anchor", "content", "start", "length", "offset")}
-            for text in batch["text"]:
-                data = _bytes(text)
-                anchor, start, length, offset = np.array(list(regions(np.frombuffer(data, np.uint8)))).T
-                columns["anchor"].append(anchor)
-                columns["content"].append([md5(data[s : s + n]).digest()[:KEY_BYTES] for s, n in zip(start.tolist(), length.tolist())])
-                columns["start"].append(start)
-                columns["length"].append(length.astype(np.int32))
-                columns["offset"].append(offset.astype(np.int32))
-            yield pd.DataFrame({"node": batch["node"], **columns})
+            for a, z in text_slices(batch["text"].tolist(), SLICE_CHARS):
+                yield describe_some(batch.iloc[a:z])
+
+    def describe_some(batch: pd.DataFrame) -> pd.DataFrame:
+        columns: dict[str, list] = {name: [] for name in ("anchor", "content", "start", "length", "offset")}
+        for text in batch["text"]:
+            data = _bytes(text)
+            anchor, start, length, offset = np.array(list(regions(np.frombuffer(data, np.uint8)))).T
+            columns["anchor"].append(anchor)
+            columns["content"].append([md5(data[s : s + n]).digest()[:KEY_BYTES] for s, n in zip(start.tolist(), length.tolist())])
+            columns["start"].append(start)
+            columns["length"].append(length.astype(np.int32))
+            columns["offset"].append(offset.astype(np.int32))
+        return pd.DataFrame({"node": batch["node"].to_numpy(), **columns})
 
     texts = documents.select(text_key().alias("node"), "text").where(F.octet_length("text") >= LENGTH)
     shape = "anchor array<long>, content array<binary>, start array<long>, length array<int>, offset array<int>"
@@ -101,9 +107,14 @@ def cut_regions(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     bytes that all stretches of a piece have in common.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = ["anchor", "node", "start", "offset", "single", "body"]
         for batch in batches:
-            rows = []
+            rows, size = [], 0
             for node, text, regions_ in zip(batch["node"], batch["text"], batch["wanted"]):
+                if size > SLICE_CHARS:
+                    yield pd.DataFrame(rows, columns=names)
+                    rows, size = [], 0
+                size += len(text)
                 data = _bytes(text)
                 for r in regions_:
                     start, length, offset = r["start"], r["length"], r["offset"]
@@ -117,7 +128,7 @@ def cut_regions(documents: DataFrame, wanted: DataFrame) -> DataFrame:
                         common = data[core : core + LENGTH - PIECE + 1]
                         key = int.from_bytes(md5(b"%d %d " % (r["anchor"], piece) + common).digest()[:8], "little", signed=True)
                         rows.append((key, node, start + a, (offset - a) % BLOCK, r["single"], data[start + a : start + z + LENGTH]))
-            yield pd.DataFrame(rows, columns=["anchor", "node", "start", "offset", "single", "body"])
+            yield pd.DataFrame(rows, columns=names)
 
     texts = documents.select(text_key().alias("node"), "text").where(F.octet_length("text") >= LENGTH)
     joined = texts.join(wanted, "node").groupBy("node").agg(F.first("text").alias("text"), F.first("wanted").alias("wanted"))
