@@ -53,3 +53,33 @@ def with_prior_means(ratings: DataFrame) -> DataFrame:
         )
         joined = joined.join(known, [*keys, TS], "left").withColumn(n, F.coalesce(F.col(n), F.lit(0)))
     return joined.select(USER, ITEM, RATING, TS, "n_user", "user_mean", "n_movie", "item_mean", "n_all", "global_mean")
+
+
+def level_shifts(ratings: DataFrame, min_side: int = 10) -> DataFrame:
+    """For each movie the moment that parts its ratings into the two most different levels:
+    ``movieId, shift_ts, n_before, mean_before, n_after, mean_after, strength``.
+
+    Ratings of ``shift_ts`` itself count as after it; both sides have at least ``min_side`` ratings,
+    and movies without such a moment are left out, as are ratings without ``ts``. Of equally good
+    moments the earliest counts. ``strength`` is the share of the ratings' squared deviations that the shift explains,
+    null if all ratings are equal.
+    """
+    dated = ratings.where(F.col(TS).isNotNull())
+    whole = dated.groupBy(ITEM).agg(
+        F.count(F.lit(1)).alias("_all"), F.sum(RATING).alias("_sum"), F.sum(F.col(RATING) * F.col(RATING)).alias("_squares")
+    )
+    cuts = totals_before(dated, [ITEM]).join(whole.where(F.col("_all") >= 2 * min_side), ITEM).select(
+        ITEM, TS, F.col("n").alias("n_before"), (F.col("_all") - F.col("n")).alias("n_after"),
+        (F.col("total") / F.nullif("n", F.lit(0))).alias("mean_before"),
+        ((F.col("_sum") - F.col("total")) / F.nullif(F.col("_all") - F.col("n"), F.lit(0))).alias("mean_after"),
+        (F.col("_squares") - F.col("_sum") * F.col("_sum") / F.col("_all")).alias("_spread"),
+    )
+    cuts = cuts.where((F.col("n_before") >= min_side) & (F.col("n_after") >= min_side))
+    apart = F.col("mean_after") - F.col("mean_before")
+    gain = F.round(F.col("n_before") * F.col("n_after") / (F.col("n_before") + F.col("n_after")) * apart * apart, 6)
+    best = F.max(F.struct(gain.alias("gain"), (-F.col(TS)).alias("early"), "n_before", "mean_before", "n_after", "mean_after", "_spread"))
+    found = cuts.groupBy(ITEM).agg(best.alias("b")).select(ITEM, "b.*")
+    strength = F.when(F.col("_spread") > 1e-9, F.least(F.col("gain") / F.col("_spread"), F.lit(1.0)))
+    return found.select(
+        ITEM, (-F.col("early")).alias("shift_ts"), "n_before", "mean_before", "n_after", "mean_after", strength.alias("strength")
+    )

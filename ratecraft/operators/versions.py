@@ -9,7 +9,9 @@ rows exceed its memory.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecraft.functions.timeparts import epoch_seconds_floor, utc_day_start
@@ -79,22 +81,71 @@ def event_ratings(events: DataFrame) -> DataFrame:
     return with_source(events.select(USER, ITEM, RATING, epoch_seconds_floor(F.col("event_time")).alias(TS)), STREAM)
 
 
+def _candidates(sources: list[DataFrame]) -> DataFrame:
+    """The rows of all ``sources`` with ``_priority``, their table's place in the list."""
+    sides = [
+        table.select(USER, ITEM, RATING, TS, F.lit(priority).alias("_priority"), "source")
+        for priority, table in enumerate(sources)
+    ]
+    return reduce(DataFrame.unionByName, sides)
+
+
 def newest_of(sources: list[DataFrame]) -> DataFrame:
     """Current rating of every pair over several tables in the current-ratings shape: the row
     with the greatest ``ts`` (a null ``ts`` is older than any time); on a tie a later table in
     ``sources`` beats an earlier one, then the greater rating wins."""
-    candidates = None
-    for priority, table in enumerate(sources):
-        side = table.select(USER, ITEM, RATING, TS, F.lit(priority).alias("_priority"), "source")
-        candidates = side if candidates is None else candidates.unionByName(side)
     winner = F.max(
         F.struct(F.col(TS).isNotNull().alias("has_ts"), F.col(TS), "_priority", F.col(RATING), "source")
     )
-    return candidates.groupBy(USER, ITEM).agg(winner.alias("w")).select(
+    return _candidates(sources).groupBy(USER, ITEM).agg(winner.alias("w")).select(
         USER, ITEM, F.col("w")[RATING].alias(RATING), F.col("w")[TS].alias(TS), F.col("w")["source"].alias("source")
     )
 
 
+def all_versions(sources: list[DataFrame]) -> DataFrame:
+    """Every version of each pair's rating over several tables in the current-ratings shape, with
+    its period: ``userId, movieId, version, rating, source, valid_from, valid_to``.
+
+    Ratings of one pair with the same ``ts`` are one version, won as in :func:`newest_of`; those
+    without ``ts`` are one version before all others. Repeated rows change nothing. A pair's last
+    version is its current rating.
+    """
+    winner = F.max(F.struct("_priority", RATING, "source")).alias("w")
+    times = _candidates(sources).groupBy(USER, ITEM, TS).agg(winner)
+    in_time = Window.partitionBy(USER, ITEM).orderBy(F.col(TS).asc_nulls_first())
+    return times.select(
+        USER, ITEM, F.row_number().over(in_time).cast("long").alias("version"), F.col("w")[RATING].alias(RATING),
+        F.col("w")["source"].alias("source"), F.col(TS).alias("valid_from"), F.lead(TS).over(in_time).alias("valid_to"),
+    )
+
+
+def rating_differences(left: DataFrame, right: DataFrame, names: tuple[str, str]) -> DataFrame:
+    """Pairs whose ratings differ between two tables, repeats counted: ``userId, movieId,
+    difference`` and both sides' sorted ratings (an empty list where there are none).
+
+    Ratings are counted by value on both sides first; only the few pairs that differ gather lists."""
+    sides = left.select(USER, ITEM, RATING, F.lit(1).alias("l"), F.lit(0).alias("r")).unionByName(
+        right.select(USER, ITEM, RATING, F.lit(0).alias("l"), F.lit(1).alias("r"))
+    )
+    counts = sides.groupBy(USER, ITEM, RATING).agg(F.sum("l").alias("l"), F.sum("r").alias("r"))
+
+    def values(side: str) -> Column:
+        repeated = F.flatten(F.collect_list(F.array_repeat(RATING, F.col(side).cast("int"))))
+        return F.array_sort(repeated)
+
+    pairs = counts.groupBy(USER, ITEM).agg(
+        F.bool_or(F.col("l") != F.col("r")).alias("differs"), F.sum("l").alias("n_l"), F.sum("r").alias("n_r")
+    )
+    differing = pairs.where("differs").select(USER, ITEM, "n_l", "n_r")
+    lists = counts.join(differing, [USER, ITEM]).groupBy(USER, ITEM, "n_l", "n_r").agg(
+        values("l").alias(f"{names[0]}_ratings"), values("r").alias(f"{names[1]}_ratings")
+    )
+    difference = (
+        F.when(F.col("n_r") == 0, f"only_in_{names[0]}").when(F.col("n_l") == 0, f"only_in_{names[1]}").otherwise("ratings_differ")
+    )
+    return lists.select(USER, ITEM, difference.alias("difference"), f"{names[0]}_ratings", f"{names[1]}_ratings")
+
+
 def changed_pairs(current: DataFrame, events: DataFrame) -> DataFrame:
     """Rows of the current-ratings table that merging ``events`` (see ``merge_events``) adds or
     changes. Only pairs with an event are compared."""

@@ -8,11 +8,12 @@ test oracles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratecraft.operators import profiling, sketches, uploads, versions
-from ratecraft.schema import ITEM, USER
+from ratecraft.operators import history, profiling, sketches, uploads, versions
+from ratecraft.operators.effects import movie_effects
+from ratecraft.schema import ITEM, RATING, USER
 from ratecraft.sources.tables import read_movie_ratings, read_rating_events, read_upload_lines
 from ratecraft.streaming.changelog import append_changes, read_current
 from ratecraft.workspace import fresh_path, save_table
@@ -352,3 +353,73 @@ def event_client_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     events, events delivered more than once, late events and mean rating, to see which
     client redelivers or delays events."""
     return versions.client_profile(read_rating_events(spark, data_dir))
+
+
+RATING_VERSIONS_SQL = """
+WITH candidates AS (
+  SELECT userId, movieId, rating, ts, 0 AS priority, 'table' AS source FROM movie_ratings
+  UNION ALL SELECT userId, movieId, rating, CAST(floor(epoch_us(event_time) / 1000000) AS BIGINT), 1, 'stream' FROM rating_events
+),
+versions AS (
+  SELECT userId, movieId, ts, arg_max(rating, (priority, rating)) AS rating, arg_max(source, (priority, rating)) AS source
+  FROM candidates GROUP BY userId, movieId, ts
+)
+SELECT userId, movieId, row_number() OVER w AS version, rating, source, ts AS valid_from, lead(ts) OVER w AS valid_to
+FROM versions WINDOW w AS (PARTITION BY userId, movieId ORDER BY ts NULLS FIRST)
+"""
+
+
+def rating_versions(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Every version of each pair's rating, from table and stream, with its period of validity.
+
+    Kept at ``table`` (default: a new one), where a run writes only versions that are new or
+    changed, so a rerun with the same input leaves the table as it is."""
+    table, keys = table or fresh_path(spark, "rating_versions"), [USER, ITEM, "version"]
+    sources = [versions.with_source(_ratings(spark, data_dir)), versions.event_ratings(read_rating_events(spark, data_dir))]
+    found, stored = versions.all_versions(sources), read_current(spark, table, keys)
+    if stored is None:
+        return append_changes(found, table)
+    changed = save_table(found.exceptAll(stored.select(*found.columns)), fresh_path(spark, "changed_versions"))
+    if not changed.isEmpty():
+        append_changes(changed, table)
+    return read_current(spark, table, keys)
+
+
+MOVIE_RATING_SHIFTS_SQL = """
+WITH dated AS (SELECT movieId, ts, rating FROM movie_ratings WHERE ts IS NOT NULL),
+moments AS (SELECT movieId, ts, count(*) AS n, sum(rating) AS s FROM dated GROUP BY movieId, ts),
+totals AS (SELECT movieId, count(*) AS n_all, sum(rating) AS s_all, sum(rating * rating) - sum(rating) * sum(rating) / count(*) AS spread FROM dated GROUP BY movieId),
+cuts AS (
+  SELECT movieId, ts, sum(n) OVER w AS n_before, sum(s) OVER w AS s_before
+  FROM moments WINDOW w AS (PARTITION BY movieId ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+sides AS (
+  SELECT movieId, ts, CAST(n_before AS BIGINT) AS n_before, s_before / n_before AS mean_before, CAST(n_all - n_before AS BIGINT) AS n_after,
+         (s_all - s_before) / (n_all - n_before) AS mean_after, spread
+  FROM cuts JOIN totals USING (movieId) WHERE n_before >= 10 AND n_all - n_before >= 10
+),
+gains AS (SELECT *, round(n_before * n_after / (n_before + n_after) * (mean_after - mean_before) ** 2, 6) AS gain FROM sides)
+SELECT movieId, ts AS shift_ts, n_before, mean_before, n_after, mean_after,
+       CASE WHEN spread > 1e-9 THEN least(gain / spread, 1) END AS strength
+FROM gains QUALIFY row_number() OVER (PARTITION BY movieId ORDER BY gain DESC, ts) = 1
+"""
+
+
+def movie_rating_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every movie the moment at which its ratings changed level most, to spot vote campaigns
+    and re-releases that distort its mean."""
+    return history.level_shifts(_ratings(spark, data_dir))
+
+
+def fair_movie_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All movies ranked by their mean once the strictness of their raters is taken out:
+    ``rank, movieId, n_ratings, mean_rating, fair_mean``."""
+    ratings = read_movie_ratings(spark, data_dir)
+    effects = movie_effects(ratings)
+    means = ratings.groupBy(ITEM).agg(F.count(F.lit(1)).alias("n_ratings"), F.avg(RATING).alias("mean_rating"))
+    fair = means.join(effects, ITEM).select(
+        ITEM, "n_ratings", "mean_rating", (F.col("effect") + ratings.select(F.avg(RATING)).scalar()).alias("fair_mean")
+    )
+    # Ranks without gaps over the catalogue, one row per movie.
+    place = F.row_number().over(Window.orderBy(F.desc("fair_mean"), ITEM)).cast("long")
+    return fair.select(place.alias("rank"), ITEM, "n_ratings", "mean_rating", "fair_mean")

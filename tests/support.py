@@ -40,7 +40,7 @@ def normalise(value):
             return ("nan",)
         return ("f", value)
     if isinstance(value, (list, tuple)):
-        return tuple(normalise(v) for v in value)
+        return ("list", tuple(normalise(v) for v in value))
     return ("v", value)
 
 
