@@ -516,10 +516,11 @@ def _half_sweep(
 def fit_prepared(obs: Observations, settings: FactorSettings = DEFAULT_SETTINGS) -> FactorModel:
     """Fit on prepared observations (shared by fits with other ranks or regularisation)."""
     spark = obs.rows.sparkSession
+    ids = obs.rows.select(F.col("u").alias("id")).distinct()
+    # Ids are small but drawing their vectors is work, so they are spread over a stated number of tasks.
+    ids = ids.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "id")
     users = save_table(
-        start_vectors(
-            obs.rows.select(F.col("u").alias("id")).distinct(), settings.rank, settings.seed, settings.nonnegative
-        ),
+        start_vectors(ids, settings.rank, settings.seed, settings.nonnegative),
         fresh_path(spark, "factor-user-vectors"),
     )
     vector_bytes = 16 + 4 * settings.rank
