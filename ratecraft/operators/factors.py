@@ -41,7 +41,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ratecraft.operators.means import MeanModel
@@ -503,11 +503,14 @@ def _half_sweep(
             .mapInPandas(_solve_joined_rows(equations), _SOLVED)
         )
     side = "movie" if solve_items else "user"
+    # Counted while the vectors are written, so most half-sweeps need no job to look for partial sums.
+    written = Observation()
+    solved = solved.observe(written, F.count("gram").alias("partial"))
     stored = save_table(solved, fresh_path(spark, f"factor-{side}-vectors"))
+    if written.get["partial"] == 0:
+        return stored.select("id", "features")
     partial = stored.where(F.col("gram").isNotNull())
     whole = stored.where(F.col("gram").isNull()).select("id", "features")
-    if partial.isEmpty():
-        return whole
     return save_table(
         whole.unionByName(_merge_partial(partial, equations)), fresh_path(spark, f"factor-{side}-vectors")
     )
@@ -517,8 +520,10 @@ def fit_prepared(obs: Observations, settings: FactorSettings = DEFAULT_SETTINGS)
     """Fit on prepared observations (shared by fits with other ranks or regularisation)."""
     spark = obs.rows.sparkSession
     ids = obs.rows.select(F.col("u").alias("id")).distinct()
-    # Ids are small but drawing their vectors is work, so they are spread over a stated number of tasks.
-    ids = ids.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "id")
+    # Ids are small but drawing their vectors is work, so they are spread over a stated number of
+    # tasks. By the id itself this would merge with the shuffle of distinct(), whose tasks adaptive
+    # execution joins to a few.
+    ids = ids.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("id"))
     users = save_table(
         start_vectors(ids, settings.rank, settings.seed, settings.nonnegative),
         fresh_path(spark, "factor-user-vectors"),
