@@ -9,11 +9,14 @@ from typing import NamedTuple
 #: Elements that flow inside a block of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+    "strike strong sub sup time tt u var wbr "
+    # Formulas.
+    "math mfrac mi mn mo mover mpadded mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder "
+    "munderover semantics".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never shown as text of the page.
-UNSEEN = frozenset("script style template noscript title textarea iframe object svg math select".split())
+UNSEEN = frozenset("script style template noscript title textarea iframe object svg select annotation annotation-xml".split())
 #: Elements that end an open paragraph when they begin.
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main "
@@ -33,6 +36,11 @@ TOKEN = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*+)((?:[^"'>]++|"[^"]*+"|'[^']*+')*+>|[^>]*+(?:>|\Z))|[!?/][^>]*+(?:>|\Z))""",
     re.S,
 )
+#: Where the page goes on after elements of ``UNSEEN`` that are never closed. All others last to its end.
+UNCLOSED = {
+    "svg": re.compile(rf"<(?=/?(?:{'|'.join(sorted(ENDS_PARAGRAPH))}|body|li|span)[\s/>])", re.I),
+    **dict.fromkeys(("object", "select", "annotation", "annotation-xml"), re.compile("")),
+}
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 NAME_PARTS = re.compile(r"[a-zA-Z]+")
 
@@ -94,14 +102,17 @@ def leaves(html: str) -> list[Leaf]:
         if name == "br":
             parts.append(" ")
             continue
-        finish()
+        if not name.startswith("annotation"):  # stands within a formula
+            finish()
         if ending:
             if opened.get(name):
                 close({name})
             continue
         if name in UNSEEN:
-            if not rest.endswith("/>") or name not in ("svg", "math"):
+            if not rest.endswith("/>") or name != "svg":
                 end = re.compile(rf"</{name}(?=[\s/>])", re.I).search(html, pos)
+                if not end and name in UNCLOSED:
+                    end = UNCLOSED[name].search(html, pos)
                 pos = end.start() if end else len(html)
             continue
         if name in VOID:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import gzip
 import glob
 
-from ratecraft.llm import main_text, warc_derivatives
+import pytest
+
+from ratecraft.llm import html_leaves, main_text, warc_derivatives
 from ratecraft.workspace import fresh_path
 
 PAGE = """<html><head><title>T</title><script>if (a<b) x="</p>"</script></head><body><header><a href=/>Site</a></header>
@@ -14,6 +16,21 @@ PAGE = """<html><head><title>T</title><script>if (a<b) x="</p>"</script></head><
 <section class="comments"><div class="comment"><p>Nice post</p></div></section><form><label>Name</label></form><footer>&copy; x</footer>"""
 
 
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("<p>a<svg><path d=x><text>no</text><p>b<p>c", "a\nb\nc"),
+        ("<p>a<svg><path d=x><text>no</text></svg>b<svg/>c", "a\nb\nc"),
+        ("<p>a<object data=x>b<p>c", "a\nb\nc"),
+        ("<p>a<script>b<p>c", "a"),
+        ("<p>if <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></math> then", "if x=1 then"),
+        ("<p>if <math><mi>x</mi><p>b", "if x\nb"),
+    ],
+)
+def test_formulas_stay_and_unclosed_drawings_end(html, text):
+    assert html_leaves.plain_text(html) == text
+
+
 def test_main_text_is_the_article(spark):
     pages = spark.createDataFrame([(1, PAGE), (2, None), (3, ""), (4, "<"), (5, PAGE.replace("Three", "3 " * 20000))], "page_id long, html string")
     got = {r.page_id: r.main_text for r in main_text.extract_main_text(pages, main_text.fit_labeller(pages)).collect()}
