@@ -53,6 +53,7 @@ def fold_of(seed: int = DEFAULT_SEED, folds: int = 5, user: str = USER, item: st
 def row_draw(seed: int = DEFAULT_SEED) -> Column:
     """A number in [0, 1) for each row of a stored table, fixed by the seed, the row's file
     and its place there, however the files are dealt to tasks. The table must be read from
-    files."""
-    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    files; files of a partitioned table may share names, so their partition counts too."""
+    file = F.regexp_extract("_metadata.file_path", r"((?:[^/]+=[^/]*/)*[^/]+)$", 1)
+    place = F.xxhash64(F.lit(seed), file, F.col("_metadata.row_index"))
     return F.pmod(place, F.lit(1 << 52)) / float(1 << 52)

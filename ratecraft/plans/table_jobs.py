@@ -198,7 +198,7 @@ def merge_events_into_ratings(spark: SparkSession, data_dir: str, table: str | N
     current = read_current(spark, table, [USER, ITEM])
     if current is None:
         return append_changes(merged_current_ratings(spark, data_dir), table)
-    append_changes(versions.changed_pairs(current, read_rating_events(spark, data_dir)), table)
+    append_changes(versions.changed_pairs(current, read_rating_events(spark, data_dir)), table, [USER, ITEM])
     return read_current(spark, table, [USER, ITEM])
 
 
@@ -231,7 +231,7 @@ def daily_movie_stats_backfill(spark: SparkSession, data_dir: str, table: str |
             *keys, on_time, F.lit(0).cast("long").alias("n_late"), F.col("on_time_mean").alias("mean_rating")
         )
         published = append_changes(first, table)
-    append_changes(versions.changed_windows(windows.drop("on_time_mean"), published), table)
+    append_changes(versions.changed_windows(windows.drop("on_time_mean"), published), table, keys)
     return read_current(spark, table, keys)
 
 
@@ -381,7 +381,7 @@ def rating_versions(spark: SparkSession, data_dir: str, table: str | None = None
         return append_changes(found, table)
     changed = save_table(found.exceptAll(stored.select(*found.columns)), fresh_path(spark, "changed_versions"))
     if not changed.isEmpty():
-        append_changes(changed, table)
+        append_changes(changed, table, keys)
     return read_current(spark, table, keys)
 
 

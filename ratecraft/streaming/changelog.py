@@ -53,9 +53,14 @@ class ChangelogSink:
         if not path_exists(spark, f"{target}/_SUCCESS"):
             batch.write.mode("append").parquet(target)
         if self.keys is not None and (batch_id + 1) % self.snapshot_every == 0:
-            snapshot = f"{self.path}/{SNAPSHOTS}/{BATCH}={batch_id}"
-            if not path_exists(spark, f"{snapshot}/_SUCCESS"):
-                read_current(spark, self.path, self.keys).write.mode("append").parquet(snapshot)
+            write_snapshot(spark, self.path, self.keys, batch_id)
+
+
+def write_snapshot(spark: SparkSession, path: str, keys: list[str], batch_id: int) -> None:
+    """Store the whole table as of the batch ``batch_id``, its latest, unless that was done."""
+    snapshot = f"{path}/{SNAPSHOTS}/{BATCH}={batch_id}"
+    if not path_exists(spark, f"{snapshot}/_SUCCESS"):
+        read_current(spark, path, keys).write.mode("append").parquet(snapshot)
 
 
 def next_batch(spark: SparkSession, path: str) -> str:
@@ -64,13 +69,17 @@ def next_batch(spark: SparkSession, path: str) -> str:
     return f"{path}/{BATCH}={ids[-1] + 1 if ids else 0}"
 
 
-def append_changes(changes: DataFrame, path: str) -> DataFrame:
+def append_changes(changes: DataFrame, path: str, keys: list[str] | None = None, snapshot_every: int = 50) -> DataFrame:
     """Write the rows that a scheduled job changes as one new batch, and return them as stored.
 
     The batch becomes visible when its write has committed; what a stopped run left behind is
-    never read."""
+    never read. If the table's ``keys`` are given, every ``snapshot_every`` batches the whole
+    table is stored too."""
     target = next_batch(changes.sparkSession, path)
     changes.write.mode("errorifexists").parquet(target)
+    batch_id = int(target.rpartition("=")[2])
+    if keys is not None and (batch_id + 1) % snapshot_every == 0:
+        write_snapshot(changes.sparkSession, path, keys, batch_id)
     return changes.sparkSession.read.schema(changes.schema).parquet(target)
 
 

@@ -13,7 +13,7 @@ from support import assert_rows_match, data_dir, duck
 from ratecraft.operators import uploads
 from ratecraft.plans import stream_jobs, table_jobs
 from ratecraft.sources.tables import read_rating_events, read_upload_lines
-from ratecraft.streaming.changelog import ChangelogSink, batch_ids, read_current
+from ratecraft.streaming.changelog import ChangelogSink, append_changes, batch_ids, read_current
 from ratecraft.workspace import fresh_path
 
 
@@ -81,6 +81,17 @@ def test_snapshots_leave_the_table_as_it_is(spark, tmp_path, arrivals):
     assert_rows_match(read_current(spark, sink.path, ["userId"]).collect(), read_current(spark, plain.path, ["userId"]).collect())
 
 
+def test_scheduled_changes_are_read_from_the_newest_snapshot(spark):
+    table = fresh_path(spark, "t")
+    for number in range(5):
+        changes = spark.range(number, number + 3).select(F.col("id").alias("userId"), F.lit(number).alias("value"))
+        append_changes(changes, table, ["userId"], snapshot_every=2)
+    assert batch_ids(spark, f"{table}/_snapshots") == [1, 3]
+    current = read_current(spark, table, ["userId"])
+    assert_rows_match(current.collect(), [(i, min(i, 4)) for i in range(7)])
+    assert not any("/batch_id=0/" in f or "/batch_id=2/" in f for f in current.inputFiles())
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job", [table_jobs.merge_events_into_ratings, table_jobs.daily_movie_stats_backfill])
 def test_upsert_rerun_changes_nothing(spark, folder, job):

@@ -79,6 +79,16 @@ def test_random_draws_do_not_depend_on_partitions(spark):
     assert labels[0] == labels[1]
 
 
+def test_files_of_one_name_in_two_partitions_draw_apart(spark, tmp_path):
+    rows = spark.range(800).selectExpr("id div 2 AS userId", "id div 2 AS movieId", "1.0D AS rating", "id % 2 AS part")
+    rows.coalesce(1).write.partitionBy("part").parquet(str(tmp_path / "t"))
+    names = [f.rpartition("/")[2] for f in spark.read.parquet(str(tmp_path / "t")).inputFiles()]
+    assert len(names) == 2 and len(set(names)) == 1
+    labelled = split.label_random_split(spark.read.parquet(str(tmp_path / "t")), 123)
+    sides = labelled.groupBy("userId").agg(F.countDistinct("split").alias("n"))
+    assert sides.where("n = 2").count() > 50
+
+
 def test_random_split_is_repeatable_and_near_share(spark):
     ratings = read_movie_ratings(spark, data_dir("sf0.01"))
     first = split.label_random_split(ratings, 123).collect()
