@@ -204,7 +204,9 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
                 yield _search(row, k, np.frombuffer(row.kth, np.int64))
 
     visits = started.select(*block, "home", "kth", F.explode("shards").alias("shard")).where("shard != home")
-    rest = visits.join(shards, ["dims", "shard"]).mapInPandas(elsewhere, shape)
+    # A block is repeated for every shard, which size estimates do not see: without the hint the
+    # repeated blocks may be broadcast.
+    rest = visits.hint("merge").join(shards, ["dims", "shard"]).mapInPandas(elsewhere, shape)
     found = started.select(F.inline("found")).unionByName(rest)
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

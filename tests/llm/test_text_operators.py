@@ -194,6 +194,12 @@ def test_top_k_matches_brute_force(spark, monkeypatch, large):
         assert got[q] == sorted(s for s in scores if abs(s[0]) < 2**63)[:7]
 
 
+def test_queries_repeated_for_every_shard_are_not_broadcast(spark, capsys):
+    table = spark.range(60).select(F.col("id").alias("vec_id"), F.array("id", F.lit(1)).alias("vector"))
+    kd_search.top_inner_products(table, table.where("vec_id % 20 = 0"), k=3).explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+
+
 def test_large_components_are_kept(spark):
     rows = [(1, [2e6, -0.3]), (2, [1e30, 0.0]), (3, [float("inf"), 0.0]), (4, [None, 0.0]), (5, None)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
