@@ -19,6 +19,9 @@ Every fit runs the same sweeps, whatever the size of the data:
   no half-sweep shuffles anything. Larger sides meet the rows in a shuffle join on (id,
   shard) in which the vector of a split id is repeated once per shard, so the join spreads
   evenly, with the joined rows clustered afterwards.
+* Where only the movies' vectors are that small, no vector is shuffled at all: each user's rows
+  are stored beside the user's vector, and every task reads them once and adds up the equations
+  of its own movies.
 * One ``mapInPandas`` pass per partition solves the ids in slices, so its memory depends
   neither on how many ids a batch holds nor on how many rows an id has. An id with fewer
   rows than the rank is solved by the equally large system of its rows. Ids whose rows lie in several
@@ -36,11 +39,12 @@ otherwise); ids may be any 64-bit integers.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -64,6 +68,12 @@ SCORES_PER_SLICE = 4_000_000
 PACKED_ROWS = 4_000
 # Numbers in the equations that a task solves at once.
 SOLVED_CELLS = 4_000_000
+# Numbers in the equations of all movies that one task adds up while it reads the users' rows,
+# and the rows it gathers before it adds them.
+SUMMED_CELLS = 30_000_000
+SUMMED_ROWS = 200_000
+# Most tasks that read all users' rows, unless the movies' equations need more.
+READING_TASKS = 32
 
 _SOLVED = "id long, features array<float>, n long, gram array<double>, rhs array<double>"
 
@@ -162,9 +172,11 @@ def prepare(train: DataFrame, rating: str = RATING, settings: FactorSettings = D
     return Observations(rows, split_users, split_items, any_users, any_items)
 
 
-def start_vectors(ids: DataFrame, rank: int, seed: int, nonnegative: bool = False) -> DataFrame:
+def start_vectors(
+    ids: DataFrame, rank: int, seed: int, nonnegative: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
     """Unit vectors of seeded Gaussian draws (their sizes, if ``nonnegative``), a pure function
-    of ``(seed, id)``."""
+    of ``(seed, id)``, after the columns to ``keep``."""
     scale = float(1 << 52)
 
     def uniform(j: Column):
@@ -174,11 +186,11 @@ def start_vectors(ids: DataFrame, rank: int, seed: int, nonnegative: bool = Fals
         F.sequence(F.lit(0), F.lit(rank - 1)),
         lambda j: F.sqrt(-2.0 * F.log(uniform(j * 2))) * F.cos(2.0 * math.pi * uniform(j * 2 + 1)),
     )
-    raw = ids.select("id", (F.transform(draws, F.abs) if nonnegative else draws).alias("raw"))
+    raw = ids.select("id", *keep, (F.transform(draws, F.abs) if nonnegative else draws).alias("raw"))
     norm = F.sqrt(F.aggregate("raw", F.lit(0.0), lambda acc, x: acc + x * x))
     # Named inside the lambda, the norm would be computed again for every component.
     norms = F.array_repeat(norm, rank)
-    return raw.select("id", F.zip_with("raw", norms, lambda x, n: (x / n).cast("float")).alias("features"))
+    return raw.select("id", *keep, F.zip_with("raw", norms, lambda x, n: (x / n).cast("float")).alias("features"))
 
 
 @dataclass(frozen=True)
@@ -502,7 +514,12 @@ def _half_sweep(
             .sortWithinPartitions("id", "shard")
             .mapInPandas(_solve_joined_rows(equations), _SOLVED)
         )
-    side = "movie" if solve_items else "user"
+    return _stored_vectors(solved, equations, "movie" if solve_items else "user")
+
+
+def _stored_vectors(solved: DataFrame, equations: Equations, side: str) -> DataFrame:
+    """Store the solved ids, and solve those whose sums come from several tasks."""
+    spark = solved.sparkSession
     # Counted while the vectors are written, so most half-sweeps need no job to look for partial sums.
     written = Observation()
     solved = solved.observe(written, F.count("gram").alias("partial"))
@@ -516,20 +533,153 @@ def _half_sweep(
     )
 
 
+def _carry_vectors(equations: Equations, known):
+    """Solve users whose rows are all in one packed row, and keep the rows beside the vector."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known_ids, vectors = known.value
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            others, ratings = batch["others"], batch["ratings"]
+            at = np.searchsorted(known_ids, others.flatten().to_numpy())
+            counts = others.value_lengths().to_numpy()
+            solved = equations.solve_rows(
+                np.cumsum(counts) - counts, counts, ratings.flatten().to_numpy(),
+                lambda rows: vectors[at[rows]].astype(np.float64),
+            )
+            ends = np.arange(len(solved) + 1, dtype=np.int32) * equations.settings.rank
+            features = pa.ListArray.from_arrays(ends, solved.ravel())
+            yield pa.RecordBatch.from_arrays([batch["id"], others, ratings, features], ["id", "others", "ratings", "features"])
+
+    return run
+
+
+def _movie_block(ids: np.ndarray, blocks: int) -> np.ndarray:
+    """The block of each movie, spread evenly also where ids have a common step."""
+    return (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(blocks)
+
+
+def _solve_movie_block(equations: Equations, movies, frequent, block: int, blocks: int):
+    """Solve the movies of one block from the rows of all users, which carry their vectors; those
+    of ``frequent`` users are looked up."""
+    rank = equations.settings.rank
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = movies.value[_movie_block(movies.value, blocks) == block]
+        frequent_ids, frequent_vectors = frequent.value
+        grams, rhs, counts = np.zeros((len(own), rank, rank)), np.zeros((len(own), rank)), np.zeros(len(own), np.int64)
+        held: list[tuple] = []
+
+        def add_held() -> None:
+            at, ratings, vectors = (np.concatenate(column) for column in zip(*held))
+            held.clear()
+            order = np.argsort(at, kind="stable")
+            edges = np.r_[0, np.flatnonzero(np.diff(at[order])) + 1, len(at)]
+            ratings, vectors = ratings[order], vectors[order]
+            for start, end in zip(edges[:-1], edges[1:]):
+                movie, q = at[order[start]], vectors[start:end].astype(np.float64)
+                grams[movie] += q.T @ q
+                rhs[movie] += ratings[start:end] @ q
+                counts[movie] += end - start
+
+        rows = 0
+        for batch in batches:
+            others = batch["others"].flatten().to_numpy()
+            mine = np.flatnonzero(_movie_block(others, blocks) == block)
+            if len(mine) == 0:
+                continue
+            user = np.repeat(np.arange(batch.num_rows), batch["others"].value_lengths().to_numpy())[mine]
+            carries = batch["features"].is_valid().to_numpy(zero_copy_only=False)
+            carried = batch["features"].flatten().to_numpy().reshape(-1, rank)
+            near = carries[user]
+            vectors = np.empty((len(mine), rank), np.float32)
+            vectors[near] = carried[(np.cumsum(carries) - 1)[user[near]]]
+            vectors[~near] = frequent_vectors[np.searchsorted(frequent_ids, batch["id"].to_numpy()[user[~near]])]
+            held.append((np.searchsorted(own, others[mine]), batch["ratings"].flatten().to_numpy()[mine], vectors))
+            rows += len(mine)
+            if rows >= SUMMED_ROWS:
+                add_held()
+                rows = 0
+        if held:
+            add_held()
+        step = max(1, SOLVED_CELLS // rank**2)
+        for lo in range(0, len(own), step):
+            solved = equations.solve(grams[lo : lo + step], rhs[lo : lo + step], counts[lo : lo + step])
+            ends = np.arange(len(solved) + 1, dtype=np.int32) * rank
+            features = pa.ListArray.from_arrays(ends, solved.ravel())
+            yield pa.RecordBatch.from_arrays([pa.array(own[lo : lo + step]), features], ["id", "features"])
+
+    return run
+
+
+def _fit_many_users(obs: Observations, movie_ids: DataFrame, settings: FactorSettings) -> FactorModel:
+    """Fit where the movies' vectors can be broadcast but the users' cannot.
+
+    A user with at most ``PACKED_ROWS`` rows has them in one stored row, beside the vector. The
+    few others keep theirs in a table of their own, small enough to be broadcast. Each
+    task of a movie half-sweep reads all users' rows and solves its own movies, so neither rows
+    nor vectors are shuffled, however many users there are."""
+    spark = obs.rows.sparkSession
+    context = spark.sparkContext
+    movies = np.sort(movie_ids.toArrow()["id"].to_numpy())
+    movies_known = context.broadcast(movies)
+    blocks = max(min(context.defaultParallelism, READING_TASKS), -(-len(movies) * settings.rank**2 // SUMMED_CELLS))
+    packed = _packed_rows(obs, False)
+    in_one_row = F.col("total") == F.size("others")
+    single, parts = packed.where(in_one_row), packed.where(~in_one_row)
+    no_vector = F.lit(None).cast("array<float>").alias("features")
+    shape = "id long, others array<long>, ratings array<double>, features array<float>"
+
+    start = (settings.rank, settings.seed, settings.nonnegative)
+    carried = save_table(start_vectors(single, *start, keep=["others", "ratings"]), fresh_path(spark, "factor-user-rows"))
+    frequent = start_vectors(parts.select("id").distinct(), *start)
+    items = None
+    for sweep in range(settings.max_iter):
+        vectors = carried.select("features").unionByName(frequent.select("features"))
+        equations = Equations(settings, common_gram(vectors, settings.rank) if settings.implicit else None)
+        frequent_known = context.broadcast(_matrix(frequent, settings.rank))
+        columns = ["id", "others", "ratings"]
+        # The empty table keeps the union from gathering tables of one partition in one task.
+        solved = spark.range(0).select("id", F.lit(None).cast("array<float>").alias("features"))
+        for block in range(blocks):
+            rows = carried.unionByName(parts.select(*columns, no_vector)).coalesce(1)
+            found = rows.mapInArrow(
+                _solve_movie_block(equations, movies_known, frequent_known, block, blocks), "id long, features array<float>"
+            )
+            solved = solved.unionByName(found)
+        items = save_table(solved, fresh_path(spark, "factor-movie-vectors"))
+        if sweep == settings.max_iter - 1:
+            break
+        equations = Equations(settings, common_gram(items, settings.rank) if settings.implicit else None)
+        known = context.broadcast(_matrix(items, settings.rank))
+        carried = save_table(single.mapInArrow(_carry_vectors(equations, known), shape), fresh_path(spark, "factor-user-rows"))
+        frequent = _stored_vectors(parts.mapInPandas(_solve_packed_rows(equations, known), _SOLVED), equations, "user")
+    return FactorModel(_half_sweep(obs, items, False, settings, True), items, settings.rank)
+
+
 def fit_prepared(obs: Observations, settings: FactorSettings = DEFAULT_SETTINGS) -> FactorModel:
     """Fit on prepared observations (shared by fits with other ranks or regularisation)."""
     spark = obs.rows.sparkSession
-    ids = obs.rows.select(F.col("u").alias("id")).distinct()
-    # Ids are small but drawing their vectors is work, so they are spread over a stated number of
-    # tasks. By the id itself this would merge with the shuffle of distinct(), whose tasks adaptive
-    # execution joins to a few.
+    if settings.max_iter < 1:
+        raise ValueError("the factor model needs at least one sweep")
+
+    def ids_of(side: str, name: str) -> DataFrame:
+        return save_table(obs.rows.select(F.col(side).alias("id")).distinct(), fresh_path(spark, f"factor-{name}-ids"))
+
+    vector_bytes = 16 + 4 * settings.rank
+    ids = ids_of("u", "user")
+    users_fit = ids.count() * vector_bytes <= BROADCAST_VECTOR_BYTES
+    if not users_fit:
+        movie_ids = ids_of("i", "movie")
+        if movie_ids.count() * vector_bytes <= BROADCAST_VECTOR_BYTES:
+            return _fit_many_users(obs, movie_ids, settings)
+    # Ids are small but drawing their vectors is work, so they are spread over a stated number of tasks.
     ids = ids.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("id"))
     users = save_table(
         start_vectors(ids, settings.rank, settings.seed, settings.nonnegative),
         fresh_path(spark, "factor-user-vectors"),
     )
-    vector_bytes = 16 + 4 * settings.rank
-    users_fit = users.count() * vector_bytes <= BROADCAST_VECTOR_BYTES
     items, items_fit = None, False
     for _ in range(settings.max_iter):
         first = items is None
@@ -537,8 +687,6 @@ def fit_prepared(obs: Observations, settings: FactorSettings = DEFAULT_SETTINGS)
         if first:
             items_fit = items.count() * vector_bytes <= BROADCAST_VECTOR_BYTES
         users = _half_sweep(obs, items, False, settings, items_fit)
-    if items is None:
-        raise ValueError("the factor model needs at least one sweep")
     return FactorModel(users, items, settings.rank)
 
 
@@ -582,11 +730,13 @@ def dot(left: str, right: str):
 def score(model: FactorModel, pairs: DataFrame, output: str = "prediction") -> DataFrame:
     """Warm rows of ``pairs`` with the dot product of their user and movie vectors (float,
     unclipped), in the input's column order; rows with an unseen user or movie are
-    dropped. The vector tables are one row per id, so the joins are many-to-one; a hot
-    movie's rows are split by adaptive skew-join handling or the vectors are broadcast
-    when Spark sees they are small."""
+    dropped. The vector tables are one row per id, so the joins are many-to-one. Movie vectors
+    under ``BROADCAST_VECTOR_BYTES`` are broadcast; else adaptive skew-join handling splits a hot
+    movie's rows."""
     users = model.user_factors.select(F.col("id").alias(USER), F.col("features").alias("_user_vec"))
     items = model.item_factors.select(F.col("id").alias(ITEM), F.col("features").alias("_item_vec"))
+    if model.item_factors.count() * (16 + 4 * model.rank) <= BROADCAST_VECTOR_BYTES:
+        items = F.broadcast(items)
     scored = pairs.join(users, USER).join(items, ITEM)
     return scored.select(*pairs.columns, dot("_user_vec", "_item_vec").alias(output))
 

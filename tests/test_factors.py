@@ -235,3 +235,30 @@ def test_nonnegative_solutions_are_optimal():
     slope = (lhs @ x[:, :, None])[:, :, 0] - rhs
     assert (x >= 0).all() and (x == 0).any()
     assert np.abs(slope[x > 0]).max() < 1e-4 and slope[x == 0].min() > -1e-4
+
+
+@pytest.mark.parametrize("variant", [{}, {"nonnegative": True}, {"implicit": True}])
+def test_users_too_many_to_broadcast_fit_like_few(spark, monkeypatch, variant):
+    """Few movies and many users, some with their rows in several stored rows or tasks."""
+    # Ratings made up for the test.
+    rows = [(u, 7 * i, 1.0 if "implicit" in variant else float((u * i) % 5 + 1)) for u in range(60) for i in range(12) if u < 3 or (u + i) % 3]
+    ratings = spark.createDataFrame(rows, "userId long, movieId long, rating double")
+    settings = factors.FactorSettings(rank=4, max_iter=3, reg_param=0.1, shard_rows=11, **variant)
+    few = factors.fit_factors(ratings, settings)
+    monkeypatch.setattr(factors, "BROADCAST_VECTOR_BYTES", 30 * (16 + 4 * 4))
+    monkeypatch.setattr(factors, "_half_sweep", _never_from_users(factors._half_sweep))
+    many = factors.fit_factors(ratings, settings)
+    for a, b in ((few.user_factors, many.user_factors), (few.item_factors, many.item_factors)):
+        want, got = ({r.id: r.features for r in t.collect()} for t in (a, b))
+        assert want.keys() == got.keys()
+        assert all(np.allclose(want[i], got[i], atol=1e-3) for i in want)
+
+
+def _never_from_users(half_sweep):
+    """Fails where a movie half-sweep would shuffle the users' vectors."""
+
+    def run(obs, vectors, solve_items, settings, broadcast_vectors):
+        assert not solve_items and broadcast_vectors
+        return half_sweep(obs, vectors, solve_items, settings, broadcast_vectors)
+
+    return run
