@@ -8,12 +8,22 @@ over many tasks.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecraft.functions.timeparts import utc_month_start_of_seconds
 from ratecraft.schema import ITEM, RATING, TS, USER
 
+#: Rows that one task groups by pair, on average, which bounds its memory.
+TASK_ROWS = 500_000
+
+
+def _dealt_by_pair(ratings: DataFrame) -> DataFrame:
+    """The rows with those of a pair together, in as many tasks as their number needs."""
+    least = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ratings.repartition(max(least, math.ceil(ratings.count() / TASK_ROWS)), USER, ITEM)
 
 
 def rating_histogram(ratings: DataFrame) -> DataFrame:
@@ -29,7 +39,7 @@ def ratings_profile(ratings: DataFrame) -> DataFrame:
     times, rating and time ranges, and the largest share of rows held by one movie."""
     # The rows are shuffled once, by pair; equal rows and pairs are then counted in place, and
     # only one row per pair goes on to be counted by movie.
-    rows = ratings.repartition(USER, ITEM).groupBy(USER, ITEM, RATING, TS).agg(F.count(F.lit(1)).alias("n"))
+    rows = _dealt_by_pair(ratings).groupBy(USER, ITEM, RATING, TS).agg(F.count(F.lit(1)).alias("n"))
     pairs = rows.groupBy(USER, ITEM).agg(
         F.sum("n").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct_rows"),

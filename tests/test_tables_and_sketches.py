@@ -7,7 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from support import data_dir
-from ratecraft.operators import sketches, uploads, versions
+from ratecraft.operators import profiling, sketches, uploads, versions
 from ratecraft.sources.tables import read_movie_ratings, read_rating_events, read_upload_lines
 from ratecraft.workspace import fresh_path
 
@@ -147,3 +147,12 @@ def test_already_rated_uses_the_current_table_rating(spark):
     assert rows[7, 1].same_rating and not rows[7, 2].same_rating
     assert (rows[8, 1].table_rating, rows[8, 1].table_ts, rows[8, 1].same_rating) == (1.0, 50, True)
     assert rows[8, 2].table_ts is None and rows[8, 2].same_rating is False
+
+
+def test_pairs_are_grouped_in_as_many_tasks_as_the_rows_need(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "TASK_ROWS", 10)
+    rows = [(i % 45, i % 5, 3.0, i) for i in range(90)]
+    ratings = spark.createDataFrame(rows, "userId long, movieId long, rating double, ts long")
+    assert profiling._dealt_by_pair(ratings).rdd.getNumPartitions() == 9
+    row = profiling.ratings_profile(ratings).first()
+    assert (row.n_rows, row.n_pairs, row.n_repeat_rows) == (90, 45, 0)
