@@ -85,7 +85,7 @@ def duplicate_pairs(ratings: DataFrame) -> DataFrame:
     """(user, movie) pairs with two or more rows: ``n_rows, n_distinct_ratings,
     min_rating, max_rating`` and ``exact_repeats`` (all rows identical, null ts equal to
     null ts)."""
-    grouped = ratings.groupBy(USER, ITEM).agg(
+    grouped = _dealt_by_pair(ratings).groupBy(USER, ITEM).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct(RATING).alias("n_distinct_ratings"),
         F.min(RATING).alias("min_rating"),

@@ -153,6 +153,9 @@ def test_pairs_are_grouped_in_as_many_tasks_as_the_rows_need(spark, monkeypatch)
     monkeypatch.setattr(profiling, "TASK_ROWS", 10)
     rows = [(i % 45, i % 5, 3.0, i) for i in range(90)]
     ratings = spark.createDataFrame(rows, "userId long, movieId long, rating double, ts long")
+    found = profiling.duplicate_pairs(ratings)
+    assert found.count() == 45
+    assert found.rdd.getNumPartitions() == 9
     assert profiling._dealt_by_pair(ratings).rdd.getNumPartitions() == 9
     row = profiling.ratings_profile(ratings).first()
     assert (row.n_rows, row.n_pairs, row.n_repeat_rows) == (90, 45, 0)
