@@ -13,15 +13,15 @@ Every fit runs the same sweeps, whatever the size of the data:
   An id with more than ``shard_rows`` training rows is split into
   ``ceil(n / shard_rows)`` shards by that draw; every other id is one shard. So a movie
   holding a third of all ratings is worked on by thousands of tasks, never one.
-* A half-sweep brings each row the other side's vector. Where that side's vectors are under
-  ``BROADCAST_VECTOR_BYTES`` (checked from their count), every task looks them up in a
-  broadcast matrix. The rows were then packed once per side, clustered by the solved id, so
-  no half-sweep shuffles anything. Larger sides meet the rows in a shuffle join on (id,
-  shard) in which the vector of a split id is repeated once per shard, so the join spreads
-  evenly, with the joined rows clustered afterwards.
-* Where only the movies' vectors are that small, no vector is shuffled at all: each user's rows
-  are stored beside the user's vector, and every task reads them once and adds up the equations
-  of its own movies.
+* Where the movies' vectors are under ``BROADCAST_VECTOR_BYTES`` (checked from their count), as
+  for any usual catalogue, no vector is shuffled, however many users there are. Each user's rows
+  are packed once. A user half-sweep looks the movies up in a broadcast matrix and stores, beside
+  the rows, the coefficients that make the user's vector up from the movies' vectors: one number per
+  row, where the vector itself would be many times larger. In a movie half-sweep every task reads
+  them once and adds up the equations of its own movies.
+* Otherwise a half-sweep brings each row the other side's vector: looked up in a broadcast matrix
+  if that side is small, else by a shuffle join on (id, shard) in which the vector of a split id is
+  repeated once per shard, so the join spreads evenly, with the joined rows clustered afterwards.
 * One ``mapInPandas`` pass per partition solves the ids in slices, so its memory depends
   neither on how many ids a batch holds nor on how many rows an id has. An id with fewer
   rows than the rank is solved by the equally large system of its rows. Ids whose rows lie in several
@@ -29,7 +29,7 @@ Every fit runs the same sweeps, whatever the size of the data:
   before they are solved.
 * User vectors start as seeded Gaussian unit vectors computed from the id, so the start
   never depends on partitioning or task order.
-* Each half-sweep's vectors are written to the shared folder and read back, which cuts the
+* Each half-sweep's result is written to the shared folder and read back, which cuts the
   lineage: a lost executor costs at most the half-sweep in flight.
 
 The model is two tables of ``id, features``. Ratings and ids must be non-null (the fit fails
@@ -38,9 +38,10 @@ otherwise); ids may be any 64-bit integers.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, field
+import heapq
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field, replace
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -68,13 +69,18 @@ SCORES_PER_SLICE = 4_000_000
 PACKED_ROWS = 4_000
 # Numbers in the equations that a task solves at once.
 SOLVED_CELLS = 4_000_000
-# Numbers in the equations of all movies that one task adds up while it reads the users' rows,
-# and the rows it gathers before it adds them.
+# Numbers in the equations of all movies that one task adds up while it reads the users' rows, on
+# average, and the rows it gathers before it adds them.
 SUMMED_CELLS = 30_000_000
-SUMMED_ROWS = 200_000
+SUMMED_ROWS = 500_000
 # Most tasks that read all users' rows, unless the movies' equations need more.
 READING_TASKS = 32
 
+# Stored draws that deal the rows of a split id into shards.
+DRAWS = 1 << 15
+# Gaussian vectors of which the start vector of a user is the sum of two.
+START_VECTORS = 1 << 13
+
 _SOLVED = "id long, features array<float>, n long, gram array<double>, rhs array<double>"
 
 
@@ -105,7 +111,7 @@ class Observations:
     """Training rows ``u, i, r`` with each row's shard on both sides (``u_shard``,
     ``i_shard``) and whether its id is split (``u_split``, ``i_split``), and the split ids of
     each side (``id, shards``). ``packed`` keeps the rows as half-sweeps read them, by solved
-    side, once they are needed."""
+    side, and ``by_user`` the users' rows with numbered movies, once they are needed."""
 
     rows: DataFrame
     split_users: DataFrame
@@ -113,6 +119,20 @@ class Observations:
     has_split_users: bool
     has_split_items: bool
     packed: dict[str, DataFrame] = field(default_factory=dict)
+    by_user: list[UserRows] = field(default_factory=list)
+
+
+@dataclass(frozen=True)
+class UserRows:
+    """Training rows packed by user, where the movies are few: ``id, others, ratings, total``.
+
+    ``movies`` has the sorted movie ids, and ``others`` places in it; ``counts`` has the movies'
+    training rows. ``single`` holds users with all rows in one packed row, ``parts`` the few others, or None."""
+
+    movies: np.ndarray
+    counts: np.ndarray
+    single: DataFrame
+    parts: DataFrame | None
 
 
 @dataclass(frozen=True)
@@ -150,7 +170,7 @@ def prepare(train: DataFrame, rating: str = RATING, settings: FactorSettings = D
         .otherwise(F.col(rating).cast("double"))
         .alias("r"),
     )
-    pairs = stored(pairs.withColumn("draw", F.rand(settings.seed)))
+    pairs = stored(pairs.withColumn("draw", F.floor(F.rand(settings.seed) * DRAWS).cast("short")))
     split_users, any_users = split_items, any_items = spark.createDataFrame([], "id long, shards int"), False
     if pairs.count() > settings.shard_rows:  # else no id can have as many
         split_users, any_users = _split_ids(pairs, "u", settings.shard_rows)
@@ -161,36 +181,48 @@ def prepare(train: DataFrame, rating: str = RATING, settings: FactorSettings = D
             shards = split.select(F.col("id").alias(key), F.col("shards").alias("_shards"))
             rows = rows.join(shards, key, "left").withColumns(
                 {
-                    f"{key}_shard": F.floor(F.col("draw") * F.coalesce("_shards", F.lit(1))).cast("int"),
+                    f"{key}_shard": F.floor(F.col("draw") * F.coalesce("_shards", F.lit(1)) / DRAWS).cast("int"),
                     f"{key}_split": F.col("_shards").isNotNull(),
                 }
             ).drop("_shards")
         else:
             rows = rows.withColumns({f"{key}_shard": F.lit(0), f"{key}_split": F.lit(False)})
     columns = ["u", "i", "r", "u_shard", "i_shard", "u_split", "i_split"]
-    rows = stored(rows.select(*columns)) if any_users or any_items else rows.select(*columns)
-    return Observations(rows, split_users, split_items, any_users, any_items)
+    return Observations(rows.select(*columns), split_users, split_items, any_users, any_items)
 
 
-def start_vectors(
-    ids: DataFrame, rank: int, seed: int, nonnegative: bool = False, keep: Sequence[str] = ()
-) -> DataFrame:
-    """Unit vectors of seeded Gaussian draws (their sizes, if ``nonnegative``), a pure function
-    of ``(seed, id)``, after the columns to ``keep``."""
-    scale = float(1 << 52)
+@cache
+def _start_table(rank: int, seed: int) -> np.ndarray:
+    return np.random.default_rng(seed % 2**64).normal(size=(START_VECTORS, rank)).astype(np.float32)
 
-    def uniform(j: Column):
-        return (F.pmod(F.xxhash64(F.lit(seed), F.col("id"), j), F.lit(1 << 52)) + 0.5) / scale
 
-    draws = F.transform(
-        F.sequence(F.lit(0), F.lit(rank - 1)),
-        lambda j: F.sqrt(-2.0 * F.log(uniform(j * 2))) * F.cos(2.0 * math.pi * uniform(j * 2 + 1)),
-    )
-    raw = ids.select("id", *keep, (F.transform(draws, F.abs) if nonnegative else draws).alias("raw"))
-    norm = F.sqrt(F.aggregate("raw", F.lit(0.0), lambda acc, x: acc + x * x))
-    # Named inside the lambda, the norm would be computed again for every component.
-    norms = F.array_repeat(norm, rank)
-    return raw.select("id", *keep, F.zip_with("raw", norms, lambda x, n: (x / n).cast("float")).alias("features"))
+def start_matrix(ids: np.ndarray, settings: FactorSettings) -> np.ndarray:
+    """Gaussian unit vectors (their sizes, if ``nonnegative``), a pure function of seed and id."""
+    mixed = ids.astype(np.int64).view(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
+    table, last = _start_table(settings.rank, settings.seed), np.uint64(START_VECTORS - 1)
+    raw = table[(mixed >> np.uint64(8)) & last] + table[(mixed >> np.uint64(40)) & last]
+    if settings.nonnegative:
+        raw = np.abs(raw)
+    return raw / np.sqrt(np.einsum("ij,ij->i", raw, raw))[:, None]
+
+
+def start_vectors(ids: DataFrame, rank: int, seed: int, nonnegative: bool = False) -> DataFrame:
+    """``id, features``: the vectors from which the users start."""
+    settings = FactorSettings(rank=rank, seed=seed, nonnegative=nonnegative)
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _vector_batch(batch["id"], start_matrix(batch["id"].to_numpy(), settings))
+
+    return ids.select(F.col("id").cast("long")).mapInArrow(draw, "id long, features array<float>")
+
+
+def _vector_batch(ids: pa.Array, vectors: np.ndarray) -> pa.RecordBatch:
+    ends = np.arange(len(vectors) + 1, dtype=np.int32) * vectors.shape[1]
+    features = pa.ListArray.from_arrays(ends, np.ascontiguousarray(vectors, np.float32).ravel())
+    return pa.RecordBatch.from_arrays([ids, features], ["id", "features"])
 
 
 @dataclass(frozen=True)
@@ -198,10 +230,44 @@ class Equations:
     """Solves ids from the vectors and ratings of their training rows.
 
     ``common`` is the sum of ``q q'`` over all vectors of the other side, which the implicit
-    model needs."""
+    model needs. ``axes`` is its diagonal where all else in it is 0.
+
+    The vector of an id with ``n`` rows, fewer than the rank, is made up from the vectors of its rows:
+    ``coefficients`` solves an equally large system for one number ``a`` per row, and ``made_up`` turns
+    ``Q'a`` into the vector."""
 
     settings: FactorSettings
     common: np.ndarray | None = None
+    axes: np.ndarray | None = None
+
+    def coefficients(self, q: np.ndarray, ratings: np.ndarray) -> np.ndarray:
+        """One number per row, for ids with equally many rows."""
+        settings, n = self.settings, q.shape[1]
+        if settings.implicit:
+            kernel = (settings.weight - 1) * (q / (self.axes + settings.reg_param * n)) @ q.transpose(0, 2, 1)
+            return np.linalg.solve(kernel + np.eye(n), settings.weight * ratings[:, :, None])[:, :, 0]
+        if settings.nonnegative:
+            return nonnegative_coefficients(q, ratings, settings.reg_param * n)
+        kernel = q @ q.transpose(0, 2, 1) + settings.reg_param * n * np.eye(n)
+        return np.linalg.solve(kernel, ratings[:, :, None])[:, :, 0]
+
+    def made_up(self, a: np.ndarray, q: np.ndarray) -> np.ndarray:
+        """The vectors that have the coefficients ``a``."""
+        sums = (a[:, None, :] @ q)[:, 0]
+        if self.settings.implicit:
+            return sums / (self.axes + self.settings.reg_param * q.shape[1]).astype(sums.dtype)
+        return np.maximum(sums, 0) if self.settings.nonnegative else sums
+
+    def alike(self, counts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Ids with fewer rows than the rank: their number of rows, and where they are."""
+        order = np.argsort(counts, kind="stable")
+        few = int(np.searchsorted(counts[order], self.settings.rank))
+        edges = np.r_[0, np.flatnonzero(np.diff(counts[order[:few]])) + 1, few]
+        for begin, end in zip(edges[:-1], edges[1:]):
+            n = int(counts[order[begin]]) if end > begin else 0
+            step = max(1, SOLVED_CELLS // (self.settings.rank * max(n, 1)))
+            for lo in range(begin, end, step):
+                yield n, order[lo : min(end, lo + step)]
 
     def sums(self, start: int, end: int, ratings: np.ndarray, vectors_of: Callable) -> tuple[np.ndarray, np.ndarray]:
         """``Q'Q`` and ``Q'r`` of the rows from ``start`` to ``end``, some rows at a time."""
@@ -225,32 +291,49 @@ class Equations:
         return np.linalg.solve(lhs, rhs[:, :, None])[:, :, 0].astype(np.float32)
 
     def solve_rows(self, starts: np.ndarray, counts: np.ndarray, ratings: np.ndarray, vectors_of: Callable) -> np.ndarray:
-        """Vectors of ids whose rows begin at ``starts``; ``vectors_of`` gives rows' vectors.
-
-        With ``n`` rows, fewer than the rank, ``p = Q'a`` where ``(QQ' + reg_param * n * I) a = r``."""
+        """Vectors of ids whose rows begin at ``starts``; ``vectors_of`` gives rows' vectors."""
         settings = self.settings
         solved = np.empty((len(counts), settings.rank), np.float32)
-        plain = not (settings.implicit or settings.nonnegative)
-        order = np.argsort(counts, kind="stable")
-        few = int(np.searchsorted(counts[order], settings.rank)) if plain else 0
-        edges = np.r_[0, np.flatnonzero(np.diff(counts[order[:few]])) + 1, few]
-        for begin, end in zip(edges[:-1], edges[1:]):
-            n = int(counts[order[begin]]) if end > begin else 0
-            step = max(1, SOLVED_CELLS // (settings.rank * max(n, 1)))
-            for lo in range(begin, end, step):
-                at = order[lo : min(end, lo + step)]
+        many = np.arange(len(counts))
+        if self.axes is not None or not settings.implicit:
+            for n, at in self.alike(counts):
                 rows = starts[at][:, None] + np.arange(n)
                 q = vectors_of(rows)
-                kernel = q @ q.transpose(0, 2, 1) + settings.reg_param * n * np.eye(n)
-                solved[at] = (np.linalg.solve(kernel, ratings[rows][:, :, None]).transpose(0, 2, 1) @ q)[:, 0]
+                solved[at] = self.made_up(self.coefficients(q, ratings[rows]), q)
+            many = np.flatnonzero(counts >= settings.rank)
         step = max(1, SOLVED_CELLS // settings.rank**2)
-        for lo in range(few, len(order), step):
-            at = order[lo : lo + step]
+        for lo in range(0, len(many), step):
+            at = many[lo : lo + step]
             sums = [self.sums(starts[i], starts[i] + counts[i], ratings, vectors_of) for i in at]
             solved[at] = self.solve(np.stack([g for g, _ in sums]), np.stack([r for _, r in sums]), counts[at])
         return solved
 
 
+def nonnegative_coefficients(q: np.ndarray, ratings: np.ndarray, ridge: float) -> np.ndarray:
+    """For each ``q`` and its ``ratings`` the ``a`` for which ``x = max(Q'a, 0)`` is the ``x >= 0`` that
+    minimises ``|Qx - r|^2 + ridge * |x|^2``: there ``ridge * a = r - Qx``.
+
+    Each step solves for the components that were above 0 in the last one, until they stay the same.
+    The few systems that don't settle are solved by ``nonnegative_solution``."""
+    a, free = np.zeros(ratings.shape), np.ones((len(q), q.shape[2]), bool)
+    active, eye = np.arange(len(q)), np.eye(q.shape[1])
+    for _ in range(20):
+        part = q[active]
+        kernel = (part * free[active][:, None, :]) @ part.transpose(0, 2, 1) + ridge * eye
+        a[active] = np.linalg.solve(kernel, ratings[active][:, :, None])[:, :, 0]
+        above = (a[active][:, None, :] @ part)[:, 0] > 0
+        changed = (above != free[active]).any(axis=1)
+        free[active] = above
+        active = active[changed]
+        if len(active) == 0:
+            return a
+    part = q[active]
+    lhs = part.transpose(0, 2, 1) @ part + ridge * np.eye(q.shape[2])
+    x = nonnegative_solution(lhs, (ratings[active][:, None, :] @ part)[:, 0])
+    a[active] = (ratings[active] - (part @ x[:, :, None])[:, :, 0]) / ridge
+    return a
+
+
 def nonnegative_solution(lhs: np.ndarray, rhs: np.ndarray) -> np.ndarray:
     """For each symmetric positive definite ``lhs`` the ``x >= 0`` that minimises
     ``x' lhs x / 2 - rhs' x``, exactly, by block principal pivoting over all systems at once.
@@ -300,6 +383,15 @@ def _matrix(vectors: DataFrame, rank: int) -> tuple[np.ndarray, np.ndarray]:
     return ids[order], features[order]
 
 
+def _pack_numbered(movies):
+    """As ``_pack``, with each movie's place among the sorted ids in ``movies`` instead of its id."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _pack(batch.assign(other=np.searchsorted(movies.value, batch["other"]).astype(np.int32)) for batch in batches)
+
+    return run
+
+
 def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Rows clustered by ``(id, shard)``, packed into one row per id or several of at most
     ``PACKED_ROWS``. The last of an id that is not split says how many rows it has in total."""
@@ -341,24 +433,26 @@ def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield held
 
 
+def _clustered_rows(obs: Observations, solve_items: bool) -> DataFrame:
+    src, dst = ("u", "i") if solve_items else ("i", "u")
+    rows = obs.rows.select(
+        F.col(dst).alias("id"), F.col(f"{dst}_shard").alias("shard"), F.col(f"{dst}_split").alias("split"),
+        F.col(src).alias("other"), "r",
+    )
+    # The rows are small but their equations are not: a stated number keeps adaptive
+    # execution from gathering them in a few tasks.
+    tasks = int(obs.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, "id", "shard").sortWithinPartitions("id", "shard")
+
+
 def _packed_rows(obs: Observations, solve_items: bool) -> DataFrame:
     """The training rows as the half-sweeps of one side read them: ``id, others, ratings,
     total``, stored once."""
-    src, dst = ("u", "i") if solve_items else ("i", "u")
-    if dst not in obs.packed:
-        spark = obs.rows.sparkSession
-        rows = obs.rows.select(
-            F.col(dst).alias("id"), F.col(f"{dst}_shard").alias("shard"), F.col(f"{dst}_split").alias("split"),
-            F.col(src).alias("other"), "r",
-        )
-        # The rows are small but their equations are not: a stated number keeps adaptive
-        # execution from gathering them in a few tasks.
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        packed = rows.repartition(tasks, "id", "shard").sortWithinPartitions("id", "shard").mapInPandas(
-            _pack, "id long, others array<long>, ratings array<double>, total long"
-        )
-        obs.packed[dst] = save_table(packed, fresh_path(spark, "factor-packed-rows"))
-    return obs.packed[dst]
+    side = "i" if solve_items else "u"
+    if side not in obs.packed:
+        packed = _clustered_rows(obs, solve_items).mapInPandas(_pack, "id long, others array<long>, ratings array<double>, total long")
+        obs.packed[side] = save_table(packed, fresh_path(obs.rows.sparkSession, "factor-packed-rows"))
+    return obs.packed[side]
 
 
 def _solve_packed_rows(equations: Equations, known):
@@ -533,129 +627,236 @@ def _stored_vectors(solved: DataFrame, equations: Equations, side: str) -> DataF
     )
 
 
-def _carry_vectors(equations: Equations, known):
-    """Solve users whose rows are all in one packed row, and keep the rows beside the vector."""
+def _rows_by_user(obs: Observations, movies: DataFrame) -> UserRows:
+    """Store the rows packed by user. ``movies`` has the ids and row counts of a checked number of movies."""
+    spark = obs.rows.sparkSession
+    table = movies.toArrow().sort_by("id")
+    ids = table["id"].to_numpy()
+    in_parts = F.col("total") != F.size("others")
+    written = Observation()
+    packed = _clustered_rows(obs, False).mapInPandas(
+        _pack_numbered(spark.sparkContext.broadcast(ids)), "id long, others array<int>, ratings array<double>, total long"
+    ).observe(written, F.count(F.when(in_parts, 1)).alias("parts"))
+    stored = save_table(packed, fresh_path(spark, "factor-user-rows"))
+    parts = stored.where(in_parts) if written.get["parts"] else None
+    return UserRows(ids, table["n"].to_numpy(), stored.where(~in_parts), parts)
+
+
+def _carry_coefficients(equations: Equations, known):
+    """Solve users and keep, beside their rows, the coefficients of their vectors, or the vector
+    itself where a user has as many rows as it has components."""
+    rank = equations.settings.rank
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_ids, vectors = known.value
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            others, ratings = batch["others"], batch["ratings"]
-            at = np.searchsorted(known_ids, others.flatten().to_numpy())
-            counts = others.value_lengths().to_numpy()
-            solved = equations.solve_rows(
-                np.cumsum(counts) - counts, counts, ratings.flatten().to_numpy(),
-                lambda rows: vectors[at[rows]].astype(np.float64),
-            )
-            ends = np.arange(len(solved) + 1, dtype=np.int32) * equations.settings.rank
-            features = pa.ListArray.from_arrays(ends, solved.ravel())
-            yield pa.RecordBatch.from_arrays([batch["id"], others, ratings, features], ["id", "others", "ratings", "features"])
-
-    return run
+            at, ratings = batch["others"].flatten().to_numpy(), batch["ratings"].flatten().to_numpy()
+            counts = batch["others"].value_lengths().to_numpy()
+            starts, sizes = np.cumsum(counts) - counts, np.minimum(counts, rank)
+            ends = np.r_[0, np.cumsum(sizes)].astype(np.int32)
+            state = np.empty(ends[-1], np.float32)
 
+            def vectors_of(rows: np.ndarray) -> np.ndarray:
+                return known.value[at[rows]].astype(np.float64)
+
+            for n, users in equations.alike(counts):
+                rows = starts[users][:, None] + np.arange(n)
+                state[ends[users][:, None] + np.arange(n)] = equations.coefficients(vectors_of(rows), ratings[rows])
+            many = np.flatnonzero(counts >= rank)
+            if len(many):
+                solved = equations.solve_rows(starts[many], counts[many], ratings, vectors_of)
+                state[ends[many][:, None] + np.arange(rank)] = solved
+            columns = [batch["id"], batch["others"], batch["ratings"], pa.ListArray.from_arrays(ends, state)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "others", "ratings", "state"])
 
-def _movie_block(ids: np.ndarray, blocks: int) -> np.ndarray:
-    """The block of each movie, spread evenly also where ids have a common step."""
-    return (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(blocks)
+    return run
 
 
-def _solve_movie_block(equations: Equations, movies, frequent, block: int, blocks: int):
-    """Solve the movies of one block from the rows of all users, which carry their vectors; those
-    of ``frequent`` users are looked up."""
+def _carried_vectors(equations: Equations, known, frequent):
+    """A function that gives the vectors of some users of a batch. Without ``known`` movie vectors, they
+    are the start vectors; users without a state are looked up in ``frequent``."""
+
+    def vectors_of(batch: pa.RecordBatch, users: np.ndarray) -> np.ndarray:
+        if known is None:
+            return start_matrix(batch["id"].to_numpy()[users], equations.settings)
+        rank = equations.settings.rank
+        others, state = batch["others"].flatten().to_numpy(), batch["state"].flatten().to_numpy()
+        counts, sizes = (batch[c].value_lengths().to_numpy() for c in ("others", "state"))
+        starts, state_starts = (np.cumsum(c)[users] - c[users] for c in (counts, sizes))
+        counts, sizes = counts[users], sizes[users]
+        vectors = np.empty((len(users), rank), np.float32)
+        for n, at in equations.alike(np.where(sizes > 0, counts, rank)):
+            span = np.arange(n)
+            vectors[at] = equations.made_up(state[state_starts[at][:, None] + span], known.value[others[starts[at][:, None] + span]])
+        whole = np.flatnonzero((sizes > 0) & (counts >= rank))
+        vectors[whole] = state[state_starts[whole][:, None] + np.arange(rank)]
+        absent = np.flatnonzero(sizes == 0)
+        if len(absent):
+            ids, table = frequent.value
+            vectors[absent] = table[np.searchsorted(ids, batch["id"].to_numpy()[users[absent]])]
+        return vectors
+
+    return vectors_of
+
+
+def _solve_movie_block(equations: Equations, vectors_of: Callable, block_of, block: int):
+    """Solve the movies of one block from the rows of all users."""
     rank = equations.settings.rank
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = movies.value[_movie_block(movies.value, blocks) == block]
-        frequent_ids, frequent_vectors = frequent.value
+        own = np.flatnonzero(block_of.value == block)
+        place = np.full(len(block_of.value), -1, np.int32)
+        place[own] = np.arange(len(own))
         grams, rhs, counts = np.zeros((len(own), rank, rank)), np.zeros((len(own), rank)), np.zeros(len(own), np.int64)
         held: list[tuple] = []
 
         def add_held() -> None:
-            at, ratings, vectors = (np.concatenate(column) for column in zip(*held))
+            at, ratings, user, vectors = (np.concatenate(column) for column in zip(*held))
             held.clear()
             order = np.argsort(at, kind="stable")
             edges = np.r_[0, np.flatnonzero(np.diff(at[order])) + 1, len(at)]
-            ratings, vectors = ratings[order], vectors[order]
+            ratings, user = ratings[order], user[order]
             for start, end in zip(edges[:-1], edges[1:]):
-                movie, q = at[order[start]], vectors[start:end].astype(np.float64)
+                movie, q = at[order[start]], vectors[user[start:end]].astype(np.float64)
                 grams[movie] += q.T @ q
                 rhs[movie] += ratings[start:end] @ q
                 counts[movie] += end - start
 
-        rows = 0
+        rows = users = 0
         for batch in batches:
-            others = batch["others"].flatten().to_numpy()
-            mine = np.flatnonzero(_movie_block(others, blocks) == block)
+            at = place[batch["others"].flatten().to_numpy()]
+            mine = np.flatnonzero(at >= 0)
             if len(mine) == 0:
                 continue
             user = np.repeat(np.arange(batch.num_rows), batch["others"].value_lengths().to_numpy())[mine]
-            carries = batch["features"].is_valid().to_numpy(zero_copy_only=False)
-            carried = batch["features"].flatten().to_numpy().reshape(-1, rank)
-            near = carries[user]
-            vectors = np.empty((len(mine), rank), np.float32)
-            vectors[near] = carried[(np.cumsum(carries) - 1)[user[near]]]
-            vectors[~near] = frequent_vectors[np.searchsorted(frequent_ids, batch["id"].to_numpy()[user[~near]])]
-            held.append((np.searchsorted(own, others[mine]), batch["ratings"].flatten().to_numpy()[mine], vectors))
-            rows += len(mine)
+            new = np.r_[True, user[1:] != user[:-1]]
+            vectors = vectors_of(batch, user[new])
+            held.append((at[mine], batch["ratings"].flatten().to_numpy()[mine], users + np.cumsum(new) - 1, vectors))
+            rows, users = rows + len(mine), users + len(vectors)
             if rows >= SUMMED_ROWS:
                 add_held()
-                rows = 0
+                rows = users = 0
         if held:
             add_held()
         step = max(1, SOLVED_CELLS // rank**2)
         for lo in range(0, len(own), step):
             solved = equations.solve(grams[lo : lo + step], rhs[lo : lo + step], counts[lo : lo + step])
-            ends = np.arange(len(solved) + 1, dtype=np.int32) * rank
-            features = pa.ListArray.from_arrays(ends, solved.ravel())
-            yield pa.RecordBatch.from_arrays([pa.array(own[lo : lo + step]), features], ["id", "features"])
+            yield _vector_batch(pa.array(own[lo : lo + step]), solved)
 
     return run
 
 
-def _fit_many_users(obs: Observations, movie_ids: DataFrame, settings: FactorSettings) -> FactorModel:
-    """Fit where the movies' vectors can be broadcast but the users' cannot.
+def _dealt(counts: np.ndarray, blocks: int) -> np.ndarray:
+    """A block for each movie, so that all blocks have about equally much work: rows and equations."""
+    block_of, load = np.empty(len(counts), np.int32), [(0.0, block) for block in range(blocks)]
+    work = counts + counts.mean()
+    for movie in np.argsort(-counts, kind="stable"):
+        least, block = load[0]
+        block_of[movie] = block
+        heapq.heapreplace(load, (least + work[movie], block))
+    return block_of
 
-    A user with at most ``PACKED_ROWS`` rows has them in one stored row, beside the vector. The
-    few others keep theirs in a table of their own, small enough to be broadcast. Each
-    task of a movie half-sweep reads all users' rows and solves its own movies, so neither rows
-    nor vectors are shuffled, however many users there are."""
-    spark = obs.rows.sparkSession
+
+def _fit_few_movies(users: UserRows, settings: FactorSettings) -> FactorModel:
+    """Fit where the movies' vectors can be broadcast, however many users there are.
+
+    Each task of a movie half-sweep reads all users' rows and coefficients and solves its own
+    movies, so neither rows nor vectors are shuffled. The few users with more than ``PACKED_ROWS``
+    rows keep their vectors in a table of their own, small enough to be broadcast.
+
+    The implicit model is turned in each user half-sweep so that the movies' common sum is diagonal,
+    which changes no dot product; the last users are turned back."""
+    spark = users.single.sparkSession
     context = spark.sparkContext
-    movies = np.sort(movie_ids.toArrow()["id"].to_numpy())
-    movies_known = context.broadcast(movies)
-    blocks = max(min(context.defaultParallelism, READING_TASKS), -(-len(movies) * settings.rank**2 // SUMMED_CELLS))
-    packed = _packed_rows(obs, False)
-    in_one_row = F.col("total") == F.size("others")
-    single, parts = packed.where(in_one_row), packed.where(~in_one_row)
-    no_vector = F.lit(None).cast("array<float>").alias("features")
-    shape = "id long, others array<long>, ratings array<double>, features array<float>"
-
-    start = (settings.rank, settings.seed, settings.nonnegative)
-    carried = save_table(start_vectors(single, *start, keep=["others", "ratings"]), fresh_path(spark, "factor-user-rows"))
-    frequent = start_vectors(parts.select("id").distinct(), *start)
-    items = None
+    rank, none = settings.rank, F.array().cast("array<float>").alias("state")
+    tasks = min(context.defaultParallelism, READING_TASKS)
+    blocks = max(1, min(len(users.movies), max(tasks, -(-len(users.movies) * rank**2 // SUMMED_CELLS))))
+    block_of = context.broadcast(_dealt(users.counts, blocks))
+    columns = ["id", "others", "ratings"]
+
+    def solve_from(items: DataFrame) -> tuple:
+        matrix = _matrix(items, rank)[1]
+        if settings.implicit:
+            wide = matrix.astype(np.float64)
+            axes, turn = np.linalg.eigh(wide.T @ wide)
+            matrix = (wide @ turn).astype(np.float32)
+            return Equations(settings, np.diag(axes), axes), matrix, turn
+        return Equations(settings), matrix, None
+
+    def frequent_users(equations: Equations, matrix: np.ndarray) -> DataFrame:
+        known = context.broadcast((np.arange(len(matrix)), matrix))
+        return _stored_vectors(users.parts.mapInPandas(_solve_packed_rows(equations, known), _SOLVED), equations, "user")
+
+    def with_parts(single: DataFrame) -> DataFrame:
+        return single if users.parts is None else single.unionByName(users.parts.select(*columns, none))
+
+    single, vectors_of = users.single.select(*columns, none), _carried_vectors(Equations(settings), None, None)
+    frequent = None
+    if users.parts is not None:
+        frequent = context.broadcast(_matrix(start_vectors(users.parts.select("id").distinct(), rank, settings.seed, settings.nonnegative), rank))
     for sweep in range(settings.max_iter):
-        vectors = carried.select("features").unionByName(frequent.select("features"))
-        equations = Equations(settings, common_gram(vectors, settings.rank) if settings.implicit else None)
-        frequent_known = context.broadcast(_matrix(frequent, settings.rank))
-        columns = ["id", "others", "ratings"]
+        common = None
+        if settings.implicit:
+            common = _carried_gram(single, vectors_of, rank)
+            if frequent is not None:
+                wide = frequent.value[1].astype(np.float64)
+                common += wide.T @ wide
+        equations, carried = Equations(settings, common), with_parts(single)
         # The empty table keeps the union from gathering tables of one partition in one task.
         solved = spark.range(0).select("id", F.lit(None).cast("array<float>").alias("features"))
         for block in range(blocks):
-            rows = carried.unionByName(parts.select(*columns, no_vector)).coalesce(1)
-            found = rows.mapInArrow(
-                _solve_movie_block(equations, movies_known, frequent_known, block, blocks), "id long, features array<float>"
+            found = carried.coalesce(1).mapInArrow(
+                _solve_movie_block(equations, vectors_of, block_of, block), "id long, features array<float>"
             )
             solved = solved.unionByName(found)
         items = save_table(solved, fresh_path(spark, "factor-movie-vectors"))
+        equations, matrix, turn = solve_from(items)
+        known = context.broadcast(matrix)
         if sweep == settings.max_iter - 1:
             break
-        equations = Equations(settings, common_gram(items, settings.rank) if settings.implicit else None)
-        known = context.broadcast(_matrix(items, settings.rank))
-        carried = save_table(single.mapInArrow(_carry_vectors(equations, known), shape), fresh_path(spark, "factor-user-rows"))
-        frequent = _stored_vectors(parts.mapInPandas(_solve_packed_rows(equations, known), _SOLVED), equations, "user")
-    return FactorModel(_half_sweep(obs, items, False, settings, True), items, settings.rank)
+        frequent = None if users.parts is None else context.broadcast(_matrix(frequent_users(equations, matrix), rank))
+        single = save_table(
+            users.single.select(*columns).mapInArrow(
+                _carry_coefficients(equations, known), "id long, others array<int>, ratings array<double>, state array<float>"
+            ),
+            fresh_path(spark, "factor-user-rows"),
+        )
+        vectors_of = _carried_vectors(equations, known, frequent)
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at, counts = batch["others"].flatten().to_numpy(), batch["others"].value_lengths().to_numpy()
+            solved = equations.solve_rows(
+                np.cumsum(counts) - counts, counts, batch["ratings"].flatten().to_numpy(),
+                lambda rows: known.value[at[rows]].astype(np.float64),
+            )
+            yield _vector_batch(batch["id"], solved if turn is None else solved @ turn.T)
+
+    fitted = users.single.select(*columns).mapInArrow(solve, "id long, features array<float>")
+    if users.parts is not None:
+        frequent = frequent_users(equations, matrix)
+        if turn is not None:
+            back = F.udf(lambda v: [float(x) for x in turn @ np.array(v)], "array<float>")
+            frequent = frequent.select("id", back("features").alias("features"))
+        fitted = fitted.unionByName(frequent)
+    movies = context.broadcast(users.movies)
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = pa.array(movies.value[batch["id"].to_numpy()])
+            yield pa.RecordBatch.from_arrays([ids, batch["features"]], ["id", "features"])
+
+    items = save_table(items.mapInArrow(name, "id long, features array<float>"), fresh_path(spark, "factor-movie-vectors"))
+    return FactorModel(save_table(fitted, fresh_path(spark, "factor-user-vectors")), items, rank)
+
+
+def _carried_gram(carried: DataFrame, vectors_of: Callable, rank: int) -> np.ndarray:
+    """The sum of ``p p'`` over the users of ``carried``, each of which is one row."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _vector_batch(batch["id"], vectors_of(batch, np.arange(batch.num_rows)))
+
+    return common_gram(carried.mapInArrow(run, "id long, features array<float>"), rank)
 
 
 def fit_prepared(obs: Observations, settings: FactorSettings = DEFAULT_SETTINGS) -> FactorModel:
@@ -664,16 +865,17 @@ def fit_prepared(obs: Observations, settings: FactorSettings = DEFAULT_SETTINGS)
     if settings.max_iter < 1:
         raise ValueError("the factor model needs at least one sweep")
 
-    def ids_of(side: str, name: str) -> DataFrame:
-        return save_table(obs.rows.select(F.col(side).alias("id")).distinct(), fresh_path(spark, f"factor-{name}-ids"))
-
     vector_bytes = 16 + 4 * settings.rank
-    ids = ids_of("u", "user")
+    if not obs.by_user:
+        movies = save_table(obs.rows.groupBy(F.col("i").alias("id")).agg(F.count(F.lit(1)).alias("n")), fresh_path(spark, "factor-movie-ids"))
+        if movies.count() * vector_bytes <= BROADCAST_VECTOR_BYTES:
+            obs.by_user.append(_rows_by_user(obs, movies))
+    if obs.by_user:
+        return _fit_few_movies(obs.by_user[0], settings)
+
+    obs = replace(obs, rows=save_table(obs.rows, fresh_path(spark, "factor-rows")))
+    ids = save_table(obs.rows.select(F.col("u").alias("id")).distinct(), fresh_path(spark, "factor-user-ids"))
     users_fit = ids.count() * vector_bytes <= BROADCAST_VECTOR_BYTES
-    if not users_fit:
-        movie_ids = ids_of("i", "movie")
-        if movie_ids.count() * vector_bytes <= BROADCAST_VECTOR_BYTES:
-            return _fit_many_users(obs, movie_ids, settings)
     # Ids are small but drawing their vectors is work, so they are spread over a stated number of tasks.
     ids = ids.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("id"))
     users = save_table(

@@ -262,3 +262,30 @@ def _never_from_users(half_sweep):
         return half_sweep(obs, vectors, solve_items, settings, broadcast_vectors)
 
     return run
+
+
+@pytest.mark.parametrize("variant", [{}, {"nonnegative": True}, {"implicit": True}])
+def test_users_vectors_are_stored_once_and_score_as_in_a_fit_by_joins(spark, monkeypatch, variant):
+    # Ratings made up for the test; users 0 to 2 have their rows in several tasks.
+    rows = [(u, 7 * i, 1.0 if "implicit" in variant else float((u * i) % 5 + 1)) for u in range(60) for i in range(12) if u < 3 or (u + i) % 3 == 0]
+    ratings = spark.createDataFrame(rows, "userId long, movieId long, rating double")
+    settings = factors.FactorSettings(rank=6, max_iter=3, reg_param=0.1, shard_rows=11, **variant)
+    stored, save = [], factors.save_table
+    monkeypatch.setattr(factors, "save_table", lambda df, path: stored.append(save(df, path)) or stored[-1])
+    model = factors.fit_factors(ratings, settings)
+    numbers = sum(t.where("features IS NOT NULL").select(F.sum(F.size("features"))).first()[0] or 0 for t in stored if "features" in t.columns)
+    assert numbers <= 6 * (60 + 4 * 12 + 3 * 2 * 3)
+    monkeypatch.setattr(factors, "BROADCAST_VECTOR_BYTES", 0)
+    joined = factors.fit_factors(ratings, settings)
+    pairs = ratings.select("userId", "movieId").distinct()
+    got, want = ({(r.userId, r.movieId): r.prediction for r in factors.score(m, pairs).collect()} for m in (model, joined))
+    assert got.keys() == want.keys() and all(got[p] == pytest.approx(want[p], abs=2e-3) for p in want)
+
+
+def test_nonnegative_coefficients_make_up_the_optimal_vectors():
+    rng = np.random.default_rng(5)
+    q, r = rng.normal(size=(200, 5, 12)), rng.normal(size=(200, 5)) + 2
+    a = factors.nonnegative_coefficients(q, r, 0.05)
+    x = np.maximum((a[:, None, :] @ q)[:, 0], 0)
+    exact = factors.nonnegative_solution(q.transpose(0, 2, 1) @ q + 0.05 * np.eye(12), (r[:, None, :] @ q)[:, 0])
+    assert np.allclose(x, exact, atol=1e-6) and (x == 0).any()
