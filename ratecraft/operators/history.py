@@ -2,7 +2,8 @@
 
 An as-of join against running totals. Ratings are first added up per second, then per hour.
 Running totals go over the hours of a key and, separately, over the seconds within each hour, so
-that no task ever holds more than one hour of a popular movie, or of all ratings together.
+that no task ever holds more than one hour of a popular movie, or of all ratings together. A user's own
+ratings are few and almost never share a second, so they are passed once in the order of time instead.
 """
 
 from __future__ import annotations
@@ -46,8 +47,14 @@ def with_prior_means(ratings: DataFrame) -> DataFrame:
     each other, and a rating without ``ts`` has no earlier ones and is earlier than none. A mean over no
     rows is null. Later ratings change no row.
     """
-    joined = ratings.select(USER, ITEM, RATING, TS)
-    for keys, n, mean in (([USER], "n_user", "user_mean"), ([ITEM], "n_movie", "item_mean"), ([], "n_all", "global_mean")):
+    earlier = Window.partitionBy(USER).orderBy(TS).rangeBetween(Window.unboundedPreceding, -1)
+    dated = F.when(F.col(TS).isNotNull(), F.col(RATING))
+    joined = ratings.select(
+        USER, ITEM, RATING, TS,
+        F.when(F.col(TS).isNotNull(), F.count(dated).over(earlier)).otherwise(0).alias("n_user"),
+        F.when(F.col(TS).isNotNull(), F.avg(dated).over(earlier)).alias("user_mean"),
+    )
+    for keys, n, mean in (([ITEM], "n_movie", "item_mean"), ([], "n_all", "global_mean")):
         known = totals_before(ratings, keys).select(
             *keys, TS, F.col("n").alias(n), (F.col("total") / F.nullif(F.col("n"), F.lit(0))).alias(mean)
         )

@@ -62,3 +62,13 @@ def test_an_ingested_file_agrees_with_its_table(spark):
     nan = spark.createDataFrame([(1, 1, float("nan")), (1, 1, 2.0), (2, 2, 1.0)], "userId long, movieId long, rating double")
     (row,) = versions.rating_differences(nan, nan.where("userId = 1"), ("a", "b")).collect()
     assert (row.userId, row.difference, row.a_ratings, row.b_ratings) == (2, "only_in_a", [1.0], [])
+
+
+def test_a_users_earlier_ratings_need_no_stored_table(spark, monkeypatch):
+    rows = [(1, 10, 4.0, 5), (1, 11, 2.0, 7), (1, 12, 5.0, 7), (1, 13, 1.0, None), (2, 10, 3.0, 6)]
+    ratings = spark.createDataFrame(rows, "userId long, movieId long, rating double, ts long")
+    stored, save = [], history.save_table
+    monkeypatch.setattr(history, "save_table", lambda df, path: stored.append(df.columns) or save(df, path))
+    got = {(r.userId, r.movieId): (r.n_user, r.user_mean) for r in history.with_prior_means(ratings).collect()}
+    assert got == {(1, 10): (0, None), (1, 11): (1, 4.0), (1, 12): (1, 4.0), (1, 13): (0, None), (2, 10): (0, None)}
+    assert len(stored) == 2 and not any("userId" in columns for columns in stored)
