@@ -3,25 +3,29 @@
 The similarity of two movies is the sum, over the users who rated both, of the product of
 their deviations from the user's mean, divided by the movies' norms. All users count, also
 those who rated most of the catalogue: their ratings would make a square number of pairs, so
-pairs are never listed. Movies are dealt into blocks instead, and each pair of blocks is a
-task of its own that adds products up in a small matrix. A user's ratings go only to pairs of
-blocks in which the user has ratings, so a user with few ratings costs few copies, and one with
-very many is spread over all tasks.
+pairs are never listed. Each user's ratings are stored once, in one row. Movies are dealt into
+blocks instead, and a task reads all users' rows and adds up the products of its own movies with all
+others in a matrix of bounded size. So nothing but the ratings is shuffled or stored, and all of a
+movie's similarities are known where its best ones are chosen.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecraft.schema import ITEM, RATING, USER
 from ratecraft.workspace import fresh_path, save_table
 
-#: Movies in a block, on average: a task's matrix has about the square of it.
+#: Movies in a block at most, and pairs of them with any movie (12 bytes each).
 BLOCK_MOVIES = 1_500
-#: Ratings that a task reads at most, on average, and products that it forms at once.
+BLOCK_CELLS = 30_000_000
+#: Ratings that a task gathers by user, on average, and products that a task forms at once.
 TASK_RATINGS = 500_000
 STEP_PRODUCTS = 2_000_000
 
@@ -32,65 +36,46 @@ def deviations(current: DataFrame) -> DataFrame:
     return current.join(means, USER).select(USER, ITEM, (F.col(RATING) - F.col("_mean")).alias("deviation"))
 
 
-def _products(low: pd.DataFrame, high: pd.DataFrame, same: bool) -> pd.DataFrame:
-    """Summed products and common users of all movies of ``low`` with all of ``high``."""
-    low, high = low.sort_values(["user", "movie"]), high.sort_values(["user", "movie"])
-    movies_a, a = np.unique(low["movie"].to_numpy(), return_inverse=True)
-    movies_b, b = np.unique(high["movie"].to_numpy(), return_inverse=True)
-    users = high["user"].to_numpy()
-    first = np.searchsorted(users, low["user"].to_numpy(), "left")
-    met = np.searchsorted(users, low["user"].to_numpy(), "right") - first
-    ends = np.cumsum(met)
-    size = len(movies_a) * len(movies_b)
-    total, common = np.zeros(size), np.zeros(size, np.int64)
-    x, y = low["deviation"].to_numpy(), high["deviation"].to_numpy()
-    start = 0
-    while start < len(low):
-        before = ends[start] - met[start]
-        stop = max(start + 1, int(np.searchsorted(ends, before + STEP_PRODUCTS, "right")))
-        left = np.repeat(np.arange(start, stop), met[start:stop])
-        right = np.arange(len(left)) - (ends[left] - met[left] - before) + first[left]
-        cell = a[left] * len(movies_b) + b[right]
-        if len(cell) * 8 < size:
-            np.add.at(total, cell, x[left] * y[right])
-            np.add.at(common, cell, 1)
-        else:
-            total += np.bincount(cell, x[left] * y[right], size)
-            common += np.bincount(cell, minlength=size)
-        start = stop
-    found = np.flatnonzero(common)
-    pairs = pd.DataFrame(
-        {"a": movies_a[found // len(movies_b)], "b": movies_b[found % len(movies_b)], "total": total[found], "common": common[found]}
-    )
-    return pairs[pairs["a"] < pairs["b"]] if same else pairs
-
-
-def _block_products(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
-    low, high = part[part["block"] == key[0]], part[part["block"] == key[1]]
-    return _products(low, high, key[0] == key[1])
-
-
-def common_products(rated: DataFrame) -> DataFrame:
-    """For every two movies with a common user: ``a, b, total, common``, the summed products of
-    their deviations and the number of common users. ``rated`` has one row per user and movie."""
-    spark = rated.sparkSession
-    movies = rated.select(ITEM).distinct().count()
-    blocks = max(1, -(-movies // BLOCK_MOVIES))
-    dealt = rated.select(
-        F.col(USER).alias("user"), F.col(ITEM).alias("movie"), "deviation",
-        F.pmod(F.xxhash64(ITEM), F.lit(blocks)).cast("int").alias("block"),
-    )
-    # At most one entry per block, however many movies the user rated.
-    present = dealt.groupBy("user").agg(F.collect_set("block").alias("present"))
-    sent = dealt.join(present, "user").withColumn("_other", F.explode("present")).select(
-        "user", "movie", "deviation", "block",
-        F.least("block", "_other").alias("low"), F.greatest("block", "_other").alias("high"),
-    )
-    sent = save_table(sent, fresh_path(spark, "rated_blocks"))
-    tasks = sent.groupBy("low", "high").agg(F.ceil(F.count(F.lit(1)) / TASK_RATINGS).alias("slices"))
-    sliced = sent.join(tasks, ["low", "high"]).withColumn("slice", F.pmod(F.xxhash64("user"), "slices")).drop("slices")
-    sums = sliced.groupBy("low", "high", "slice").applyInPandas(_block_products, "a long, b long, total double, common long")
-    return sums.groupBy("a", "b").agg(F.sum("total").alias("total"), F.sum("common").alias("common"))
+def _most_alike(movies, block: int, blocks: int, k: int, min_common: int):
+    """For each movie of a block its ``k`` most similar others, from the ratings of all users.
+
+    ``movies`` has the sorted ids and their norms. The task adds products up in a matrix with a row for
+    each of its own movies and a column for every movie."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, norms = movies.value
+        own = np.arange(block, len(ids), blocks)
+        total, common = np.zeros(len(own) * len(ids)), np.zeros(len(own) * len(ids), np.int32)
+        for batch in batches:
+            rated, x = batch["movies"].flatten().to_numpy(), batch["deviations"].flatten().to_numpy()
+            sizes = batch["movies"].value_lengths().to_numpy()
+            ends = np.repeat(np.cumsum(sizes), sizes)
+            sizes = np.repeat(sizes, sizes)
+            mine = np.flatnonzero(rated % blocks == block)
+            made = np.cumsum(sizes[mine])
+            start = 0
+            while start < len(mine):
+                before = made[start] - sizes[mine[start]]
+                stop = max(start + 1, int(np.searchsorted(made, before + STEP_PRODUCTS, "right")))
+                at, met = mine[start:stop], sizes[mine[start:stop]]
+                left = np.repeat(at, met)
+                right = np.arange(len(left)) + np.repeat(ends[at] - made[start:stop] + before, met)
+                cell = rated[left] // blocks * len(ids) + rated[right]
+                np.add.at(total, cell, x[left] * x[right])
+                np.add.at(common, cell, 1)
+                start = stop
+        for row, movie in enumerate(own):
+            span = slice(row * len(ids), (row + 1) * len(ids))
+            near = np.flatnonzero((common[span] >= min_common) & (norms > 0) & (total[span] > 0))
+            near = near[near != movie]
+            if norms[movie] > 0 and len(near):
+                alike = total[span][near] / (norms[movie] * norms[near])
+                # Rounding to 6 decimals can make others equal to the k-th; it is done once the table is made.
+                kept = near[alike >= np.partition(alike, len(alike) - min(k, len(alike)))[len(alike) - min(k, len(alike))] - 2e-6]
+                columns = [np.full(len(kept), ids[movie]), ids[kept], total[span][kept] / (norms[movie] * norms[kept]), common[span][kept].astype(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["movieId", "similar_movieId", "alike", "n_common"])
+
+    return run
 
 
 def similar_items(current: DataFrame, k: int = 10, min_common: int = 5) -> DataFrame:
@@ -101,15 +86,26 @@ def similar_items(current: DataFrame, k: int = 10, min_common: int = 5) -> DataF
     less, of movies that everybody rates at their own mean, and of fewer than ``min_common``
     common users are left out. Ties go to the smaller movie id.
     """
-    rated = save_table(deviations(current), fresh_path(current.sparkSession, "deviations"))
-    norms = rated.groupBy(ITEM).agg(F.sqrt(F.sum(F.col("deviation") * F.col("deviation"))).alias("norm")).where("norm > 0")
-    pairs = common_products(rated).where(F.col("common") >= min_common)
-    for side in ("a", "b"):
-        pairs = pairs.join(norms.select(F.col(ITEM).alias(side), F.col("norm").alias(f"norm_{side}")), side)
-    alike = F.round(F.col("total") / (F.col("norm_a") * F.col("norm_b")), 6)
-    pairs = pairs.select("a", "b", alike.alias("similarity"), F.col("common").alias("n_common")).where("similarity > 0")
-    both = pairs.withColumn("_way", F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
-    both = both.select(F.col("_way.a").alias(ITEM), F.col("_way.b").alias("similar_movieId"), "similarity", "n_common")
+    spark = current.sparkSession
+    rated = save_table(deviations(current), fresh_path(spark, "deviations"))
+    norms = rated.groupBy(ITEM).agg(F.sqrt(F.sum(F.col("deviation") * F.col("deviation"))).alias("norm")).toArrow().sort_by(ITEM)
+    ids = norms[ITEM].to_numpy()
+    movies = spark.sparkContext.broadcast((ids, norms["norm"].to_numpy()))
+    numbers = spark.createDataFrame(pd.DataFrame({ITEM: ids, "number": np.arange(len(ids), dtype=np.int32)}), f"{ITEM} long, number int")
+    entry = F.struct("number", "deviation")
+    gathering = max(1, -(-rated.count() // TASK_RATINGS))
+    users = rated.join(F.broadcast(numbers), ITEM).repartition(gathering, USER).groupBy(USER).agg(F.collect_list(entry).alias("rated"))
+    users = users.where(F.size("rated") > 1).select(F.col("rated.number").alias("movies"), F.col("rated.deviation").alias("deviations"))
+    users = save_table(users, fresh_path(spark, "rated_movies"))
+    tasks = min(spark.sparkContext.defaultParallelism, len(ids))
+    blocks = max(1, tasks, -(-len(ids) // BLOCK_MOVIES), -(-(len(ids) ** 2) // BLOCK_CELLS))
+    schema = f"{ITEM} long, similar_movieId long, alike double, n_common long"
+    # The empty table keeps the union from gathering tables of one partition in one task.
+    found = spark.range(0).selectExpr(f"id AS {ITEM}", "id AS similar_movieId", "CAST(id AS DOUBLE) AS alike", "id AS n_common")
+    for block in range(blocks):
+        found = found.unionByName(users.coalesce(1).mapInArrow(_most_alike(movies, block, blocks, k, min_common), schema))
+    found = save_table(found, fresh_path(spark, "similar_movies"))
+    alike = found.select(ITEM, "similar_movieId", F.round("alike", 6).alias("similarity"), "n_common").where("similarity > 0")
     order = Window.partitionBy(ITEM).orderBy(F.desc("similarity"), "similar_movieId")
-    ranked = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    ranked = alike.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select(ITEM, "rank", "similar_movieId", "similarity", "n_common")

@@ -170,3 +170,13 @@ def test_taste_profiles_are_optimal_without_negative_weights(spark):
             total = ((stars - q @ p) ** 2).sum() + 0.01 * n * (p @ p)
             gap = np.where(p > 0, np.abs(slope), np.maximum(-slope, 0))
             assert (gap**2).sum() / (0.01 * n) <= 1e-3 * total + 1e-9
+
+
+def test_similar_movies_store_no_copies_of_ratings(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_MOVIES", 3)
+    rows = [(u, m, float((u * m) % 5 + 1)) for u in range(40) for m in range(12)]
+    ratings = spark.createDataFrame(rows, "userId long, movieId long, rating double")
+    stored, save = [], similarity.save_table
+    monkeypatch.setattr(similarity, "save_table", lambda df, path: stored.append(save(df, path)) or stored[-1])
+    assert similarity.similar_items(ratings, 3).count() > 0
+    assert max(t.count() for t in stored) == len(rows)
