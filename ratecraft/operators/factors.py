@@ -945,9 +945,11 @@ def score(model: FactorModel, pairs: DataFrame, output: str = "prediction") -> D
 
 def _block_top_k(k: int, kind: type):
     """Each user's top ``k`` movies of one block, without those in ``seen``. Users are scored in
-    slices of at most ``SCORES_PER_SLICE`` scores, so a task's memory stays bounded. Products
-    are summed in double and then rounded to ``kind``, as in ``dot``, so a score does not
-    depend on the slicing."""
+    slices of at most ``SCORES_PER_SLICE`` scores, so a task's memory stays bounded.
+
+    Scores in single precision find the movies that can be among the best, with a margin above their
+    rounding error; only these are scored in double and rounded to ``kind``, as in ``dot``, so a score does
+    not depend on the slicing."""
 
     def run(users: pd.DataFrame, movies: pd.DataFrame) -> pd.DataFrame:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, kind))]
@@ -955,39 +957,85 @@ def _block_top_k(k: int, kind: type):
             movies = movies.sort_values("id")
             user_ids, ids = users["id"].to_numpy(), movies["id"].to_numpy()
             left = np.stack(users["features"].to_numpy()).astype(np.float64)
-            right = np.stack(movies["features"].to_numpy()).astype(np.float64).T
+            right = np.stack(movies["features"].to_numpy()).astype(np.float64)
             step, most = max(1, SCORES_PER_SLICE // len(ids)), min(k, len(ids))
+            # The best scores of k groups of movies are k scores, so the k-th best score is no lower than the least of them.
+            size = max(1, len(ids) // (32 * most))
+            groups = -(-len(ids) // size)
+            rough, longest = np.zeros((right.shape[1], size * groups), np.float32), np.sqrt((right**2).sum(axis=1).max())
+            rough[:, : len(ids)] = right.T
             for lo in range(0, len(left), step):
-                scores = (left[lo : lo + step] @ right).astype(kind)
+                part = left[lo : lo + step]
+                scores = part.astype(np.float32) @ rough
                 for row, seen in enumerate(users["seen"].iloc[lo : lo + step]):
                     if seen is not None:
                         at = np.minimum(np.searchsorted(ids, seen), len(ids) - 1)
                         scores[row, at[ids[at] == seen]] = -np.inf
-                kth = np.partition(scores, len(ids) - most, axis=1)[:, len(ids) - most, None]
-                best = scores >= kth
-                if best.sum(axis=1).max() > most:  # of equal scores at the cut, the smaller ids
-                    above = scores > kth
-                    ties = best & ~above
-                    best = above | (ties & (ties.cumsum(axis=1) <= most - above.sum(axis=1, keepdims=True)))
-                rows, cols = np.nonzero(best & (scores > -np.inf))
-                found.append((user_ids[lo + rows], ids[cols], scores[rows, cols]))
+                scores[:, len(ids) :] = -np.inf
+                best = scores.reshape(len(part), size, groups).max(axis=1)
+                margin = 4e-7 * (part.shape[1] + 4) * longest * np.sqrt((part**2).sum(axis=1))
+                least = np.partition(best, groups - most, axis=1)[:, groups - most] - margin
+                rows, near = np.nonzero(best >= least[:, None])
+                cols = near[:, None] + np.arange(size) * groups
+                near = scores[rows[:, None], cols]
+                at, place = np.nonzero((near >= least[rows][:, None]) & (near > -np.inf))
+                rows, cols = rows[at], cols[at, place]
+                exact = np.empty(len(rows), kind)
+                for at in range(0, len(rows), SCORES_PER_SLICE // part.shape[1] + 1):
+                    span = slice(at, at + SCORES_PER_SLICE // part.shape[1] + 1)
+                    exact[span] = np.einsum("ij,ij->i", part[rows[span]], right[cols[span]])
+                order = np.lexsort((cols, -exact, rows))
+                rows, cols, exact = rows[order], cols[order], exact[order]
+                first = np.searchsorted(rows, rows)
+                top = np.arange(len(rows)) - first < most
+                found.append((user_ids[lo + rows[top]], ids[cols[top]], exact[top]))
         user, movie, score_ = (np.concatenate(column) for column in zip(*found))
         return pd.DataFrame({USER: user, ITEM: movie, "score": score_})
 
     return run
 
 
+def _recommend_few_movies(model: FactorModel, k: int, seen: DataFrame | None, element: str) -> DataFrame:
+    spark = model.user_factors.sparkSession
+    movies = spark.sparkContext.broadcast(_matrix(model.item_factors, model.rank))
+    top_k = _block_top_k(k, np.float32 if element == "float" else np.float64)
+    # The vectors are small but scoring them is work, so they are spread over a stated number of tasks.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-model.user_factors.count() // USER_BLOCK))
+    users = model.user_factors.select("id", "features").repartition(tasks, "id")
+    if seen is None:
+        users = users.withColumn("seen", F.lit(None).cast("array<long>"))
+    else:
+        pairs = seen.select(F.col(USER).cast("long").alias("id"), F.col(ITEM).cast("long").alias("movie")).repartition(tasks, "id")
+        users = users.join(pairs.groupBy("id").agg(F.collect_set("movie").alias("seen")), "id", "left")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, vectors = movies.value
+        table = pd.DataFrame({"id": ids, "features": list(vectors)})
+        for batch in batches:
+            found = top_k(batch, table)
+            user = found[USER].to_numpy()
+            new = np.flatnonzero(np.r_[True, user[1:] != user[:-1]]) if len(user) else np.zeros(0, np.int64)
+            found.insert(1, "rank", np.arange(len(user)) - np.repeat(new, np.diff(np.r_[new, len(user)])) + 1)
+            yield found
+
+    return users.mapInPandas(run, f"{USER} long, rank int, {ITEM} long, score {element}")
+
+
 def recommend(model: FactorModel, k: int = 10, seen: DataFrame | None = None) -> DataFrame:
     """For every user with a vector, the ``k`` movies of highest score: ``userId, rank,
     movieId, score``, without the pairs ``userId, movieId`` in ``seen``. Equal scores order by
     the smaller movie id; users who have seen almost all movies get fewer.
 
-    Users and movies are dealt into blocks, and each block of users meets each block of
+    Movie vectors under ``BROADCAST_VECTOR_BYTES`` are broadcast, and each task lists its users' movies.
+    Otherwise users and movies are dealt into blocks, and each block of users meets each block of
     movies in a task of its own, which keeps every user's top ``k``.
-    A user's candidates are then ``k`` per movie block, ranked by a window; the full
-    user x movie score matrix is never stored and no vector passes through the driver.
+    A user's candidates are then ``k`` per movie block, ranked by a window. The full
+    user x movie score matrix is never stored.
     Scores are floats, or doubles if the vectors are.
     """
+    element = model.item_factors.schema["features"].dataType.elementType.typeName()
+    if model.item_factors.count() * (16 + (4 if element == "float" else 8) * model.rank) <= BROADCAST_VECTOR_BYTES:
+        return _recommend_few_movies(model, k, seen, element)
     user_blocks = max(1, -(-model.user_factors.count() // USER_BLOCK))
     item_blocks = max(1, -(-model.item_factors.count() // ITEM_BLOCK))
 

@@ -289,3 +289,14 @@ def test_nonnegative_coefficients_make_up_the_optimal_vectors():
     x = np.maximum((a[:, None, :] @ q)[:, 0], 0)
     exact = factors.nonnegative_solution(q.transpose(0, 2, 1) @ q + 0.05 * np.eye(12), (r[:, None, :] @ q)[:, 0])
     assert np.allclose(x, exact, atol=1e-6) and (x == 0).any()
+
+
+def test_lists_of_few_movies_need_no_copies_of_vectors(fitted, monkeypatch):
+    """One shuffle of the users brings the same lists as blocks of users and movies."""
+    seen = fitted.user_factors.selectExpr("id AS userId", "id % 90 AS movieId")
+    lists = factors.recommend(fitted, 10, seen=seen)
+    assert "FlatMapCoGroupsInPandas" not in lists._jdf.queryExecution().toString()
+    monkeypatch.setattr(factors, "BROADCAST_VECTOR_BYTES", 0)
+    monkeypatch.setattr(factors, "ITEM_BLOCK", 25)
+    monkeypatch.setattr(factors, "USER_BLOCK", 40)
+    assert {tuple(r) for r in lists.collect()} == {tuple(r) for r in factors.recommend(fitted, 10, seen=seen).collect()}
