@@ -49,17 +49,18 @@ def _most_alike(movies, block: int, blocks: int, k: int, min_common: int):
         for batch in batches:
             rated, x = batch["movies"].flatten().to_numpy(), batch["deviations"].flatten().to_numpy()
             sizes = batch["movies"].value_lengths().to_numpy()
-            ends = np.repeat(np.cumsum(sizes), sizes)
-            sizes = np.repeat(sizes, sizes)
             mine = np.flatnonzero(rated % blocks == block)
-            made = np.cumsum(sizes[mine])
+            ends = np.cumsum(sizes)
+            user = np.searchsorted(ends, mine, "right")
+            sizes, ends = sizes[user], ends[user]
+            made = np.cumsum(sizes)
             start = 0
             while start < len(mine):
-                before = made[start] - sizes[mine[start]]
+                before = made[start] - sizes[start]
                 stop = max(start + 1, int(np.searchsorted(made, before + STEP_PRODUCTS, "right")))
-                at, met = mine[start:stop], sizes[mine[start:stop]]
+                at, met = mine[start:stop], sizes[start:stop]
                 left = np.repeat(at, met)
-                right = np.arange(len(left)) + np.repeat(ends[at] - made[start:stop] + before, met)
+                right = np.arange(len(left)) + np.repeat(ends[start:stop] - made[start:stop] + before, met)
                 cell = rated[left] // blocks * len(ids) + rated[right]
                 np.add.at(total, cell, x[left] * x[right])
                 np.add.at(common, cell, 1)
