@@ -215,6 +215,12 @@ def test_ids_over_several_batches_are_solved_as_a_whole(spark, hot):
         spark.conf.set(name, before)
 
 
+def test_rarely_rated_movies_take_no_more_room_than_their_rows():
+    """The room decides how often the users' rows are read in a movie half-sweep."""
+    cells = factors._held_cells(np.array([2, 69, 70, 5000]), factors.Equations(SETTINGS))
+    assert cells.tolist() == [2 * 35, 69 * 35, 70 * 70, 70 * 70]
+
+
 def test_few_rows_and_many_rows_solve_the_same_equations():
     rng = np.random.default_rng(3)
     vectors, ratings = rng.normal(size=(400, 6)), rng.normal(size=400)
