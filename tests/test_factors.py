@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ratecraft import workspace
 from ratecraft.operators import evaluation, factors, split
 from ratecraft.operators.means import MeanModel
 
@@ -215,12 +216,46 @@ def test_ids_over_several_batches_are_solved_as_a_whole(spark, hot):
         spark.conf.set(name, before)
 
 
+def test_movies_with_few_and_many_rows_are_solved_in_one_sweep(spark):
+    """The rank lies between the row counts of the movies."""
+    rows = [(u, i, float((u * i) % 5 + 1)) for u in range(40) for i in range(12) if u % 12 <= i]
+    ratings = spark.createDataFrame(rows, "userId long, movieId long, rating double")
+    settings = factors.FactorSettings(rank=20, max_iter=1)
+    starts = factors.start_vectors(ratings.select(F.col("userId").alias("id")).distinct(), 20, settings.seed)
+    users = {r.id: np.array(r.features, dtype=np.float64) for r in starts.collect()}
+    items = {r.id: np.array(r.features) for r in factors.fit_movie_vectors(ratings, settings).collect()}
+    assert set(items) == set(range(12))
+    for item in items:
+        q = np.stack([users[u] for u, i, _ in rows if i == item])
+        r = np.array([x for _, i, x in rows if i == item])
+        expected = np.linalg.solve(q.T @ q + settings.reg_param * len(r) * np.eye(20), q.T @ r)
+        assert np.allclose(items[item], expected, rtol=1e-4, atol=1e-5)
+
+
 def test_rarely_rated_movies_take_no_more_room_than_their_rows():
     """The room decides how often the users' rows are read in a movie half-sweep."""
     cells = factors._held_cells(np.array([2, 69, 70, 5000]), factors.Equations(SETTINGS))
     assert cells.tolist() == [2 * 35, 69 * 35, 70 * 70, 70 * 70]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [factors.BROADCAST_VECTOR_BYTES, 0])
+def test_movie_vectors_are_fitted_without_a_table_of_users(hot, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(factors, "BROADCAST_VECTOR_BYTES", broadcast_bytes)
+    settings = factors.FactorSettings(rank=4, max_iter=2)
+    want = {r.id: r.features for r in factors.fit_factors(hot, settings).item_factors.collect()}
+    got = {r.id: r.features for r in factors.fit_movie_vectors(hot, settings).collect()}
+    assert want.keys() == got.keys()
+    assert all(got[i] == pytest.approx(want[i], rel=1e-3, abs=1e-4) for i in want)
+
+
+def test_a_fit_leaves_no_table_of_an_earlier_sweep(spark, hot, monkeypatch, tmp_path):
+    monkeypatch.setattr(workspace, "shared_dir", lambda _: str(tmp_path))
+    model = factors.fit_factors(hot, factors.FactorSettings(rank=4, max_iter=3))
+    # The users' rows, stored once, and one table of vectors for each side.
+    assert [len(list(tmp_path.glob(f"ratecraft/factor-{name}/*"))) for name in ("user-rows", "user-vectors", "movie-vectors")] == [1, 1, 1]
+    assert model.user_factors.count() == 120 and model.item_factors.count() == 31
+
+
 def test_few_rows_and_many_rows_solve_the_same_equations():
     rng = np.random.default_rng(3)
     vectors, ratings = rng.normal(size=(400, 6)), rng.normal(size=400)
