@@ -59,11 +59,12 @@ SHARD_ROWS = 200_000
 BROADCAST_SPLIT_IDS = 2_000_000
 # A side's vectors are broadcast to the half-sweep solving the other side up to this size.
 BROADCAST_VECTOR_BYTES = 256 * 1024 * 1024
-# Users and movies that meet in one task when recommending, and the most user-by-movie
-# scores the task holds at once.
+# Users and movies that meet in one task when recommending, the users it looks at together, and the
+# most user-by-movie scores it holds at once.
 USER_BLOCK = 10_000
 ITEM_BLOCK = 20_000
-SCORES_PER_SLICE = 4_000_000
+USERS_PER_SLICE = 1_000
+SCORES_PER_SLICE = 2_000_000
 
 # Most ratings of an id in one packed row, so that a batch of rows stays small.
 PACKED_ROWS = 4_000
@@ -994,62 +995,104 @@ def score(model: FactorModel, pairs: DataFrame, output: str = "prediction") -> D
     return scored.select(*pairs.columns, dot("_user_vec", "_item_vec").alias(output))
 
 
-def _block_top_k(k: int, kind: type):
-    """Each user's top ``k`` movies of one block, without those in ``seen``. Users are scored in
-    slices of at most ``SCORES_PER_SLICE`` scores, so a task's memory stays bounded.
+class _MovieScores:
+    """The movies of one task, longest vectors first, to find users' best ``k`` among them.
+
+    No score is above the product of both vectors' lengths, so a user is done as soon as the movies that are
+    left are too short to reach the user's k-th best score so far.
 
     Scores in single precision find the movies that can be among the best, with a margin above their
     rounding error; only these are scored in double and rounded to ``kind``, as in ``dot``, so a score does
     not depend on the slicing."""
 
-    def run(users: pd.DataFrame, movies: pd.DataFrame) -> pd.DataFrame:
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, kind))]
-        if len(users) and len(movies):
-            movies = movies.sort_values("id")
-            user_ids, ids = users["id"].to_numpy(), movies["id"].to_numpy()
-            left = np.stack(users["features"].to_numpy()).astype(np.float64)
-            right = np.stack(movies["features"].to_numpy()).astype(np.float64)
-            step, most = max(1, SCORES_PER_SLICE // len(ids)), min(k, len(ids))
-            # The best scores of k groups of movies are k scores, so the k-th best score is no lower than the least of them.
-            size = max(1, len(ids) // (32 * most))
-            groups = -(-len(ids) // size)
-            rough, longest = np.zeros((right.shape[1], size * groups), np.float32), np.sqrt((right**2).sum(axis=1).max())
-            rough[:, : len(ids)] = right.T
-            for lo in range(0, len(left), step):
-                part = left[lo : lo + step]
-                scores = part.astype(np.float32) @ rough
-                for row, seen in enumerate(users["seen"].iloc[lo : lo + step]):
-                    if seen is not None:
-                        at = np.minimum(np.searchsorted(ids, seen), len(ids) - 1)
-                        scores[row, at[ids[at] == seen]] = -np.inf
-                scores[:, len(ids) :] = -np.inf
-                best = scores.reshape(len(part), size, groups).max(axis=1)
-                margin = 4e-7 * (part.shape[1] + 4) * longest * np.sqrt((part**2).sum(axis=1))
-                least = np.partition(best, groups - most, axis=1)[:, groups - most] - margin
-                rows, near = np.nonzero(best >= least[:, None])
-                cols = near[:, None] + np.arange(size) * groups
-                near = scores[rows[:, None], cols]
-                at, place = np.nonzero((near >= least[rows][:, None]) & (near > -np.inf))
-                rows, cols = rows[at], cols[at, place]
-                exact = np.empty(len(rows), kind)
-                for at in range(0, len(rows), SCORES_PER_SLICE // part.shape[1] + 1):
-                    span = slice(at, at + SCORES_PER_SLICE // part.shape[1] + 1)
-                    exact[span] = np.einsum("ij,ij->i", part[rows[span]], right[cols[span]])
-                order = np.lexsort((cols, -exact, rows))
-                rows, cols, exact = rows[order], cols[order], exact[order]
-                first = np.searchsorted(rows, rows)
-                top = np.arange(len(rows)) - first < most
-                found.append((user_ids[lo + rows[top]], ids[cols[top]], exact[top]))
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, kind: type):
+        length = np.sqrt(np.einsum("ij,ij->i", vectors, vectors, dtype=np.float64))
+        order = np.argsort(-length, kind="stable")
+        self.ids, self.vectors, self.length = ids[order], vectors[order], length[order]
+        self.rough = self.vectors.astype(np.float32, copy=False)
+        self.by_id = np.argsort(self.ids)
+        self.k, self.kind = k, kind
+
+    def _places(self, seen: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+        """Users and places of the movies in their lists ``seen``, in order of place."""
+        lists = [np.zeros(0, np.int64) if ids is None else ids for ids in seen]
+        users, ids = np.repeat(np.arange(len(lists)), [len(ids) for ids in lists]), np.concatenate(lists)
+        at = self.by_id[np.minimum(np.searchsorted(self.ids, ids, sorter=self.by_id), len(self.ids) - 1)]
+        users, at = users[self.ids[at] == ids], at[self.ids[at] == ids]
+        order = np.argsort(at)
+        return users[order], at[order]
+
+    def _better(self, top: tuple, hits: list[tuple], vectors: np.ndarray) -> tuple:
+        """The best of ``top`` and ``hits``: users, places and scores, by user from the best on."""
+        users, at = (np.concatenate(column) for column in zip(*hits))
+        exact, step = np.empty(len(users), self.kind), SCORES_PER_SLICE // vectors.shape[1] + 1
+        for lo in range(0, len(users), step):
+            span = slice(lo, lo + step)
+            exact[span] = np.einsum("ij,ij->i", vectors[users[span]], self.vectors[at[span]].astype(np.float64))
+        users, at, exact = (np.concatenate(column) for column in zip(top, (users, at, exact)))
+        order = np.lexsort((self.ids[at], -exact, users))
+        order = order[np.arange(len(order)) - np.searchsorted(users[order], users[order]) < self.k]
+        return users[order], at[order], exact[order]
+
+    def _top_of_slice(self, vectors: np.ndarray, seen: pd.Series) -> tuple:
+        count, k = len(self.ids), self.k
+        size, single = np.sqrt((vectors**2).sum(axis=1)), vectors.astype(np.float32)
+        margin = 4e-7 * (vectors.shape[1] + 4) * self.length[0] * size
+        least = np.full(len(vectors), np.finfo(np.float32).min)
+        seen_by, seen_at = self._places(seen)
+        top = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, self.kind))
+        hits: list[tuple] = []
+        held = lo = ranked = 0
+        while lo < count:
+            users = np.flatnonzero(size * self.length[lo] >= least)
+            if len(users) == 0:
+                break
+            hi = min(count, lo + max(k, SCORES_PER_SLICE // len(users)))
+            scores = single[users] @ self.rough[lo:hi].T
+            row = np.full(len(vectors), -1)
+            row[users] = np.arange(len(users))
+            span = slice(*np.searchsorted(seen_at, (lo, hi)))
+            rows, cols = row[seen_by[span]], seen_at[span] - lo
+            scores[rows[rows >= 0], cols[rows >= 0]] = -np.inf
+            if lo == 0 and hi >= k:
+                kth = np.partition(scores, hi - k, axis=1)[:, hi - k]
+                least = np.maximum(least, kth - margin).astype(np.float32)
+            rows, cols = np.divmod(np.flatnonzero(scores >= least[users][:, None]), hi - lo)
+            hits.append((users[rows], cols + lo))
+            held, lo = held + len(rows), hi
+            # Seldom enough to cost little, and before ties take much memory.
+            if lo >= 3 * ranked or held >= SCORES_PER_SLICE:
+                top, hits, held, ranked = self._better(top, hits, vectors), [], 0, lo
+                last = np.flatnonzero(np.arange(len(top[0])) - np.searchsorted(top[0], top[0]) == k - 1)
+                users = top[0][last]
+                least[users] = np.maximum(least[users], top[2][last] - margin[users])
+        return self._better(top, hits, vectors) if hits else top
+
+    def top(self, users: pd.DataFrame) -> pd.DataFrame:
+        """The best movies of ``users``, without those in ``seen``: by user from the best on."""
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, self.kind))]
+        for lo in range(0, len(users) if len(self.ids) else 0, USERS_PER_SLICE):
+            part = users.iloc[lo : lo + USERS_PER_SLICE]
+            user, at, scores = self._top_of_slice(np.stack(part["features"].to_numpy()).astype(np.float64), part["seen"])
+            found.append((part["id"].to_numpy()[user], self.ids[at], scores))
         user, movie, score_ = (np.concatenate(column) for column in zip(*found))
         return pd.DataFrame({USER: user, ITEM: movie, "score": score_})
 
+
+def _block_top_k(k: int, kind: type):
+    """Each user's top ``k`` movies of one block."""
+
+    def run(users: pd.DataFrame, movies: pd.DataFrame) -> pd.DataFrame:
+        vectors = np.stack(movies["features"].to_numpy()) if len(movies) else np.zeros((0, 1))
+        return _MovieScores(movies["id"].to_numpy(), vectors, k, kind).top(users)
+
     return run
 
 
 def _recommend_few_movies(model: FactorModel, k: int, seen: DataFrame | None, element: str) -> DataFrame:
     spark = model.user_factors.sparkSession
     movies = spark.sparkContext.broadcast(_matrix(model.item_factors, model.rank))
-    top_k = _block_top_k(k, np.float32 if element == "float" else np.float64)
+    kind = np.float32 if element == "float" else np.float64
     # The vectors are small but scoring them is work, so they are spread over a stated number of tasks.
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-model.user_factors.count() // USER_BLOCK))
     users = model.user_factors.select("id", "features").repartition(tasks, "id")
@@ -1060,10 +1103,9 @@ def _recommend_few_movies(model: FactorModel, k: int, seen: DataFrame | None, el
         users = users.join(pairs.groupBy("id").agg(F.collect_set("movie").alias("seen")), "id", "left")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, vectors = movies.value
-        table = pd.DataFrame({"id": ids, "features": list(vectors)})
+        scores = _MovieScores(*movies.value, k, kind)
         for batch in batches:
-            found = top_k(batch, table)
+            found = scores.top(batch)
             user = found[USER].to_numpy()
             new = np.flatnonzero(np.r_[True, user[1:] != user[:-1]]) if len(user) else np.zeros(0, np.int64)
             found.insert(1, "rank", np.arange(len(user)) - np.repeat(new, np.diff(np.r_[new, len(user)])) + 1)

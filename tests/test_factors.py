@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -190,6 +191,32 @@ def test_recommendations_do_not_depend_on_slice_or_chunk_size(fitted, monkeypatc
     assert sliced == whole
 
 
+def test_lists_score_no_movies_that_are_too_short_to_be_among_the_best():
+    rng = np.random.default_rng(5)
+    ids, vectors = rng.permutation(5_000), rng.normal(size=(5_000, 8)).astype(np.float32)
+    vectors[500:] *= 1e-3
+    users = pd.DataFrame({"id": np.arange(40), "features": list(rng.normal(size=(40, 8)).astype(np.float32))})
+    users["seen"] = [None if u % 2 else rng.permutation(ids[:500])[:100] for u in range(40)]
+    scores = factors._MovieScores(ids, vectors, 10, np.float32)
+    scores.rough = scores.rough.copy()
+    scores.rough[3_000:] = np.inf  # would lead every list if it was looked at
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(factors, "SCORES_PER_SLICE", 40 * 600)
+        found = scores.top(users)
+    for user in users.itertuples():
+        exact = vectors.astype(np.float64) @ user.features
+        if user.seen is not None:
+            exact[np.isin(ids, user.seen)] = -np.inf
+        assert found["movieId"][found["userId"] == user.id].tolist() == ids[np.argsort(-exact)[:10]].tolist()
+
+
+def test_equal_scores_order_by_movie_id_in_bounded_slices(monkeypatch):
+    monkeypatch.setattr(factors, "SCORES_PER_SLICE", 60)
+    scores = factors._MovieScores(np.arange(300)[::-1], np.ones((300, 2), np.float32), 3, np.float32)
+    users = pd.DataFrame({"id": [7, 8], "features": [np.zeros(2), np.ones(2)], "seen": [np.array([0, 2, 999]), None]})
+    assert scores.top(users)["movieId"].tolist() == [1, 3, 4, 0, 1, 2]
+
+
 def test_recommended_scores_equal_pair_scores(fitted):
     recs = factors.recommend(fitted, 5)
     scored = factors.score(fitted, recs.select("userId", "movieId"), output="again")
